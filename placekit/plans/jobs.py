@@ -9,10 +9,12 @@ written result read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from placekit.operators import hierarchy, incremental
-from placekit.plans import lookup
+from placekit.operators import changes, hierarchy, incremental
+from placekit.plans import cycles, lookup
 from placekit.sources.registry import load_registry
+from placekit.sources.versioned import new_run_folder
 
 
 def scope_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +90,178 @@ def postal_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = load_registry(spark, data_dir)
     pending = incremental.pending_postal_lookups(reg)
     return lookup.lookup_postal_codes(pending, lookup.StandInBackend())
+
+
+def _changes(spark: SparkSession, data_dir: str):
+    return load_registry(spark, data_dir).address_changes
+
+
+def change_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.distinct_changes(_changes(spark, data_dir))
+
+
+def change_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.change_feed_quarantine(_changes(spark, data_dir))
+
+
+def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.late_change_report(_changes(spark, data_dir))
+
+
+def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.address_history(_changes(spark, data_dir))
+
+
+def address_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.address_as_of(_changes(spark, data_dir))
+
+
+def stale_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = load_registry(spark, data_dir)
+    return changes.stale_coordinates(reg.address_coords, reg.address, reg.address_changes)
+
+
+def daily_edits_per_editor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.daily_edits_per_editor(_changes(spark, data_dir))
+
+
+def hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.hourly_change_counts(_changes(spark, data_dir))
+
+
+def sliding_hourly_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.sliding_hourly_edits(_changes(spark, data_dir))
+
+
+def approx_addresses_edited_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.approx_addresses_edited_per_day(_changes(spark, data_dir))
+
+
+def approx_edit_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.approx_edit_delay_quantiles(_changes(spark, data_dir))
+
+
+def approx_top_edited_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.approx_top_edited_streets(_changes(spark, data_dir))
+
+
+def first_seen_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = load_registry(spark, data_dir)
+    return changes.first_seen_buildings(reg.address_changes, reg.address)
+
+
+def delete_cascade_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = load_registry(spark, data_dir)
+    return changes.delete_cascade_targets(
+        reg.address_changes, reg.address_coords, reg.address_export, reg.postal_misses
+    )
+
+
+def conflicting_simultaneous_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.conflicting_simultaneous_edits(_changes(spark, data_dir))
+
+
+def resurrected_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.resurrected_addresses(_changes(spark, data_dir))
+
+
+def editor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.editor_sessions(_changes(spark, data_dir))
+
+
+def _workspace(spark: SparkSession, data_dir: str, job: str) -> cycles.Workspace:
+    return cycles.Workspace(spark, data_dir, new_run_folder(spark, job))
+
+
+def apply_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the edit feed into a new version of the address table."""
+    ws = _workspace(spark, data_dir, "apply_address_changes")
+    merged = changes.apply_address_changes(ws.address.read(), ws.registry().address_changes)
+    ws.address.write(merged, "changes")
+    return ws.address.read()
+
+
+def export_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _workspace(spark, data_dir, "export_backfill")
+    cycles.backfill_step(ws, "backfill")
+    return ws.export.read()
+
+
+def update_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _workspace(spark, data_dir, "update_postal_codes")
+    found = postal_lookup(spark, data_dir).where("status = 'ok'")
+    ws.address.write(incremental.update_postal_codes(ws.address.read(), found), "update")
+    return ws.address.read()
+
+
+def upsert_miss_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _workspace(spark, data_dir, "upsert_miss_ledger")
+    misses = postal_lookup(spark, data_dir).where("status = 'not_found'")
+    ws.ledger.write(incremental.upsert_miss_ledger(ws.ledger.read(), misses), "upsert")
+    return ws.ledger.read()
+
+
+def append_geocoded_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _workspace(spark, data_dir, "append_geocoded_coordinates")
+    found = geocode_lookup(spark, data_dir).where("status = 'ok'")
+    ws.coords.append(incremental.append_new_coordinates(ws.coords.read(), found), "append")
+    return ws.coords.read()
+
+
+def geocode_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = load_registry(spark, data_dir)
+    existing = incremental.already_geocoded(hierarchy.geocode_scope(reg), reg.address_coords)
+    return cycles.geocode_counters(existing, geocode_lookup(spark, data_dir))
+
+
+def postal_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = load_registry(spark, data_dir)
+    outcomes = postal_lookup(spark, data_dir)
+    updated = outcomes.where("status = 'ok'").select("address_code").join(
+        reg.address.select("address_code"), "address_code", "left_semi"
+    )
+    return cycles.postal_counters(outcomes, updated)
+
+
+def lookup_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookup.failures(geocode_lookup(spark, data_dir), "geocode").unionByName(
+        lookup.failures(postal_lookup(spark, data_dir), "postal")
+    )
+
+
+def geocode_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _workspace(spark, data_dir, "geocode_cycle")
+    cycles.geocode_step(ws, "c1", lookup.StandInBackend())
+    return ws.coords.read()
+
+
+def postal_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _workspace(spark, data_dir, "postal_cycle")
+    cycles.postal_step(ws, "c1", lookup.StandInBackend())
+    return ws.address.read()
+
+
+def enrichment_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _workspace(spark, data_dir, "enrichment_cycle")
+    return cycles.enrichment_cycle(ws, "c1", lookup.StandInBackend())
+
+
+def provider_call_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = load_registry(spark, data_dir)
+    geo = incremental.pending_geocode_queries(reg).select(F.lit("geocode").alias("step"), "query")
+    post = incremental.pending_postal_lookups(reg).select(F.lit("postal").alias("step"), "query")
+    return geo.unionByName(post).groupBy("step", "query").agg(F.count("*").alias("addresses"))
+
+
+def _changed_registry(spark: SparkSession, data_dir: str):
+    reg = load_registry(spark, data_dir)
+    merged = changes.apply_address_changes(reg.address, reg.address_changes)
+    return reg.with_tables(address=merged)
+
+
+def geocode_pending_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.pending_geocode_queries(_changed_registry(spark, data_dir))
+
+
+def postal_pending_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.pending_postal_lookups(_changed_registry(spark, data_dir))

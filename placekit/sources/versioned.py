@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from placekit.sources.registry import check_schema
 
-_VERSION = re.compile(r"^v(\d{6})-[0-9a-f]+$")
+_VERSION = re.compile(r"^v(\d{6})-(?:([A-Za-z0-9_.]+)-)?[0-9a-f]+$")
 
 
 def state_root(spark: SparkSession) -> str:
@@ -78,22 +78,26 @@ class VersionedTable:
     def _fs(self) -> _FS:
         return _FS(self.spark, self.folder)
 
-    def _versions(self) -> list[tuple[int, str, bool]]:
+    def _versions(self) -> list[tuple[int, str, bool, str | None]]:
         fs = self._fs()
         out = []
         for name in fs.children(self.folder):
             m = _VERSION.match(name)
             if m:
                 full = f"{self.folder}/{name}"
-                out.append((int(m.group(1)), full, fs.exists(f"{full}/_SUCCESS")))
+                out.append((int(m.group(1)), full, fs.exists(f"{full}/_SUCCESS"), m.group(2)))
         return sorted(out)
 
+    def committed_tags(self) -> set[str]:
+        """Tags of the committed versions (a writer tags a version with its cycle id)."""
+        return {tag for _, _, ok, tag in self._versions() if ok and tag}
+
     def latest_path(self) -> str | None:
-        committed = [p for _, p, ok in self._versions() if ok]
+        committed = [p for _, p, ok, _ in self._versions() if ok]
         return committed[-1] if committed else self.base
 
     def version_count(self) -> int:
-        return sum(1 for *_, ok in self._versions() if ok)
+        return sum(1 for _, _, ok, _ in self._versions() if ok)
 
     def read(self) -> DataFrame:
         """The newest committed version, the base dataset, or an empty table."""
@@ -104,15 +108,19 @@ class VersionedTable:
         check_schema(found, self.schema, path)
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def write(self, df: DataFrame) -> str:
+    def write(self, df: DataFrame, tag: str | None = None) -> str:
         """Write ``df`` as the next version and return its folder.
 
         ``df`` may read the current version: the new folder is distinct from every input.
+        ``tag`` (letters, digits, ``_`` and ``.``) marks the version, e.g. with a cycle id.
         """
         check_schema(df.schema, self.schema, self.folder)
+        if tag is not None and not re.fullmatch(r"[A-Za-z0-9_.]+", tag):
+            raise ValueError(f"tag must be alphanumeric: {tag!r}")
         versions = self._versions()
         number = (versions[-1][0] + 1) if versions else 1
-        path = f"{self.folder}/v{number:06d}-{uuid.uuid4().hex[:8]}"
+        middle = f"{tag}-" if tag else ""
+        path = f"{self.folder}/v{number:06d}-{middle}{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -151,6 +159,13 @@ class AppendOnlyTable:
             check_schema(self.spark.read.parquet(p).schema, self.schema, p)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def read_batch(self, batch_id: str) -> DataFrame:
+        """The rows of one committed batch."""
+        paths = [p for b, p in self._batches() if b == batch_id]
+        if not paths:
+            raise KeyError(f"no committed batch {batch_id!r} in {self.folder}")
+        return self.spark.read.schema(self.schema).parquet(paths[-1])
+
     def append(self, df: DataFrame, batch_id: str) -> str | None:
         """Append ``df`` as batch ``batch_id``; returns its folder, or None if already there."""
         if not re.fullmatch(r"[A-Za-z0-9_.]+", batch_id):

@@ -40,11 +40,16 @@ def load(name: str) -> str:
             order.append(n)
 
     visit(name)
-    body = files[name].read_text().strip().rstrip(";")
+    body = _strip_comments(files[name].read_text())
     deps = order[:-1]
     if not deps:
         return body
-    ctes = ",\n".join(
-        f"{d} AS (\n{files[d].read_text().strip().rstrip(';')}\n)" for d in deps
-    )
+    ctes = ",\n".join(f"{d} AS (\n{_strip_comments(files[d].read_text())}\n)" for d in deps)
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
+
+
+def _strip_comments(sql: str) -> str:
+    lines = [line for line in sql.splitlines() if not line.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")

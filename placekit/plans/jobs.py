@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placekit.operators import changes, hierarchy, incremental
+from placekit.operators import changes, coords, hierarchy, incremental, linkage, quality, reports
 from placekit.plans import cycles, lookup
 from placekit.sources.registry import load_registry
-from placekit.sources.versioned import new_run_folder
+from placekit.sources.schemas import ADDRESS_COORDS
+from placekit.sources.versioned import VersionedTable, new_run_folder
 
 
 def scope_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,3 +266,79 @@ def geocode_pending_after_changes(spark: SparkSession, data_dir: str) -> DataFra
 
 def postal_pending_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.pending_postal_lookups(_changed_registry(spark, data_dir))
+
+
+def coords_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the compacted coordinate table as a new version and return it."""
+    reg = load_registry(spark, data_dir)
+    table = VersionedTable(
+        spark, f"{new_run_folder(spark, 'coords_compaction')}/address_coords", ADDRESS_COORDS
+    )
+    table.write(coords.compact_coordinates(reg.address_coords, reg.address), "compaction")
+    return table.read()
+
+
+def coords_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coords.coords_conflicts(load_registry(spark, data_dir).address_coords)
+
+
+def coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = load_registry(spark, data_dir)
+    return coords.coordinate_outliers(reg.address_coords, reg.address, reg.streets, reg.towns)
+
+
+def geo_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = load_registry(spark, data_dir)
+    return coords.geo_grid_density(reg.address_coords, reg.address)
+
+
+def estimate_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = load_registry(spark, data_dir)
+    return coords.estimate_missing_coordinates(reg.address_coords, reg.address)
+
+
+def nearby_duplicate_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = load_registry(spark, data_dir)
+    return coords.nearby_duplicate_buildings(reg.address_coords, reg.address)
+
+
+def address_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = load_registry(spark, data_dir)
+    return linkage.address_duplicate_groups(spark, reg.address, reg.address_coords)
+
+
+def address_field_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = load_registry(spark, data_dir)
+    return quality.address_field_validation(reg.address, reg.streets)
+
+
+def registry_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.registry_load_report(load_registry(spark, data_dir))
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_references(load_registry(spark, data_dir))
+
+
+def district_enrichment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.district_enrichment_status(load_registry(spark, data_dir))
+
+
+def top_towns_missing_postal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_towns_missing_postal(load_registry(spark, data_dir))
+
+
+def street_postal_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.street_postal_consensus(load_registry(spark, data_dir).address)
+
+
+def normalized_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.normalized_street_names(load_registry(spark, data_dir).streets)
+
+
+def duplicate_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.duplicate_street_names(load_registry(spark, data_dir).streets)
+
+
+def approx_distinct_geocode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_distinct_geocode_texts(load_registry(spark, data_dir))

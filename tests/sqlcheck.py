@@ -44,12 +44,40 @@ def reference_rows(data_dir: str, name: str) -> tuple[list[str], Counter]:
     return cols, Counter(tuple(_norm(v) for v in r) for r in rel.fetchall())
 
 
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-5):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _pair_close(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Match leftover rows that differ only by floating-point rounding."""
+    left = list(missing.elements())
+    right = list(extra.elements())
+    unmatched = []
+    for row in left:
+        for i, other in enumerate(right):
+            if _close(row, other):
+                del right[i]
+                break
+        else:
+            unmatched.append(row)
+    return Counter(unmatched), Counter(right)
+
+
 def assert_matches(df, data_dir: str, name: str) -> None:
     cols, expected = reference_rows(data_dir, name)
     assert df.columns == cols, (df.columns, cols)
     got = rows_of(df)
     missing = expected - got
     extra = got - expected
+    missing, extra = _pair_close(missing, extra)
     assert not missing and not extra, (
         f"{name}: {sum(missing.values())} missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"

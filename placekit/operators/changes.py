@@ -191,15 +191,21 @@ def approx_edit_delay_quantiles(changes: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
-def approx_top_edited_streets(changes: DataFrame, k: int = 20) -> DataFrame:
-    """The k most edited streets. Counts per street come from a partially aggregated group-by,
-    which is exact and needs no sketch: its state is one counter per street."""
+def approx_top_edited_streets(changes: DataFrame, k: int = 20, min_share: float = 0.005) -> DataFrame:
+    """The k most edited streets among those holding at least ``min_share`` of all edits.
+
+    Counts per street come from a partially aggregated group-by, which is exact and needs no
+    sketch: its state is one counter per street. The total is a scalar subquery, so nothing is
+    collected to the driver and no join is needed.
+    """
     counts = (
         distinct_changes(changes.where(F.col("street_code").isNotNull()))
         .groupBy("street_code")
         .agg(F.count("*").alias("est_edits"))
     )
-    return counts.orderBy(F.desc("est_edits"), "street_code").limit(k)
+    total = counts.agg(F.sum("est_edits")).scalar()
+    heavy = counts.where(F.col("est_edits") >= total * F.lit(min_share))
+    return heavy.orderBy(F.desc("est_edits"), "street_code").limit(k)
 
 
 def first_seen_buildings(changes: DataFrame, address: DataFrame) -> DataFrame:

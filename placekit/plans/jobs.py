@@ -16,6 +16,7 @@ from placekit.plans import cycles, lookup
 from placekit.sources.registry import load_registry
 from placekit.sources.schemas import ADDRESS_COORDS
 from placekit.sources.versioned import VersionedTable, new_run_folder
+from placekit.streaming import feed
 
 
 def scope_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,16 +123,29 @@ def stale_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.stale_coordinates(reg.address_coords, reg.address, reg.address_changes)
 
 
+def _feed_stream(spark: SparkSession, data_dir: str, job: str):
+    reg = load_registry(spark, data_dir)
+    reg.address_changes  # validates the stored schema before streaming starts
+    stream = feed.read_change_stream(spark, reg.path("address_changes"))
+    return stream, new_run_folder(spark, job)
+
+
 def daily_edits_per_editor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.daily_edits_per_editor(_changes(spark, data_dir))
+    """Streamed: edits and distinct addresses per editor and UTC day."""
+    stream, folder = _feed_stream(spark, data_dir, "daily_edits_per_editor")
+    return feed.daily_edits_per_editor(spark, stream, folder)
 
 
 def hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.hourly_change_counts(_changes(spark, data_dir))
+    """Streamed: edits per UTC hour of edit time and operation."""
+    stream, folder = _feed_stream(spark, data_dir, "hourly_change_counts")
+    return feed.hourly_change_counts(spark, stream, folder)
 
 
 def sliding_hourly_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.sliding_hourly_edits(_changes(spark, data_dir))
+    """Streamed: edits and addresses in one-hour windows sliding every 15 minutes."""
+    stream, folder = _feed_stream(spark, data_dir, "sliding_hourly_edits")
+    return feed.sliding_hourly_edits(spark, stream, folder)
 
 
 def approx_addresses_edited_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placekit.operators import changes, coords, hierarchy, incremental, linkage, quality, reports
+from placekit.operators import changes, coords, hierarchy, incremental, linkage, model, quality, reports
 from placekit.plans import cycles, lookup
 from placekit.sources.registry import load_registry
 from placekit.sources.schemas import ADDRESS_COORDS
 from placekit.sources.versioned import VersionedTable, new_run_folder
-from placekit.streaming import feed
+from placekit.streaming import enrichment, feed
 
 
 def scope_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,3 +356,16 @@ def duplicate_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_geocode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_distinct_geocode_texts(load_registry(spark, data_dir))
+
+
+def continuous_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the edit feed through merge-and-enrich micro-batches; returns the run log."""
+    stream, folder = _feed_stream(spark, data_dir, "continuous_enrichment")
+    ws = cycles.Workspace(spark, data_dir, f"{folder}/state")
+    enrichment.start(spark, ws, stream, f"{folder}/checkpoint", available_now=True)
+    return enrichment.run_log(ws)
+
+
+def postal_code_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted postal codes for addresses without one (street, town, district vote)."""
+    return model.postal_code_model(load_registry(spark, data_dir))

@@ -92,16 +92,20 @@ class VersionedTable:
         """Tags of the committed versions (a writer tags a version with its cycle id)."""
         return {tag for _, _, ok, tag in self._versions() if ok and tag}
 
-    def latest_path(self) -> str | None:
-        committed = [p for _, p, ok, _ in self._versions() if ok]
+    def latest_path(self, exclude_tag: str | None = None) -> str | None:
+        committed = [p for _, p, ok, tag in self._versions() if ok and (exclude_tag is None or tag != exclude_tag)]
         return committed[-1] if committed else self.base
 
     def version_count(self) -> int:
         return sum(1 for _, _, ok, _ in self._versions() if ok)
 
-    def read(self) -> DataFrame:
-        """The newest committed version, the base dataset, or an empty table."""
-        path = self.latest_path()
+    def read(self, exclude_tag: str | None = None) -> DataFrame:
+        """The newest committed version, the base dataset, or an empty table.
+
+        ``exclude_tag`` ignores versions with that tag: the table as it was before a writer
+        with that tag ran.
+        """
+        path = self.latest_path(exclude_tag)
         if path is None:
             return self.spark.createDataFrame([], self.schema)
         found = self.spark.read.parquet(path).schema

@@ -85,3 +85,36 @@ def test_streamed_dedup_keeps_each_edit_once(spark, split_feed):
     out = feed.change_replay_dedup(spark, stream, tempfile.mkdtemp(prefix="placekit-run-"))
     assert out.count() == out.select("change_id").distinct().count()
     assert rows_of(out) == rows_of(changes.distinct_changes(reg.address_changes))
+
+
+def test_continuous_enrichment_matches_batch_merge(spark, split_feed, sf001):
+    """After streaming the whole feed, addresses equal the batch merge except for the codes the
+    postal steps filled, and every coordinate row appended belongs to a stored 'ok' outcome."""
+    from placekit.plans import cycles
+    from placekit.streaming import enrichment
+
+    reg, parts = split_feed
+    source = _stream_folder(spark, parts, 5)
+    run = tempfile.mkdtemp(prefix="placekit-run-")
+    ws = cycles.Workspace(spark, sf001, os.path.join(run, "state"))
+    stream = feed.read_change_stream(spark, source, files_per_trigger=2)
+    enrichment.start(spark, ws, stream, os.path.join(run, "checkpoint"), available_now=True)
+
+    log = enrichment.run_log(ws).collect()
+    assert len(log) == 3
+    expected = changes.apply_address_changes(reg.address, reg.address_changes)
+    final = ws.address.read()
+    key = ["address_code", "street_code", "house", "house_postfix"]
+    assert rows_of(final.select(*key)) == rows_of(expected.select(*key))
+    filled = final.alias("f").join(expected.alias("e"), "address_code").where(
+        "NOT (f.post_index <=> e.post_index)"
+    )
+    assert filled.where("e.post_index IS NOT NULL").count() == 0
+    outcomes = ws.postal_outcomes.read().where("status = 'ok'")
+    assert filled.join(outcomes.select("address_code"), "address_code", "left_anti").count() == 0
+
+    # Restarting with nothing new runs no batch and changes no table.
+    versions = ws.address.version_count()
+    stream = feed.read_change_stream(spark, source, files_per_trigger=2)
+    enrichment.start(spark, ws, stream, os.path.join(run, "checkpoint"), available_now=True)
+    assert ws.address.version_count() == versions

@@ -172,10 +172,10 @@ def sliding_hourly_edits(changes: DataFrame) -> DataFrame:
     )
 
 
-def approx_addresses_edited_per_day(changes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct edited addresses per UTC day."""
+def approx_addresses_edited_per_day(changes: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HLL sketch estimate of distinct edited addresses per UTC day (about 0.8% error)."""
     return changes.groupBy(utc_day(F.col("changed_at")).alias("day")).agg(
-        F.approx_count_distinct("address_code", rsd).alias("addresses_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("address_code", lg_k)).alias("addresses_estimate")
     )
 
 

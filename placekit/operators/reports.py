@@ -103,10 +103,15 @@ def duplicate_street_names(streets: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_geocode_texts(reg: Registry, rsd: float = 0.005) -> DataFrame:
-    """Exact address count and a HyperLogLog++ estimate of distinct texts per district."""
+def approx_distinct_geocode_texts(reg: Registry, lg_k: int = 16) -> DataFrame:
+    """Exact address count and an HLL sketch estimate of distinct texts per district.
+
+    DataSketches HLL with 2**16 buckets has a relative standard error of about 0.4%, and is
+    exact-or-nearly for small districts, whose sketches stay in compact list mode; the
+    sketches are merged map-side, so no district's texts are ever gathered in one place.
+    """
     texts = hierarchy.address_catalog_texts(reg)
     return texts.groupBy("area_region_code").agg(
         F.count("*").alias("addresses"),
-        F.approx_count_distinct("query", rsd).alias("est_texts"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("query", lg_k)).alias("est_texts"),
     )

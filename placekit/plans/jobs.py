@@ -369,3 +369,8 @@ def continuous_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def postal_code_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted postal codes for addresses without one (street, town, district vote)."""
     return model.postal_code_model(load_registry(spark, data_dir))
+
+
+def postal_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the postal code model, per level and overall."""
+    return model.evaluate(load_registry(spark, data_dir))

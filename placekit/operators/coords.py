@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekit.functions.geo import EARTH_RADIUS_KM, EARTH_RADIUS_M, haversine, is_finite
+from placekit.operators.ordered import lower_medians
 
 
 def positions(coords: DataFrame, address: DataFrame) -> DataFrame:
@@ -82,21 +83,22 @@ def coordinate_outliers(
 ) -> DataFrame:
     """Positions farther than ``max_km`` from their town's center.
 
-    The center is the lower median of the town's longitudes and, separately, latitudes:
-    ``percentile_disc(0.5)`` is exactly the value at 0-based rank ``floor((n - 1) / 2)``.
+    The center is the lower median of the town's longitudes and, separately, latitudes,
+    found by a distributed selection (:func:`placekit.operators.ordered.lower_medians`), so a
+    town with a large share of all buildings is never gathered into one task.
     """
+    spark = coords.sparkSession
     p = town_positions(coords, address, streets, towns)
-    centers = p.groupBy("town_code").agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY longitude)").alias("center_longitude"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latitude)").alias("center_latitude"),
-    )
+    lon = lower_medians(spark, p, "town_code", "longitude", "center_longitude")
+    lat = lower_medians(spark, p, "town_code", "latitude", "center_latitude")
     d = haversine(
         F.col("longitude"), F.col("latitude"),
         F.col("center_longitude"), F.col("center_latitude"),
         EARTH_RADIUS_KM,
     )
     return (
-        p.join(centers, "town_code")
+        p.join(lon, "town_code")
+        .join(lat, "town_code")
         .withColumn("distance_km", d)
         .where(F.col("distance_km") > F.lit(max_km))
         .select(

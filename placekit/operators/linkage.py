@@ -15,16 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekit.functions.names import normalized_postfix
-from placekit.sources.versioned import new_run_folder
-
-
-def cut_lineage(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    """Materialise ``df``: reliable checkpoint if the session has a checkpoint folder,
-    otherwise a parquet table written under the shared state root."""
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    df.write.parquet(folder)
-    return spark.read.parquet(folder)
+from placekit.sources.versioned import materialize, new_run_folder
 
 
 def building_links(address: DataFrame, coords: DataFrame) -> DataFrame:
@@ -65,9 +56,9 @@ def building_links(address: DataFrame, coords: DataFrame) -> DataFrame:
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (node, key); component = smallest node."""
     folder = new_run_folder(spark, "components")
-    edges = cut_lineage(spark, edges.select("address_code", "key"), f"{folder}/edges")
+    edges = materialize(spark, edges.select("address_code", "key"), f"{folder}/edges")
     labels = edges.select("address_code").distinct().withColumn("label", F.col("address_code"))
-    labels = cut_lineage(spark, labels, f"{folder}/labels0")
+    labels = materialize(spark, labels, f"{folder}/labels0")
     round_no = 0
     while True:
         round_no += 1
@@ -77,7 +68,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         new = edges.join(key_label, "key").groupBy("address_code").agg(
             F.min("key_label").alias("label")
         )
-        new = cut_lineage(spark, new, f"{folder}/labels{round_no}")
+        new = materialize(spark, new, f"{folder}/labels{round_no}")
         changed = (
             new.join(labels.withColumnRenamed("label", "old"), "address_code")
             .where(F.col("label") < F.col("old"))

@@ -169,8 +169,9 @@ def geocode_step(
 
     Misses and failures are not remembered, so the next cycle asks again.
     """
-    reg = ws.registry()
-    coords = reg.address_coords
+    # The coordinates as they were before this cycle, even when a rerun finds its batch written.
+    coords = ws.coords.read(exclude_batch=cycle_id)
+    reg = ws.registry().with_tables(address_coords=coords)
     scoped = hierarchy.geocode_scope(reg, scope)
     pending = incremental.pending_geocode(scoped, coords).select(
         "address_code", geocode_query().alias("query")

@@ -80,3 +80,19 @@ class Registry:
 
 def load_registry(spark: SparkSession, folder: str) -> Registry:
     return Registry(spark, folder)
+
+
+def register_views(reg: Registry, names: tuple[str, ...] | None = None) -> None:
+    """Register the registry tables as temporary views under their own names."""
+    for name in names or tuple(REGISTRY):
+        reg.table(name).createOrReplaceTempView(name)
+
+
+def parameterized_query(reg: Registry, sql: str, *params) -> DataFrame:
+    """Run SQL over the registry's tables with positional ``?`` parameters bound by Spark.
+
+    Values are passed as query parameters, never spliced into the text, so a street name with
+    quotes cannot change the statement.
+    """
+    register_views(reg)
+    return reg.spark.sql(sql, args=list(params))

@@ -46,6 +46,15 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{state_root(spark)}/placekit-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    """Compute ``df`` once and cut its lineage: a reliable checkpoint when the session has a
+    checkpoint folder, otherwise a parquet table written to ``folder`` on shared storage."""
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 class _FS:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
@@ -155,8 +164,11 @@ class AppendOnlyTable:
     def committed_batches(self) -> list[str]:
         return [b for b, _ in self._batches()]
 
-    def read(self) -> DataFrame:
-        paths = ([self.base] if self.base else []) + [p for _, p in self._batches()]
+    def read(self, exclude_batch: str | None = None) -> DataFrame:
+        """Base rows plus every committed batch (except ``exclude_batch``: the table as it
+        was before that batch was appended)."""
+        batches = [p for b, p in self._batches() if b != exclude_batch]
+        paths = ([self.base] if self.base else []) + batches
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         for p in paths[:1]:

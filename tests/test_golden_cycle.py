@@ -214,3 +214,17 @@ def test_lookup_table_backend_gives_the_same_hits(spark, golden):
 
 def _ok_rows(df):
     return sorted(tuple(r) for r in df.where("status = 'ok'").collect())
+
+
+def test_rerun_after_a_stop_between_writes(spark, golden):
+    """A cycle stopped after its coordinate append reruns to the same tables and counters."""
+    folder, ws = golden
+    backend = scripted_backend()
+    cycles.geocode_step(ws, "c1", backend)
+    # Simulate the stop: forget the counters of the first attempt by using a fresh workspace
+    # over the same state folder, then rerun the whole cycle.
+    again = cycles.Workspace(spark, folder, ws.state_dir)
+    cycles.enrichment_cycle(again, "c1", backend)
+    g = again.geocode_counters.read().collect()
+    assert len(g) == 1 and (g[0].existing, g[0].added) == (1, 1)
+    assert again.coords.read().count() == 2

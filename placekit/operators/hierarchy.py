@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from placekit.functions import text
 from placekit.functions.names import RETIRED_MARKER
+from placekit.operators.joins import broadcast_if_small
 from placekit.sources.registry import Registry
 
 
@@ -103,7 +104,12 @@ def strict_addresses(
     if street_filter is not None:
         streets = streets.where(street_filter)
     towns = strict_towns(reg, scope)
-    return reg.address.join(streets.join(towns, "town_code"), "street_code")
+    scoped_streets = streets.join(towns, "town_code")
+    if scope is not None:
+        # A scope selects a few districts: broadcast its streets when they are proven small,
+        # so the address table is streamed once instead of shuffled.
+        scoped_streets = broadcast_if_small(scoped_streets)
+    return reg.address.join(scoped_streets, "street_code")
 
 
 def geocode_parts(df: DataFrame) -> list[Column]:

@@ -111,3 +111,25 @@ def test_parameterized_query_binds_values(spark, sf001):
         reg, "SELECT count(*) AS n FROM streets WHERE street_name LIKE ? AND town_code > ?", "%'%", 0
     )
     assert df.collect()[0].n == reg.streets.where(F.col("street_name").contains("'")).count()
+
+
+def test_a_table_with_another_schema_is_rejected(spark, sf001):
+    import os
+    import shutil
+    import tempfile
+
+    import pytest
+
+    from placekit.sources.registry import SchemaMismatch, load_registry
+
+    folder = tempfile.mkdtemp(prefix="placekit-schema-")
+    for name in ("countries", "country_regions", "area_regions", "towns", "streets"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    # The house number written as text instead of an integer: made up for the test.
+    spark.createDataFrame([(1, 1, "7", None, None)], "address_code long, street_code long, house string, house_postfix string, post_index string").write.parquet(
+        os.path.join(folder, "address.parquet")
+    )
+    reg = load_registry(spark, folder)
+    with pytest.raises(SchemaMismatch):
+        reg.address
+    assert reg.streets.count() > 0

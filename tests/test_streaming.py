@@ -118,3 +118,27 @@ def test_continuous_enrichment_matches_batch_merge(spark, split_feed, sf001):
     stream = feed.read_change_stream(spark, source, files_per_trigger=2)
     enrichment.start(spark, ws, stream, os.path.join(run, "checkpoint"), available_now=True)
     assert ws.address.version_count() == versions
+
+
+def test_streamed_first_seen_and_top_streets_equal_batch(spark, split_feed):
+    reg, parts = split_feed
+    source = _stream_folder(spark, parts, 5)
+    s1 = feed.read_change_stream(spark, source, files_per_trigger=1)
+    seen = feed.first_seen_buildings(spark, reg.address, s1, tempfile.mkdtemp(prefix="placekit-run-"))
+    assert rows_of(seen) == rows_of(changes.first_seen_buildings(reg.address_changes, reg.address))
+    s2 = feed.read_change_stream(spark, source, files_per_trigger=1)
+    top = feed.approx_top_edited_streets(spark, s2, tempfile.mkdtemp(prefix="placekit-run-"))
+    assert rows_of(top) == rows_of(changes.approx_top_edited_streets(reg.address_changes))
+
+
+def test_streamed_delay_quantiles_keep_exact_counts(spark, split_feed):
+    reg, parts = split_feed
+    source = _stream_folder(spark, parts, 5)
+    stream = feed.read_change_stream(spark, source, files_per_trigger=1)
+    out = {r.day: r for r in feed.approx_edit_delay_quantiles(spark, stream, tempfile.mkdtemp(prefix="placekit-run-")).collect()}
+    batch = {r.day: r for r in changes.approx_edit_delay_quantiles(reg.address_changes).collect()}
+    assert set(out) == set(batch)
+    for day, r in batch.items():
+        assert out[day].edits == r.edits
+        for q in ("p50", "p90", "p99"):
+            assert out[day][q] is not None

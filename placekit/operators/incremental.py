@@ -161,3 +161,17 @@ def miss_ledger_cleanup(reg: Registry) -> DataFrame:
     )
     return df.select("address_code", reason.alias("reason")).where(F.col("reason").isNotNull())
 
+
+
+def distinct_addresses(df: DataFrame) -> DataFrame:
+    """Formatted rows once each (a DISTINCT after formatting)."""
+    return df.distinct()
+
+
+def one_query_per_address(pending: DataFrame) -> DataFrame:
+    """One text per address key, the greatest when a key carries several texts.
+
+    Registry keys are unique, so this only guards the write-backs of a cycle, which must see
+    one outcome per address; it is a partially aggregated group-by on the pending rows.
+    """
+    return pending.groupBy("address_code").agg(F.max("query").alias("query"))

@@ -173,8 +173,10 @@ def geocode_step(
     coords = ws.coords.read(exclude_batch=cycle_id)
     reg = ws.registry().with_tables(address_coords=coords)
     scoped = hierarchy.geocode_scope(reg, scope)
-    pending = incremental.pending_geocode(scoped, coords).select(
-        "address_code", geocode_query().alias("query")
+    pending = incremental.one_query_per_address(
+        incremental.pending_geocode(scoped, coords).select(
+            "address_code", geocode_query().alias("query")
+        )
     )
     outcomes = _store_once(
         ws.geocode_outcomes, lookup.geocode_addresses(pending, backend), cycle_id
@@ -197,7 +199,9 @@ def postal_step(ws: Workspace, cycle_id: str, backend) -> DataFrame:
     reg = ws.registry()
     address = reg.address
     ledger = reg.postal_misses
-    pending = incremental.pending_postal(hierarchy.postal_candidates(reg, address), ledger)
+    pending = incremental.one_query_per_address(
+        incremental.pending_postal(hierarchy.postal_candidates(reg, address), ledger)
+    )
     outcomes = _store_once(
         ws.postal_outcomes, lookup.lookup_postal_codes(pending, backend), cycle_id
     )

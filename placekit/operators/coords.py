@@ -36,33 +36,43 @@ def compact_coordinates(coords: DataFrame, address: DataFrame) -> DataFrame:
     )
 
 
-def coords_conflicts(coords: DataFrame) -> DataFrame:
+def coords_conflicts(coords: DataFrame, block_size: int = 256) -> DataFrame:
     """Buildings with two or more distinct stored positions, and how far apart they lie.
 
-    Only buildings with several positions are collected, and each collects its own distinct
-    positions (in practice two or three); the greatest pairwise distance is then evaluated by
-    JVM higher-order functions over that small array.
+    The greatest distance is found blockwise, so no building's positions are gathered into one
+    task: a building's distinct positions are hashed into ``ceil(n / block_size)`` blocks, every
+    position is sent to each pair of blocks it takes part in, and each block pair evaluates its
+    (at most about ``2 * block_size``) positions with JVM higher-order functions, keeping only
+    the maximum. A building with two or three positions, the usual case, is one block pair.
     """
     distinct = coords.select("address_code", "longitude", "latitude").distinct()
     multi = (
         distinct.groupBy("address_code")
         .agg(F.count("*").alias("positions"))
         .where(F.col("positions") >= 2)
+        .withColumn("_blocks", F.ceil(F.col("positions") / F.lit(block_size)).cast("int"))
     )
-    pts = distinct.join(multi, "address_code").groupBy("address_code", "positions").agg(
-        F.collect_list(F.struct("longitude", "latitude")).alias("pts")
+    pts = distinct.join(multi, "address_code").withColumn(
+        "_block", F.pmod(F.xxhash64("longitude", "latitude"), F.col("_blocks")).cast("int")
+    )
+    paired = pts.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
+        "address_code",
+        "positions",
+        F.least("_block", "_other").alias("_lo"),
+        F.greatest("_block", "_other").alias("_hi"),
+        F.struct("longitude", "latitude").alias("p"),
+    )
+    groups = paired.groupBy("address_code", "positions", "_lo", "_hi").agg(
+        F.collect_list("p").alias("pts")
     )
 
     def dist(p: Column, q: Column) -> Column:
         return haversine(p["longitude"], p["latitude"], q["longitude"], q["latitude"], EARTH_RADIUS_M)
 
     spread = F.array_max(
-        F.transform(
-            "pts",
-            lambda p: F.array_max(F.transform("pts", lambda q: dist(p, q))),
-        )
+        F.transform("pts", lambda p: F.array_max(F.transform("pts", lambda q: dist(p, q))))
     )
-    return pts.select("address_code", "positions", spread.alias("spread_m"))
+    return groups.groupBy("address_code", "positions").agg(F.max(spread).alias("spread_m"))
 
 
 def town_positions(coords: DataFrame, address: DataFrame, streets: DataFrame, towns: DataFrame) -> DataFrame:

@@ -133,3 +133,17 @@ def test_a_table_with_another_schema_is_rejected(spark, sf001):
     with pytest.raises(SchemaMismatch):
         reg.address
     assert reg.streets.count() > 0
+
+
+def test_conflict_spread_with_many_positions(spark):
+    rng = random.Random(2)
+    pts = [(1, rng.uniform(30, 31), rng.uniform(50, 51)) for _ in range(700)]  # three blocks
+    pts += [(2, 10.0, 10.0), (2, 10.0, 10.001), (2, 10.0, 10.0), (3, 5.0, 5.0)]
+    df = spark.createDataFrame(pts, "address_code long, longitude double, latitude double")
+    got = {r.address_code: (r.positions, r.spread_m) for r in coords.coords_conflicts(df, block_size=256).collect()}
+    assert set(got) == {1, 2}
+    for code in (1, 2):
+        ps = sorted({(lon, lat) for c, lon, lat in pts if c == code})
+        best = max(_haversine(a, b) for a in ps for b in ps)
+        assert got[code][0] == len(ps)
+        assert math.isclose(got[code][1], best, rel_tol=1e-12)

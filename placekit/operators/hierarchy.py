@@ -250,3 +250,19 @@ def town_hierarchy_conflicts(reg: Registry) -> DataFrame:
         region_mismatch.alias("region_mismatch"),
         country_mismatch.alias("country_mismatch"),
     ).where(F.col("region_mismatch") | F.col("country_mismatch"))
+
+
+def filter_country(df: DataFrame, name: str) -> DataFrame:
+    """Rows whose right-trimmed ``country_name`` equals ``name``."""
+    return df.where(_country_ok(Scope(country=name)))
+
+
+def filter_region_area(df: DataFrame, region: str, area: str) -> DataFrame:
+    """Rows whose right-trimmed province and district names contain the given texts."""
+    scope = Scope(province=region, district=area)
+    return df.where(_province_ok(scope) & _district_ok(scope))
+
+
+def exclude_retired_streets(df: DataFrame, marker: str = RETIRED_MARKER) -> DataFrame:
+    """Rows whose street name is known and does not carry ``marker`` (NULL names drop too)."""
+    return df.where(active_street(Scope(marker=marker)))

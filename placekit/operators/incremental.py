@@ -175,3 +175,13 @@ def one_query_per_address(pending: DataFrame) -> DataFrame:
     one outcome per address; it is a partially aggregated group-by on the pending rows.
     """
     return pending.groupBy("address_code").agg(F.max("query").alias("query"))
+
+
+def missing_postal_codes(address: DataFrame) -> DataFrame:
+    """Addresses whose postal code is unknown: NULL only, '' counts as present."""
+    return address.where(F.col("post_index").isNull())
+
+
+def order_by_address(df: DataFrame) -> DataFrame:
+    """Ascending address key order, for final outputs only."""
+    return df.orderBy("address_code")

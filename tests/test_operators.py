@@ -147,3 +147,16 @@ def test_conflict_spread_with_many_positions(spark):
         best = max(_haversine(a, b) for a in ps for b in ps)
         assert got[code][0] == len(ps)
         assert math.isclose(got[code][1], best, rel_tol=1e-12)
+
+
+def test_scope_filters_compose_to_the_scope(spark, sf001):
+    from placekit.operators import hierarchy
+    from placekit.sources.registry import load_registry
+
+    reg = load_registry(spark, sf001)
+    flat = hierarchy.strict_addresses(reg)
+    composed = hierarchy.exclude_retired_streets(
+        hierarchy.filter_region_area(hierarchy.filter_country(flat, "Россия"), "Нижегородская", "Кстовский")
+    ).select("address_code")
+    scoped = hierarchy.geocode_scope(reg).select("address_code")
+    assert composed.exceptAll(scoped).count() == 0 and scoped.exceptAll(composed).count() == 0

@@ -185,3 +185,18 @@ def missing_postal_codes(address: DataFrame) -> DataFrame:
 def order_by_address(df: DataFrame) -> DataFrame:
     """Ascending address key order, for final outputs only."""
     return df.orderBy("address_code")
+
+
+def ledger_savings(reg: Registry) -> DataFrame:
+    """Per district of the lenient walk (NULL when unresolved): postal candidates, how many the
+    miss ledger suppresses because their exact text already failed, and how many are left to
+    look up - the provider calls the ledger saves each cycle."""
+    cand = hierarchy.postal_candidates(reg)
+    districts = hierarchy.postal_hierarchy(reg).select("address_code", "area_region_code")
+    ledger = reg.postal_misses.select("address_code", "query", F.lit(1).alias("_known"))
+    df = cand.join(districts, "address_code").join(ledger, ["address_code", "query"], "left")
+    return df.groupBy("area_region_code").agg(
+        F.count("*").alias("candidates"),
+        F.count("_known").alias("suppressed"),
+        (F.count("*") - F.count("_known")).alias("pending"),
+    )

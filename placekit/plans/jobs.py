@@ -374,3 +374,8 @@ def postal_code_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def postal_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of the postal code model, per level and overall."""
     return model.evaluate(load_registry(spark, data_dir))
+
+
+def ledger_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider calls the miss ledger saves per district."""
+    return incremental.ledger_savings(load_registry(spark, data_dir))

@@ -32,12 +32,15 @@ def already_geocoded(scoped: DataFrame, coords: DataFrame) -> DataFrame:
     )
 
 
+def pending_geocode_texts(reg: Registry, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Geocoding text of every in-scope address without coordinates (no order)."""
+    pending = pending_geocode(hierarchy.geocode_scope(reg, scope), reg.address_coords)
+    return pending.select("address_code", text.geocode_query().alias("query"))
+
+
 def pending_geocode_queries(reg: Registry, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Geocoding text of every in-scope address without coordinates, in key order."""
-    pending = pending_geocode(hierarchy.geocode_scope(reg, scope), reg.address_coords)
-    return pending.select("address_code", text.geocode_query().alias("query")).orderBy(
-        "address_code"
-    )
+    return pending_geocode_texts(reg, scope).orderBy("address_code")
 
 
 def pending_postal(candidates: DataFrame, ledger: DataFrame) -> DataFrame:

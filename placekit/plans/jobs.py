@@ -84,7 +84,7 @@ def miss_ledger_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = load_registry(spark, data_dir)
-    pending = incremental.pending_geocode_queries(reg)
+    pending = incremental.pending_geocode_texts(reg)
     return lookup.geocode_addresses(pending, lookup.StandInBackend())
 
 
@@ -263,7 +263,7 @@ def enrichment_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_call_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = load_registry(spark, data_dir)
-    geo = incremental.pending_geocode_queries(reg).select(F.lit("geocode").alias("step"), "query")
+    geo = incremental.pending_geocode_texts(reg).select(F.lit("geocode").alias("step"), "query")
     post = incremental.pending_postal_lookups(reg).select(F.lit("postal").alias("step"), "query")
     return geo.unionByName(post).groupBy("step", "query").agg(F.count("*").alias("addresses"))
 

@@ -54,6 +54,18 @@ def test_neighbours_across_time_blocks(spark):
             assert got_prev[i] == (items[j - 1][1] if j > 0 else None)
 
 
+def test_neighbours_of_a_hot_key_at_one_instant(spark):
+    # Every row of key 1 carries the same stamp, as a bulk load does; NULL keys form a group.
+    rows = [(1, _stamp(0), i) for i in range(4000)]
+    rows += [(2, _stamp(1), 5000), (None, _stamp(2), 5001), (None, _stamp(3), 5002)]
+    df = spark.createDataFrame(rows, "k long, ts timestamp, id long")
+    blocks = ordered.range_blocks(df, "k", "ts", "id")
+    assert blocks.where("k = 1").select("_block").distinct().count() > 1
+    nxt = ordered.with_neighbour(df, "k", "ts", "id", "n", "next")
+    got = {r.id: (r.n.id if r.n else None) for r in nxt.collect()}
+    assert got == {**{i: (i + 1 if i < 3999 else None) for i in range(4000)}, 5000: None, 5001: 5002, 5002: None}
+
+
 def test_carry_forward_max_across_blocks(spark):
     rng = random.Random(5)
     rows = [(1, _stamp(m), i, (m if rng.random() < 0.01 else None)) for i, m in enumerate(sorted(rng.sample(range(20000), 2000)))]

@@ -187,40 +187,37 @@ def nearby_duplicate_buildings(coords: DataFrame, address: DataFrame, max_m: flo
     cell only pairs positions that can be close; the exact haversine test then decides.
     """
     band_deg, half_chord = _cell_geometry(max_m)
-    p = positions(coords, address).withColumn(
-        "band", F.floor((F.col("latitude") + 90.0) / band_deg).cast("bigint")
+    shifts = (-1, 0, 1)
+    band = F.floor((F.col("latitude") + 90.0) / band_deg).cast("bigint")
+    p = positions(coords, address).withColumn("band", band)
+    # Cell counts and cells of the row's band and its two neighbours, computed once per row.
+    p = p.select(
+        "*", *[_cells_in_band(F.col("band") + db, band_deg, half_chord).alias(f"_n{i}") for i, db in enumerate(shifts)]
+    )
+    p = p.select(
+        "*",
+        *[
+            F.pmod(F.floor((F.col("longitude") + 180.0) * F.col(f"_n{i}") / 360.0).cast("bigint"), F.col(f"_n{i}")).alias(f"_c{i}")
+            for i in range(len(shifts))
+        ],
     )
-
-    def cell(band: Column, lon: Column) -> Column:
-        n = _cells_in_band(band, band_deg, half_chord)
-        return F.pmod(F.floor((lon + 180.0) * n / 360.0).cast("bigint"), n)
-
     home = p.select(
         F.col("address_code").alias("address_b"),
         F.col("longitude").alias("lon_b"),
         F.col("latitude").alias("lat_b"),
         "band",
-        cell(F.col("band"), F.col("longitude")).alias("cell"),
+        F.col("_c1").alias("cell"),
     )
     probes = F.array_distinct(
-        F.flatten(
-            F.array(
-                *[
-                    F.array(
-                        *[
-                            F.struct(
-                                (F.col("band") + db).alias("band"),
-                                F.pmod(
-                                    cell(F.col("band") + db, F.col("longitude")) + dc,
-                                    _cells_in_band(F.col("band") + db, band_deg, half_chord),
-                                ).alias("cell"),
-                            )
-                            for dc in (-1, 0, 1)
-                        ]
-                    )
-                    for db in (-1, 0, 1)
-                ]
-            )
+        F.array(
+            *[
+                F.struct(
+                    (F.col("band") + db).alias("band"),
+                    F.pmod(F.col(f"_c{i}") + dc, F.col(f"_n{i}")).alias("cell"),
+                )
+                for i, db in enumerate(shifts)
+                for dc in shifts
+            ]
         )
     )
     probe = p.select(

@@ -270,25 +270,29 @@ def delete_cascade_targets(
 def conflicting_simultaneous_edits(changes: DataFrame) -> DataFrame:
     """Pairs of different valid edits of one building stamped with the same edit time.
 
-    Only (building, time) groups holding at least two distinct states are self-joined, so
-    groups of agreeing edits, the usual case, never produce candidate pairs.
+    Only (building, time) groups holding at least two distinct states take part, and pairs are
+    formed between states, never within one: each edit meets the other states of its group
+    (a short list), then the edits holding that state. The work grows with the number of
+    conflicting pairs reported, not with the square of a group's size, so a burst of identical
+    replays beside one differing edit stays cheap.
     """
     v = distinct_changes(valid_edits(changes))
+    group = ["address_code", "changed_at"]
     state = F.struct("op", *ATTRIBUTES)
-    contested = (
-        v.groupBy("address_code", "changed_at")
-        .agg(F.countDistinct(state).alias("_states"))
-        .where(F.col("_states") > 1)
-        .drop("_states")
+    rows = v.select(*group, "change_id", state.alias("state"))
+    states = rows.select(*group, "state").distinct()
+    contested = states.groupBy(*group).agg(F.count("*").alias("_states")).where(F.col("_states") > 1)
+    states = states.join(contested.select(*group), group, "left_semi")
+    a = rows.join(contested.select(*group), group, "left_semi").select(
+        *group, F.col("change_id").alias("change_a"), F.col("state").alias("sa")
     )
-    rows = v.join(contested, ["address_code", "changed_at"], "left_semi").select(
-        "address_code", "changed_at", "change_id", state.alias("state")
+    others = a.join(states.withColumnRenamed("state", "sb"), group).where(
+        ~F.col("sa").eqNullSafe(F.col("sb"))
     )
-    a = rows.select("address_code", "changed_at", F.col("change_id").alias("change_a"), F.col("state").alias("sa"))
-    b = rows.select("address_code", "changed_at", F.col("change_id").alias("change_b"), F.col("state").alias("sb"))
+    b = a.select(*group, F.col("change_a").alias("change_b"), F.col("sa").alias("sb"))
     return (
-        a.join(b, ["address_code", "changed_at"])
-        .where((F.col("change_a") < F.col("change_b")) & ~F.col("sa").eqNullSafe(F.col("sb")))
+        others.join(b, [*group, "sb"])
+        .where(F.col("change_a") < F.col("change_b"))
         .select("change_a", "change_b", "address_code", "changed_at", F.col("change_b").alias("winner"))
     )
 

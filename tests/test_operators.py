@@ -172,3 +172,33 @@ def test_scope_filters_compose_to_the_scope(spark, sf001):
     ).select("address_code")
     scoped = hierarchy.geocode_scope(reg).select("address_code")
     assert composed.exceptAll(scoped).count() == 0 and scoped.exceptAll(composed).count() == 0
+
+
+def test_conflicting_edits_equal_brute_force(spark):
+    from itertools import combinations
+
+    from placekit.operators import changes
+    from placekit.sources.schemas import ADDRESS_CHANGES
+
+    # Made-up edits: one instant of building 1 holds 600 identical edits, two NULL-valued
+    # states and a lower-case op; building 2 has agreeing edits only; change 5 is replayed.
+    t0, t1 = _stamp(0), _stamp(1)
+    rows = [(i, 1, "U", 10, 3, None, "603000", t0) for i in range(1, 601)]
+    rows += [(700, 1, "u", 10, 3, None, None, t0), (701, 1, "D", None, None, None, None, t0)]
+    rows += [(702, 1, "D", None, None, None, None, t0), (703, 1, "X", 11, 3, None, None, t0)]
+    rows += [(800, 2, "I", 12, 1, "A", None, t1), (801, 2, "i", 12, 1, "A", None, t1)]
+    rows += [(5, 1, "U", 10, 3, None, "603000", t0)]
+    full = [(c, a, op, s, h, pf, pi, ts, ts, "ed", None) for c, a, op, s, h, pf, pi, ts in rows]
+    df = spark.createDataFrame(full, ADDRESS_CHANGES)
+    got = {(r.change_a, r.change_b, r.address_code, r.winner) for r in changes.conflicting_simultaneous_edits(df).collect()}
+    edits = {}
+    for c, a, op, s, h, pf, pi, ts in rows:
+        if op.upper() in ("I", "U", "D"):
+            edits[c] = (a, ts, (op.upper(), s, h, pf, pi))
+    expected = set()
+    for x, y in combinations(sorted(edits), 2):
+        (ax, tx, sx), (ay, ty, sy) = edits[x], edits[y]
+        if ax == ay and tx == ty and sx != sy:
+            expected.add((x, y, ax, y))
+    assert got == expected
+    assert len(expected) == 600 * 3 + 2

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekit.functions.names import utc_day, utc_hour_start
-from placekit.operators.ordered import carry_forward_max, with_neighbour
+from placekit.operators.ordered import carry_forward_max, range_blocks, with_neighbour
 
 VALID_OPS = ("I", "U", "D")
 ATTRIBUTES = ("street_code", "house", "house_postfix", "post_index")
@@ -324,6 +324,7 @@ def editor_sessions(changes: DataFrame, gap_micros: int = SESSION_GAP_MICROS) ->
     e = distinct_changes(changes.where(F.col("editor").isNotNull())).select(
         "editor", "changed_at", "change_id", "address_code"
     )
+    e = range_blocks(e, "editor", "changed_at", "change_id")
     e = with_neighbour(e, "editor", "changed_at", "change_id", "_prev", "prev")
     starts = F.col("_prev").isNull() | (
         F.unix_micros(F.col("changed_at")) - F.unix_micros(F.col("_prev.ts")) >= F.lit(gap_micros)

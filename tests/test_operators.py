@@ -61,9 +61,17 @@ def test_neighbours_of_a_hot_key_at_one_instant(spark):
     df = spark.createDataFrame(rows, "k long, ts timestamp, id long")
     blocks = ordered.range_blocks(df, "k", "ts", "id")
     assert blocks.where("k = 1").select("_block").distinct().count() > 1
+    expected = {**{i: (i + 1 if i < 3999 else None) for i in range(4000)}, 5000: None, 5001: 5002, 5002: None}
     nxt = ordered.with_neighbour(df, "k", "ts", "id", "n", "next")
-    got = {r.id: (r.n.id if r.n else None) for r in nxt.collect()}
-    assert got == {**{i: (i + 1 if i < 3999 else None) for i in range(4000)}, 5000: None, 5001: 5002, 5002: None}
+    assert {r.id: (r.n.id if r.n else None) for r in nxt.collect()} == expected
+    # The same with shuffle joins only, as on tables too large to broadcast.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        nxt = ordered.with_neighbour(df, "k", "ts", "id", "n", "next")
+        assert {r.id: (r.n.id if r.n else None) for r in nxt.collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_carry_forward_max_across_blocks(spark):

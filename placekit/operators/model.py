@@ -2,8 +2,9 @@
 
 Postal codes follow geography, so a building's most likely code is the most common valid code
 among the known buildings of its street; a street without known codes defers to its town, and
-a town to its district. Training is three aggregations of (group, code) counts - map-side
-combined, so a long street or a large town never gathers into one task - and prediction is
+a town to its district. Training reads the known buildings once: one map-side combined count
+per (street, town, district, code), so a long street or a large town never gathers into one
+task, from which the three levels are rolled up on that much smaller table. Prediction is
 three joins against the per-group winners. Each prediction reports the level it came from and
 the winner's share of the group's known codes as a confidence.
 
@@ -32,12 +33,13 @@ def located_addresses(reg: Registry) -> DataFrame:
 
 def train(known: DataFrame) -> dict[str, DataFrame]:
     """Per level: (key, code, support, known, confidence) of the winning code of each group."""
+    base = known.groupBy(*LEVELS, "post_index").agg(F.count("*").alias("n"))
     model = {}
     for level in LEVELS:
         counts = (
-            known.where(F.col(level).isNotNull())
+            base.where(F.col(level).isNotNull())
             .groupBy(level, "post_index")
-            .agg(F.count("*").alias("n"))
+            .agg(F.sum("n").alias("n"))
         )
         winners = counts.groupBy(level).agg(
             F.max(F.struct("n", "post_index")).alias("top"), F.sum("n").alias("known")
@@ -45,7 +47,7 @@ def train(known: DataFrame) -> dict[str, DataFrame]:
         model[level] = winners.select(
             level,
             F.col("top.post_index").alias("code"),
-            F.col("top.n").alias("support"),
+            F.col("top.n").cast("bigint").alias("support"),
             F.col("known").cast("bigint").alias("known"),
             (F.col("top.n") / F.col("known")).alias("confidence"),
         )

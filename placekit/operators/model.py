@@ -105,9 +105,11 @@ def evaluate(reg: Registry, test_share: int = 20) -> DataFrame:
     per_level = predicted.groupBy("level").agg(
         F.count("*").alias("predicted"), F.sum(hit).alias("correct")
     )
-    total = predicted.agg(F.count("*").alias("predicted"), F.sum(hit).alias("correct")).select(
-        F.lit("all").alias("level"), "predicted", "correct"
-    )
+    # The overall row sums the (at most three) level rows instead of re-reading the predictions.
+    total = per_level.agg(
+        F.coalesce(F.sum("predicted"), F.lit(0)).cast("bigint").alias("predicted"),
+        F.sum("correct").cast("bigint").alias("correct"),
+    ).select(F.lit("all").alias("level"), "predicted", "correct")
     return per_level.unionByName(total).withColumn(
         "accuracy", F.col("correct") / F.col("predicted")
     )

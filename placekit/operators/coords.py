@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekit.functions.geo import EARTH_RADIUS_KM, EARTH_RADIUS_M, haversine, is_finite
@@ -84,6 +84,23 @@ def town_positions(coords: DataFrame, address: DataFrame, streets: DataFrame, to
     return positions(coords, address).join(a, "address_code").join(s, "street_code")
 
 
+def town_centers(spark: SparkSession, p: DataFrame) -> DataFrame:
+    """(town_code, center_longitude, center_latitude): per town, the lower medians of its
+    positions' longitudes and latitudes. Both axes are stacked into one selection, so the
+    positions are range partitioned and materialized once."""
+    axis = "_axis"
+    stacked = p.select(
+        F.struct("town_code", F.lit(0).alias(axis)).alias("_g"), F.col("longitude").alias("_v")
+    ).unionByName(
+        p.select(F.struct("town_code", F.lit(1).alias(axis)).alias("_g"), F.col("latitude").alias("_v"))
+    )
+    med = lower_medians(spark, stacked, "_g", "_v", "_m")
+    return med.groupBy(F.col("_g.town_code").alias("town_code")).agg(
+        F.max(F.when(F.col(f"_g.{axis}") == 0, F.col("_m"))).alias("center_longitude"),
+        F.max(F.when(F.col(f"_g.{axis}") == 1, F.col("_m"))).alias("center_latitude"),
+    )
+
+
 def coordinate_outliers(
     coords: DataFrame,
     address: DataFrame,
@@ -99,16 +116,14 @@ def coordinate_outliers(
     """
     spark = coords.sparkSession
     p = town_positions(coords, address, streets, towns)
-    lon = lower_medians(spark, p, "town_code", "longitude", "center_longitude")
-    lat = lower_medians(spark, p, "town_code", "latitude", "center_latitude")
+    centers = town_centers(spark, p)
     d = haversine(
         F.col("longitude"), F.col("latitude"),
         F.col("center_longitude"), F.col("center_latitude"),
         EARTH_RADIUS_KM,
     )
     return (
-        p.join(lon, "town_code")
-        .join(lat, "town_code")
+        p.join(centers, "town_code")
         .withColumn("distance_km", d)
         .where(F.col("distance_km") > F.lit(max_km))
         .select(

@@ -90,10 +90,12 @@ def change_feed_quarantine(changes: DataFrame) -> DataFrame:
         .when(op.isin("I", "U") & F.col("street_code").isNull(), "missing_street")
         .when(_micros_between("changed_at", "received_at") > LATE_AFTER_MICROS, "late")
     )
-    return (
-        distinct_changes(changes)
-        .select("change_id", "address_code", "op", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+    # The checks read one row, and copies of an edit are identical, so rows are checked before
+    # deduplication: only failing rows reach the shuffle on change_id.
+    return distinct_changes(
+        changes.select("change_id", "address_code", "op", reason.alias("reason")).where(
+            F.col("reason").isNotNull()
+        )
     )
 
 

@@ -2,11 +2,8 @@
 
 Two addresses are linked when they share a building key (street, house and normalised
 postfix) or an identical stored position. Links chain, so groups are the connected components
-of a bipartite graph of addresses and keys. Components are found by min-label propagation:
-each key takes the smallest label of its addresses, each address the smallest label of its
-keys, until nothing changes. Every round is two joins and two aggregations; keys held by a
-single address are dropped first, so the graph is only as large as the actual duplication.
-Lineage is cut after every round so that long chains do not grow the plan.
+of the addresses that share a key. Each address is linked to the smallest address of each of
+its keys, so a key shared by n addresses gives n - 1 links, not all pairs.
 """
 
 from __future__ import annotations
@@ -15,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekit.functions.names import normalized_postfix
-from placekit.sources.versioned import materialize, new_run_folder
+from placekit.operators.components import connected_components
 
 
 def building_links(address: DataFrame, coords: DataFrame) -> DataFrame:
-    """(address_code, key) edges for keys shared by at least two addresses."""
+    """(address_code, first_code) links from each address to the smallest one with its key."""
     by_building = address.where(
         F.col("street_code").isNotNull() & F.col("house").isNotNull()
     ).select(
@@ -49,41 +46,14 @@ def building_links(address: DataFrame, coords: DataFrame) -> DataFrame:
         )
     )
     edges = by_building.unionByName(by_position).distinct()
-    shared = edges.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= 2).select("key")
-    return edges.join(shared, "key", "left_semi")
-
-
-def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``edges`` (node, key); component = smallest node."""
-    folder = new_run_folder(spark, "components")
-    edges = materialize(spark, edges.select("address_code", "key"), f"{folder}/edges")
-    labels = edges.select("address_code").distinct().withColumn("label", F.col("address_code"))
-    labels = materialize(spark, labels, f"{folder}/labels0")
-    round_no = 0
-    while True:
-        round_no += 1
-        key_label = edges.join(labels, "address_code").groupBy("key").agg(
-            F.min("label").alias("key_label")
-        )
-        new = edges.join(key_label, "key").groupBy("address_code").agg(
-            F.min("key_label").alias("label")
-        )
-        new = materialize(spark, new, f"{folder}/labels{round_no}")
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), "address_code")
-            .where(F.col("label") < F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            return labels
+    first = edges.groupBy("key").agg(F.min("address_code").alias("first_code"))
+    return edges.join(first, "key").where("address_code != first_code").select("address_code", "first_code")
 
 
 def address_duplicate_groups(spark: SparkSession, address: DataFrame, coords: DataFrame) -> DataFrame:
     """Addresses in groups of two or more, with the group's smallest code and its size."""
     labels = connected_components(spark, building_links(address, coords))
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "address_code", F.col("label").alias("group_id"), "group_size"
+    sizes = labels.groupBy("component").agg(F.count("*").alias("group_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("address_code"), F.col("component").alias("group_id"), "group_size"
     )

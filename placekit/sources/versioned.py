@@ -30,14 +30,21 @@ _VERSION = re.compile(r"^v(\d{6})-(?:([A-Za-z0-9_.]+)-)?[0-9a-f]+$")
 
 
 def state_root(spark: SparkSession) -> str:
-    """The shared folder for job state: the session's ``spark.checkpoint.dir``.
+    """The shared folder for job state: the context's checkpoint folder, else the session's
+    ``spark.checkpoint.dir``.
 
-    When the session names none, the SQL warehouse folder is used, which a cluster also places
-    on shared storage.
+    There is no default: a folder on one machine's disk would be invisible to the others.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and context.getCheckpointDir():
+        # The context keeps a folder of its own below the one that was set.
+        root = context.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError(
+            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder that all "
+            "executors share: state tables and lineage cuts are written there"
+        )
     return root.rstrip("/")
 
 

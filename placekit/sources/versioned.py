@@ -17,7 +17,9 @@ and local disks.
 
 from __future__ import annotations
 
+import functools
 import re
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -29,17 +31,26 @@ from placekit.sources.registry import check_schema
 _VERSION = re.compile(r"^v(\d{6})-(?:([A-Za-z0-9_.]+)-)?[0-9a-f]+$")
 
 
+@functools.cache
+def _own_folder() -> str:
+    return tempfile.mkdtemp(prefix="placekit-state-")
+
+
 def state_root(spark: SparkSession) -> str:
-    """The shared folder for job state: the context's checkpoint folder, else the session's
-    ``spark.checkpoint.dir``.
+    """The shared folder for job state: the session's ``spark.checkpoint.dir``, else the folder
+    set on the context.
 
-    There is no default: a folder on one machine's disk would be invisible to the others.
+    A cluster has no default, because a folder on one machine's disk is invisible to the others.
+    Where driver and executors are one local process, an unset folder is replaced by a new
+    temporary one.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root and context.getCheckpointDir():
         # The context keeps a folder of its own below the one that was set.
         root = context.getCheckpointDir().rstrip("/").rpartition("/")[0]
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+        root = _own_folder()
     if not root:
         raise ValueError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder that all "

@@ -5,7 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placekit.llm import host_quality, simhash
+from placekit.llm import (
+    embedding_links,
+    host_quality,
+    language,
+    packing,
+    simhash,
+    token_files,
+    token_totals,
+    url_filter,
+    word_bpe,
+)
+from placekit.llm.byte_bpe import byte_bpe, tokenizer_file
+from placekit.sources.versioned import new_run_folder
+
+#: The id that ends a document in token files and sequences.
+END_ID = 2
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +39,74 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of documents by 3-word SimHash fingerprints within 3 bits."""
     groups = simhash.near_duplicates(spark, _table(spark, folder, "documents"), words_per_shingle=3, radius=3)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to packed files and list them as read back from there."""
+    target = new_run_folder(spark, "token-files")
+    files = token_files.write_token_files(
+        spark, _table(spark, folder, "documents"), target, tokenizer_file(), end_id=END_ID
+    )
+    return token_files.read_documents(spark, files)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 1024 tokens."""
+    return pack_documents(spark, _table(spark, folder, "documents"))
+
+
+def pack_documents(spark: SparkSession, docs: DataFrame, capacity: int = 1024) -> DataFrame:
+    """Pack documents into sequences and give each piece a checksum in place of its ids."""
+    pieces = packing.token_pieces(docs, tokenizer_file(), END_ID, capacity)
+    return packing.pack(spark, pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def token_totals_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, kept as committed changes."""
+    content = tokenizer_file()
+    version = token_totals.tokenizer_version("byte_bpe_50k", content)
+    totals = token_totals.TokenTotals(spark, new_run_folder(spark, "token-totals"))
+    counts = token_totals.token_counts(_table(spark, folder, "documents"), content, version)
+    totals.commit("first_load", inserted=counts)
+    return totals.totals()
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and the rule that says so."""
+    rules = spark.sql(
+        """
+        SELECT * FROM VALUES
+          ('com', '/', 'allow'),
+          ('example.com', '/en/', 'block'),
+          ('www.example.com', '/en/', 'allow'),
+          ('net', '/es/', 'block'),
+          ('net', '/fr/', 'block')
+        AS rules(host, path, verdict)
+        """
+    )
+    return url_filter.judge_urls(spark, _table(spark, folder, "pages"), rules)
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings that share a label and a cosine of 0.93 or more."""
+    return embedding_links.embedding_groups(spark, _table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's ids under the word-level BPE vocabulary and of their decoding."""
+    return word_bpe.encoded_documents(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def fitted_languages(spark: SparkSession, labelled: DataFrame) -> language.LanguageModel:
+    """A language model over the public byte-level vocabulary, learned from labelled documents."""
+    tokens = byte_bpe(tokenizer_file()).tokens()
+    return language.fit(spark, labelled.select("text", "lang", "doc_id"), language.vocabulary_pieces(tokens))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language by its text, learned from four fifths of the labelled documents."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = docs.withColumn("held_out", held_out)
+    model = fitted_languages(spark, docs.where(~F.col("held_out")))
+    return language.predict(docs, model, keep=("doc_id", "held_out"))

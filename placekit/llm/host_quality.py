@@ -59,7 +59,7 @@ def measure(text: bytes) -> tuple[int, ...]:
 
 def document_measures(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id", "source")) -> DataFrame:
     """The columns ``keep`` of every document with its ``COUNTS``; a null text has no words."""
-    rows = docs.select(*keep, text)
+    rows = docs.select(*keep, F.col(text).alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,7 +69,7 @@ def document_measures(docs: DataFrame, text: str = "text", keep: tuple[str, ...]
                     [*part.columns[:-1], *(pa.array(column) for column in counts.T)], [*keep, *COUNTS]
                 )
 
-    schema = rows.drop(text).schema
+    schema = rows.drop("_text").schema
     for name in COUNTS:
         schema = schema.add(name, "long")
     return rows.mapInArrow(run, schema)
@@ -122,15 +122,17 @@ def judge_documents(
     text: str = "text",
     host: str = "source",
     max_rate: float = 0.5,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every document's measures, the rules it fails, its host's rate and whether it is kept.
 
+    The columns ``keep`` are passed on.
     A document is kept if it fails no rule itself and its host is not rejected. A null text has no
     words and fails; a null host is never rejected; repeated rows are judged one by one; an empty
     table gives an empty result.
     """
     rules = failed_rules()
-    measured = document_measures(docs, text, (doc_id, host)).withColumns(rules)
+    measured = document_measures(docs, text, (doc_id, host, *keep)).withColumns(rules)
     failed = F.greatest(*(F.col(name) for name in rules))
     measured = stored(spark, measured.withColumn("failed", failed), "document-measures")
     hosts = host_verdicts(measured, host, "failed", max_rate).select(

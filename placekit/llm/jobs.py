@@ -10,6 +10,7 @@ from placekit.llm import (
     host_quality,
     language,
     packing,
+    repeats,
     simhash,
     token_files,
     token_totals,
@@ -110,3 +111,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = docs.withColumn("held_out", held_out)
     model = fitted_languages(spark, docs.where(~F.col("held_out")))
     return language.predict(docs, model, keep=("doc_id", "held_out"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes or more that repeat."""
+    cleaned = repeats.remove_repeats(spark, _table(spark, folder, "documents"), length=200)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -242,7 +242,7 @@ def predict(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc
 
     Only the text is looked at. One that is null or has no letters gets ``und`` and score 0.
     """
-    rows = docs.select(*keep, text)
+    rows = docs.select(*keep, F.col(text).alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(model)

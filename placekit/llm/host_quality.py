@@ -138,6 +138,8 @@ def judge_documents(
     hosts = host_verdicts(measured, host, "failed", max_rate).select(
         F.col(host).alias("_host"), F.col("rate").alias("host_rate"), "host_rejected"
     )
+    # Stored, its size is known, so that a short list of hosts is sent to the documents.
+    hosts = stored(spark, hosts, "host-verdicts")
     return (
         measured.join(hosts, F.col(host) == F.col("_host"), "left")
         .withColumn("kept", ~F.col("failed") & ~F.coalesce("host_rejected", F.lit(False)))

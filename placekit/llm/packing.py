@@ -99,11 +99,13 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int, length: str = "l
     """The rows of ``pieces`` with ``sequence_id`` and ``offset``: their place in a sequence.
 
     Lengths run from 0 to ``capacity``; a null counts as 0 and a longer piece is an error. The
-    pieces of a sequence lie one after the other from offset 0. All other columns are passed on.
+    pieces of a sequence lie one after the other from offset 0. All other columns are passed on, but
+    for earlier ones of these two names.
     """
     size = F.coalesce(F.col(length).cast("long"), F.lit(0))
     size = F.when(size.between(0, capacity), size).otherwise(F.raise_error(F.lit("a piece is longer than a sequence")))
     item = F.monotonically_increasing_id()
+    pieces = pieces.drop("sequence_id", "offset")
     pieces = stored(spark, pieces.withColumns({"_item": item, "_size": size}), "pieces")
     rest = pieces.select(F.col("_item").alias("item"), F.col("_size").alias("length"))
     whole = rest.where(F.col("length") == capacity).select(
@@ -126,7 +128,7 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int, length: str = "l
     places = settled[0]
     for more in settled[1:]:
         places = places.unionByName(more)
-    return pieces.join(places, F.col("_item") == F.col("item")).drop("_item", "_size", "item")
+    return pieces.join(places.withColumnRenamed("item", "_item"), "_item").drop("_item", "_size")
 
 
 def token_pieces(

@@ -269,6 +269,8 @@ def repeated_spans(spark: SparkSession, texts: DataFrame, length: int = 200) ->
         schema = schema.add(name, kind)
     runs = stored(spark, texts.select("doc", "print", "text").mapInArrow(_find_runs(length), schema), "runs")
     met = runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # Stored first, so that the join shuffles for itself and can split a frequent anchor.
+    met = stored(spark, met, "met-anchors")
     met = stored(spark, runs.join(met, "gram"), "met-runs")
     same = ["gram", "context", "high", "low"]
     kinds = met.groupBy(*same).agg(F.count("*").alias("n"), F.min(F.struct("doc", "print", "start")).alias("at"))

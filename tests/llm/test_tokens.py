@@ -98,9 +98,9 @@ def test_lower_bound_and_best_fit():
 
 
 def test_pieces_are_packed_whole_and_close_to_the_bound(spark, monkeypatch):
-    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    monkeypatch.setattr(packing, "GROUP_PIECES", 1000)
     rnd = random.Random(3)
-    rows = [(i, rnd.randrange(1, 101), "x") for i in range(1500)]
+    rows = [(i, rnd.randrange(1, 101), "x") for i in range(5000)]
     found = packing.pack(spark, spark.createDataFrame(rows, "item long, length long, offset string"), 100).collect()
     assert sorted((r["item"], r["length"]) for r in found) == [(i, n) for i, n, _ in rows]
     ends: dict[int, int] = {}

@@ -11,12 +11,15 @@ EARTH_RADIUS_M = 6371008.8
 
 
 def haversine(lon1: Column, lat1: Column, lon2: Column, lat2: Column, radius: float) -> Column:
-    """Great-circle distance between two points given in degrees, in the unit of ``radius``."""
+    """Great-circle distance between two points given in degrees, in the unit of ``radius``.
+
+    NULL where a coordinate is NULL or NaN.
+    """
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dphi = p2 - p1
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2.0 * radius) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    return F.lit(2.0 * radius) * F.asin(F.sqrt(F.when(F.isnan(a), None).when(a > 1, 1.0).otherwise(a)))
 
 
 def is_finite(c: Column) -> Column:

@@ -19,7 +19,7 @@ def canonical_street_name(name: Column) -> Column:
     s = F.replace(s, F.lit("ё"), F.lit("е"))
     s = F.replace(s, F.lit(RETIRED_MARKER_BRACKETED), F.lit(""))
     s = F.replace(s, F.lit(RETIRED_MARKER), F.lit(""))
-    s = F.regexp_replace(s, r"[\s\u00A0]+", " ")
+    s = F.regexp_replace(s, r"(?U)\s+", " ")
     return F.trim(s)
 
 

@@ -44,6 +44,8 @@ def coords_conflicts(coords: DataFrame, block_size: int = 256) -> DataFrame:
     position is sent to each pair of blocks it takes part in, and each block pair evaluates its
     (at most about ``2 * block_size``) positions with JVM higher-order functions, keeping only
     the maximum. A building with two or three positions, the usual case, is one block pair.
+    A position with an unknown coordinate counts but has no distance to others; the distance is
+    NULL where fewer than two positions are known.
     """
     distinct = coords.select("address_code", "longitude", "latitude").distinct()
     multi = (
@@ -67,7 +69,8 @@ def coords_conflicts(coords: DataFrame, block_size: int = 256) -> DataFrame:
     )
 
     def dist(p: Column, q: Column) -> Column:
-        return haversine(p["longitude"], p["latitude"], q["longitude"], q["latitude"], EARTH_RADIUS_M)
+        apart = haversine(p["longitude"], p["latitude"], q["longitude"], q["latitude"], EARTH_RADIUS_M)
+        return F.when(~p.eqNullSafe(q), apart)
 
     spread = F.array_max(
         F.transform("pts", lambda p: F.array_max(F.transform("pts", lambda q: dist(p, q))))

@@ -48,6 +48,16 @@ def _with_cycle(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField("cycle_id", T.StringType(), True), *schema.fields])
 
 
+QUARANTINED_EDITS = T.StructType(
+    [
+        T.StructField("change_id", T.LongType(), True),
+        T.StructField("address_code", T.LongType(), True),
+        T.StructField("op", T.StringType(), True),
+        T.StructField("reason", T.StringType(), True),
+    ]
+)
+
+
 @dataclass
 class Workspace:
     """The registry folder (read-only inputs) plus the state folder the cycles write to."""
@@ -91,6 +101,11 @@ class Workspace:
     def coords(self) -> AppendOnlyTable:
         return self._append_only("address_coords", ADDRESS_COORDS, base=True)
 
+    @property
+    def quarantine(self) -> AppendOnlyTable:
+        """Edits set aside by a merge of the change feed, with the reason."""
+        return self._append_only("quarantined_edits", QUARANTINED_EDITS, base=False)
+
     @property
     def geocode_outcomes(self) -> AppendOnlyTable:
         return self._append_only("geocode_outcomes", GEOCODE_OUTCOMES, base=False)

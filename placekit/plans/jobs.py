@@ -189,10 +189,14 @@ def _workspace(spark: SparkSession, data_dir: str, job: str) -> cycles.Workspace
 
 
 def apply_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the edit feed into a new version of the address table."""
+    """Merge the edit feed into a new version of the address table.
+
+    Edits that cannot be applied as they are go to the workspace's quarantine.
+    """
     ws = _workspace(spark, data_dir, "apply_address_changes")
-    merged = changes.apply_address_changes(ws.address.read(), ws.registry().address_changes)
-    ws.address.write(merged, "changes")
+    feed = ws.registry().address_changes
+    ws.address.write(changes.apply_address_changes(ws.address.read(), feed), "changes")
+    ws.quarantine.append(changes.change_feed_quarantine(feed), "changes")
     return ws.address.read()
 
 

@@ -8,12 +8,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from placekit.sources.schemas import REGISTRY
 
 
+#: Tables that the jobs themselves fill: before the first run there are none.
+STARTS_EMPTY = ("postal_misses",)
+
+
 class SchemaMismatch(ValueError):
     """Raised when a stored table does not carry its declared columns and types."""
 
@@ -63,7 +68,12 @@ class Registry:
         if name in self.overrides:
             return self.overrides[name]
         if name not in self._cache:
-            self._cache[name] = read_declared(self.spark, self.path(name), REGISTRY[name], name)
+            try:
+                self._cache[name] = read_declared(self.spark, self.path(name), REGISTRY[name], name)
+            except AnalysisException as error:
+                if name not in STARTS_EMPTY or error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                self._cache[name] = self.spark.createDataFrame([], REGISTRY[name])
         return self._cache[name]
 
     def with_tables(self, **tables: DataFrame) -> "Registry":

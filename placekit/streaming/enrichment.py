@@ -67,6 +67,11 @@ def merge_batch(ws: cycles.Workspace, batch: DataFrame, batch_id: str) -> None:
             .select("address_code", "e.*")
         )
         applied.write(combined, batch_id)
+    # A replay that arrives in a later batch is in the quarantine already.
+    rejected = changes.change_feed_quarantine(batch).join(
+        ws.quarantine.read(exclude_batch=batch_id), "change_id", "left_anti"
+    )
+    ws.quarantine.append(rejected, batch_id)
 
 
 def process_batch(

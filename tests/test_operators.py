@@ -4,9 +4,11 @@ span several partitions or time blocks, and points near the antimeridian and the
 from __future__ import annotations
 
 import math
+import os
 import random
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from placekit.functions.geo import EARTH_RADIUS_M
@@ -210,3 +212,52 @@ def test_conflicting_edits_equal_brute_force(spark):
             expected.add((x, y, ax, y))
     assert got == expected
     assert len(expected) == 600 * 3 + 2
+
+
+def test_conflict_spread_skips_unknown_coordinates(spark):
+    nan = float("nan")
+    pts = [(1, 0.0, 0.0), (1, 180.0, 0.0), (1, None, 1.0), (2, 5.0, 5.0), (2, nan, 5.0), (3, 0.0, 0.0), (3, 0.0, 1.0), (3, nan, nan)]
+    df = spark.createDataFrame(pts, "address_code long, longitude double, latitude double")
+    got = {r.address_code: (r.positions, r.spread_m) for r in coords.coords_conflicts(df).collect()}
+    assert got[1][0] == 3 and math.isclose(got[1][1], math.pi * 6371008.8, rel_tol=1e-9)
+    assert got[2] == (2, None)
+    assert got[3][0] == 3 and math.isclose(got[3][1], math.pi / 180 * 6371008.8, rel_tol=1e-9)
+
+
+def _registry_without(folder, source, missing):
+    for name in os.listdir(source):
+        if name != f"{missing}.parquet":
+            os.symlink(os.path.join(source, name), os.path.join(folder, name))
+    return str(folder)
+
+
+def test_only_the_ledger_may_be_missing(spark, sf0001, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from placekit.plans import jobs
+
+    (tmp_path / "a").mkdir(), (tmp_path / "b").mkdir()
+    fresh = _registry_without(tmp_path / "a", sf0001, "postal_misses")
+    assert jobs.pending_postal_lookups(spark, fresh).count() == jobs.postal_candidates(spark, fresh).count()
+    misses = jobs.postal_lookup(spark, fresh).where("status = 'not_found'").count()
+    assert jobs.upsert_miss_ledger(spark, fresh).count() == misses
+    with pytest.raises(AnalysisException):
+        jobs.postal_candidates(spark, _registry_without(tmp_path / "b", sf0001, "address")).count()
+
+
+def test_street_names_collapse_all_white_space(spark):
+    from placekit.functions.names import canonical_street_name
+
+    df = spark.createDataFrame([("A\u2003\u202f B\u00a0\tC ",)], "name string")
+    assert df.select(canonical_street_name(df.name)).first()[0] == "a b c"
+
+
+def test_a_long_chain_is_one_component_after_few_rounds(spark, monkeypatch):
+    from placekit.operators import components
+
+    rounds, store = [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda *a: rounds.append(1) or store(*a))
+    links = spark.range(1000).selectExpr("id AS a", "id + 1 AS b")
+    found = components.connected_components(spark, links)
+    assert found.count() == 1001 and found.select("component").distinct().collect() == [(0,)]
+    assert len(rounds) <= 20

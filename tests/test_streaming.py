@@ -113,11 +113,15 @@ def test_continuous_enrichment_matches_batch_merge(spark, split_feed, sf001):
     outcomes = ws.postal_outcomes.read().where("status = 'ok'")
     assert filled.join(outcomes.select("address_code"), "address_code", "left_anti").count() == 0
 
+    rejected = changes.change_feed_quarantine(reg.address_changes)
+    assert rows_of(ws.quarantine.read()) == rows_of(rejected)
+
     # Restarting with nothing new runs no batch and changes no table.
     versions = ws.address.version_count()
     stream = feed.read_change_stream(spark, source, files_per_trigger=2)
     enrichment.start(spark, ws, stream, os.path.join(run, "checkpoint"), available_now=True)
     assert ws.address.version_count() == versions
+    assert ws.quarantine.read().count() == rejected.count()
 
 
 def test_streamed_first_seen_and_top_streets_equal_batch(spark, split_feed):

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placekit.operators import changes, coords, hierarchy, incremental, linkage, model, quality, reports
+from placekit.operators import changes, coords, hierarchy, incremental, linkage, model, quality, quota, reports
 from placekit.plans import cycles, lookup
-from placekit.sources.registry import load_registry
-from placekit.sources.schemas import ADDRESS_COORDS
+from placekit.sources.registry import Registry, load_registry, read_declared
+from placekit.sources.schemas import ADDRESS_COORDS, LOOKUP_BACKLOG
 from placekit.sources.versioned import VersionedTable, new_run_folder
 from placekit.streaming import enrichment, feed
 
@@ -272,6 +272,18 @@ def provider_call_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.unionByName(post).groupBy("step", "query").agg(F.count("*").alias("addresses"))
 
 
+def _pending_calls(reg: Registry) -> DataFrame:
+    geo = incremental.pending_geocode_texts(reg).withColumn("step", F.lit("geocode"))
+    return geo.unionByName(incremental.pending_postal_lookups(reg).withColumn("step", F.lit("postal")))
+
+
+def provider_quota_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread one cycle's provider calls over days of 500 calls, longest waiting first."""
+    reg = load_registry(spark, data_dir)
+    backlog = read_declared(spark, reg.path("lookup_backlog"), LOOKUP_BACKLOG, "lookup_backlog")
+    return quota.quota_plan(spark, _pending_calls(reg), backlog, quota=500)
+
+
 def _changed_registry(spark: SparkSession, data_dir: str):
     reg = load_registry(spark, data_dir)
     merged = changes.apply_address_changes(reg.address, reg.address_changes)

@@ -102,6 +102,15 @@ REGISTRY: dict[str, T.StructType] = {
     "address_changes": ADDRESS_CHANGES,
 }
 
+# Since when addresses wait for a lookup; a log beside the registry's own tables.
+LOOKUP_BACKLOG = T.StructType(
+    [
+        T.StructField("address_code", T.LongType(), True),
+        T.StructField("step", T.StringType(), True),
+        T.StructField("pending_since", T.TimestampType(), True),
+    ]
+)
+
 # Key column of each registry table (its first column).
 KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in REGISTRY.items()}
 

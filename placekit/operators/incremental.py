@@ -165,12 +165,6 @@ def miss_ledger_cleanup(reg: Registry) -> DataFrame:
     return df.select("address_code", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-
-def distinct_addresses(df: DataFrame) -> DataFrame:
-    """Formatted rows once each (a DISTINCT after formatting)."""
-    return df.distinct()
-
-
 def one_query_per_address(pending: DataFrame) -> DataFrame:
     """One text per address key, the greatest when a key carries several texts.
 
@@ -180,16 +174,6 @@ def one_query_per_address(pending: DataFrame) -> DataFrame:
     return pending.groupBy("address_code").agg(F.max("query").alias("query"))
 
 
-def missing_postal_codes(address: DataFrame) -> DataFrame:
-    """Addresses whose postal code is unknown: NULL only, '' counts as present."""
-    return address.where(F.col("post_index").isNull())
-
-
-def order_by_address(df: DataFrame) -> DataFrame:
-    """Ascending address key order, for final outputs only."""
-    return df.orderBy("address_code")
-
-
 def ledger_savings(reg: Registry) -> DataFrame:
     """Per district of the lenient walk (NULL when unresolved): postal candidates, how many the
     miss ledger suppresses because their exact text already failed, and how many are left to

@@ -179,12 +179,3 @@ def failures(outcomes: DataFrame, step: str) -> DataFrame:
     return outcomes.where(F.col("status").isin(*FAILED_STATUSES)).select(
         F.lit(step).alias("step"), "address_code", "query", "status"
     )
-
-
-def route_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split stored outcomes into (ok, misses, failures)."""
-    return (
-        outcomes.where(F.col("status") == OK),
-        outcomes.where(F.col("status") == NOT_FOUND),
-        outcomes.where(F.col("status").isin(*FAILED_STATUSES)),
-    )

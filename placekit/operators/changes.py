@@ -76,6 +76,33 @@ def apply_address_changes(address: DataFrame, changes: DataFrame) -> DataFrame:
     return merge_latest(address, latest_edits(changes))
 
 
+def version_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What turns one version of the address table into another: inserts, updates and deletes.
+
+    Values are compared exactly (NULL equals NULL, but not ''), so equal versions give no row.
+    ``changed_columns`` is empty for inserts and deletes.
+    """
+    old = before.select("address_code", F.struct(*ATTRIBUTES).alias("old"))
+    new = after.select("address_code", F.struct(*ATTRIBUTES).alias("new"))
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in ATTRIBUTES])
+    )
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return (
+        old.join(new, "address_code", "full_outer")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .withColumn("change", change)
+        .select(
+            "address_code",
+            "change",
+            *[F.col(f"new.{c}").alias(c) for c in ATTRIBUTES],
+            F.when(F.col("change") == "update", differing)
+            .otherwise(F.array().cast("array<string>"))
+            .alias("changed_columns"),
+        )
+    )
+
+
 def address_as_of(changes: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The state of every edited address at edit time ``as_of`` (deleted ones absent)."""
     latest = latest_edits(changes.where(F.col("changed_at") <= F.lit(as_of)))

@@ -43,7 +43,7 @@ def pending_geocode_queries(reg: Registry, scope: Scope = DEFAULT_SCOPE) -> Data
     return pending_geocode_texts(reg, scope).orderBy("address_code")
 
 
-def pending_postal(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
+def without_known_misses(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     """Candidates minus those whose exact text already failed for the same address."""
     return candidates.join(
         ledger.select("address_code", "query"), ["address_code", "query"], "left_anti"
@@ -51,7 +51,7 @@ def pending_postal(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def pending_postal_lookups(reg: Registry, address: DataFrame | None = None) -> DataFrame:
-    return pending_postal(hierarchy.postal_candidates(reg, address), reg.postal_misses)
+    return without_known_misses(hierarchy.postal_candidates(reg, address), reg.postal_misses)
 
 
 def known_postal_codes(address: DataFrame) -> DataFrame:
@@ -152,7 +152,9 @@ def miss_ledger_cleanup(reg: Registry) -> DataFrame:
     addr = reg.address.select(
         "address_code", F.lit(True).alias("exists"), F.col("post_index").alias("current_code")
     )
-    cand = hierarchy.postal_candidates(reg).select(
+    # Only the addresses in the ledger need their text.
+    listed = reg.address.join(ledger.select("address_code"), "address_code", "left_semi")
+    cand = hierarchy.postal_candidates(reg, listed).select(
         "address_code", F.col("query").alias("candidate_query")
     )
     df = ledger.join(addr, "address_code", "left").join(cand, "address_code", "left")
@@ -178,10 +180,12 @@ def ledger_savings(reg: Registry) -> DataFrame:
     """Per district of the lenient walk (NULL when unresolved): postal candidates, how many the
     miss ledger suppresses because their exact text already failed, and how many are left to
     look up - the provider calls the ledger saves each cycle."""
-    cand = hierarchy.postal_candidates(reg)
-    districts = hierarchy.postal_hierarchy(reg).select("address_code", "area_region_code")
+    unknown = hierarchy.lenient_addresses(reg, reg.address.where(F.col("post_index").isNull()))
+    cand = unknown.select(
+        "address_code", F.col("ar_code").alias("area_region_code"), hierarchy.postal_query(unknown).alias("query")
+    )
     ledger = reg.postal_misses.select("address_code", "query", F.lit(1).alias("_known"))
-    df = cand.join(districts, "address_code").join(ledger, ["address_code", "query"], "left")
+    df = cand.join(ledger, ["address_code", "query"], "left")
     return df.groupBy("area_region_code").agg(
         F.count("*").alias("candidates"),
         F.count("_known").alias("suppressed"),

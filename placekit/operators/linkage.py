@@ -57,3 +57,30 @@ def address_duplicate_groups(spark: SparkSession, address: DataFrame, coords: Da
     return labels.join(sizes, "component").select(
         F.col("node").alias("address_code"), F.col("component").alias("group_id"), "group_size"
     )
+
+
+def merge_into_survivors(address: DataFrame, removed: DataFrame) -> DataFrame:
+    """The addresses without those in ``removed`` (address_code, survivor).
+
+    A survivor without a postal code takes that of the smallest removed address with one.
+    ``merged`` counts the addresses removed in its favour. Only removed rows are aggregated.
+    """
+    known = F.when(F.col("post_index").isNotNull(), F.struct("address_code", "post_index"))
+    gains = (
+        address.join(removed, "address_code")
+        .groupBy(F.col("survivor").alias("address_code"))
+        .agg(F.min(known)["post_index"].alias("gained"), F.count("*").alias("merged"))
+    )
+    kept = address.join(removed, "address_code", "left_anti").join(gains, "address_code", "left")
+    return kept.select(
+        *[F.coalesce(c, "gained").alias(c) if c == "post_index" else c for c in address.columns],
+        F.coalesce("merged", F.lit(0)).cast("long").alias("merged"),
+    )
+
+
+def point_at_survivors(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """``rows`` with every removed ``address_code`` replaced by its survivor, all else unchanged."""
+    joined = rows.join(removed, "address_code", "left")
+    return joined.select(
+        *[F.coalesce("survivor", c).alias(c) if c == "address_code" else c for c in rows.columns]
+    )

@@ -33,6 +33,7 @@ from placekit.sources.schemas import (
     ADDRESS_EXPORT,
     FAILED_STATUSES,
     GEOCODE_COUNTERS,
+    GEOCODE_MISSES,
     GEOCODE_OUTCOMES,
     LOOKUP_FAILURES,
     NOT_FOUND,
@@ -93,6 +94,11 @@ class Workspace:
     def ledger(self) -> VersionedTable:
         return self._versioned("postal_misses", POSTAL_MISSES)
 
+    @property
+    def geocode_ledger(self) -> VersionedTable:
+        """The geocoding texts that found nothing, for cycles that remember them."""
+        return self._versioned("geocode_misses", GEOCODE_MISSES)
+
     @property
     def export(self) -> VersionedTable:
         return self._versioned("address_export", ADDRESS_EXPORT)
@@ -178,11 +184,13 @@ def postal_counters(outcomes: DataFrame, updated: DataFrame) -> DataFrame:
 
 
 def geocode_step(
-    ws: Workspace, cycle_id: str, backend, scope: Scope = DEFAULT_SCOPE
+    ws: Workspace, cycle_id: str, backend, scope: Scope = DEFAULT_SCOPE, remember_misses: bool = False
 ) -> DataFrame:
     """Incremental geocoding: ask for in-scope addresses without coordinates, append hits.
 
-    Misses and failures are not remembered, so the next cycle asks again.
+    With ``remember_misses``, texts that found nothing go to the geocoding ledger and are not
+    asked again until they change. Otherwise the next cycle asks for them again, as it always
+    does for failures.
     """
     # The coordinates as they were before this cycle, even when a rerun finds its batch written.
     coords = ws.coords.read(exclude_batch=cycle_id)
@@ -193,11 +201,18 @@ def geocode_step(
             "address_code", geocode_query().alias("query")
         )
     )
+    if remember_misses:
+        # As it was before this cycle, for the same reason.
+        ledger = ws.geocode_ledger.read(exclude_tag=cycle_id)
+        pending = incremental.without_known_misses(pending, ledger)
     outcomes = _store_once(
         ws.geocode_outcomes, lookup.geocode_addresses(pending, backend), cycle_id
     )
     ok = outcomes.where(F.col("status") == OK)
     ws.coords.append(incremental.append_new_coordinates(coords, ok), cycle_id)
+    if remember_misses and cycle_id not in ws.geocode_ledger.committed_tags():
+        misses = outcomes.where(F.col("status") == NOT_FOUND)
+        ws.geocode_ledger.write(incremental.upsert_miss_ledger(ledger, misses), cycle_id)
     ws.failures.append(
         lookup.failures(outcomes, "geocode").select(F.lit(cycle_id).alias("cycle_id"), "*"),
         f"{cycle_id}_geocode",
@@ -215,7 +230,7 @@ def postal_step(ws: Workspace, cycle_id: str, backend) -> DataFrame:
     address = reg.address
     ledger = reg.postal_misses
     pending = incremental.one_query_per_address(
-        incremental.pending_postal(hierarchy.postal_candidates(reg, address), ledger)
+        incremental.without_known_misses(hierarchy.postal_candidates(reg, address), ledger)
     )
     outcomes = _store_once(
         ws.postal_outcomes, lookup.lookup_postal_codes(pending, backend), cycle_id

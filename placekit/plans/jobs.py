@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekit.operators import changes, coords, hierarchy, incremental, linkage, model, quality, quota, reports
-from placekit.plans import cycles, lookup
+from placekit.plans import cycles, lookup, upkeep
 from placekit.sources.registry import Registry, load_registry, read_declared
 from placekit.sources.schemas import ADDRESS_COORDS, LOOKUP_BACKLOG
 from placekit.sources.versioned import VersionedTable, new_run_folder
@@ -254,6 +254,40 @@ def geocode_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.coords.read()
 
 
+def geocode_miss_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocode without asking for known misses; return the ledger and what became of each entry."""
+    ws = _workspace(spark, data_dir, "geocode_miss_ledger")
+    before = ws.geocode_ledger.read()
+    known = incremental.pending_geocode_texts(ws.registry()).join(before, ["address_code", "query"], "left_semi")
+    asked = cycles.geocode_step(ws, "c1", lookup.StandInBackend(), remember_misses=True)
+    marks = known.select("address_code", F.lit("skipped").alias("outcome")).unionByName(
+        asked.where("status = 'not_found'").select("address_code", F.lit("new").alias("outcome"))
+    )
+    return ws.geocode_ledger.read().join(marks, "address_code", "left").fillna("kept", ["outcome"])
+
+
+def address_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the edit feed changes in the address table."""
+    reg = load_registry(spark, data_dir)
+    return changes.version_diff(reg.address, changes.apply_address_changes(reg.address, reg.address_changes))
+
+
+def merge_duplicate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge addresses of one building and point the other tables at the survivor."""
+    return upkeep.merge_duplicates(_workspace(spark, data_dir, "merge_duplicate_addresses"), "merge")
+
+
+def refresh_moved_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the positions of buildings whose address text the edit feed changed."""
+    ws = _workspace(spark, data_dir, "refresh_moved_coordinates")
+    return upkeep.refresh_moved_positions(ws, "refresh", lookup.StandInBackend())
+
+
+def address_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every geocoded building with its address as a GeoJSON layer."""
+    return upkeep.export_map(_workspace(spark, data_dir, "address_map_export"), "layer")
+
+
 def postal_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = _workspace(spark, data_dir, "postal_cycle")
     cycles.postal_step(ws, "c1", lookup.StandInBackend())

@@ -54,6 +54,7 @@ ADDRESS_EXPORT = _struct(
     ("exported_at", TS),
 )
 POSTAL_MISSES = _struct(("address_code", L), ("query", S))
+GEOCODE_MISSES = POSTAL_MISSES
 ADDRESS_CHANGES = _struct(
     ("change_id", L),
     ("address_code", L),

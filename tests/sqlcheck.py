@@ -15,7 +15,7 @@ from placekit.sources.schemas import REGISTRY
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in (*REGISTRY, "lookup_backlog"):
+    for name in (*REGISTRY, "lookup_backlog", "geocode_misses"):
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from placekit.functions.names import utc_day, utc_hour_start
 from placekit.operators.ordered import carry_forward_max, range_blocks, with_neighbour
+from placekit.sources.versioned import materialize, new_run_folder
 
 VALID_OPS = ("I", "U", "D")
 ATTRIBUTES = ("street_code", "house", "house_postfix", "post_index")
@@ -296,31 +297,59 @@ def delete_cascade_targets(
     return c.unionByName(e).unionByName(m)
 
 
-def conflicting_simultaneous_edits(changes: DataFrame) -> DataFrame:
+def conflicting_simultaneous_edits(changes: DataFrame, block_size: int = 1000) -> DataFrame:
     """Pairs of different valid edits of one building stamped with the same edit time.
 
-    Only (building, time) groups holding at least two distinct states take part, and pairs are
-    formed between states, never within one: each edit meets the other states of its group
-    (a short list), then the edits holding that state. The work grows with the number of
-    conflicting pairs reported, not with the square of a group's size, so a burst of identical
-    replays beside one differing edit stays cheap.
+    One aggregation finds the contested (building, time) groups: those whose least and greatest
+    states differ. Only their edits are deduplicated and paired. Pairs are formed between states,
+    never within one, so a burst of identical edits beside a differing one stays cheap.
+
+    The edits of one state are dealt into pieces of about ``block_size``, and the pieces of a group
+    into blocks of as many, so that many tasks share the pairs of a large group.
     """
-    v = distinct_changes(valid_edits(changes))
+    v = valid_edits(changes)
     group = ["address_code", "changed_at"]
     state = F.struct("op", *ATTRIBUTES)
-    rows = v.select(*group, "change_id", state.alias("state"))
-    states = rows.select(*group, "state").distinct()
-    contested = states.groupBy(*group).agg(F.count("*").alias("_states")).where(F.col("_states") > 1)
-    states = states.join(contested.select(*group), group, "left_semi")
-    a = rows.join(contested.select(*group), group, "left_semi").select(
-        *group, F.col("change_id").alias("change_a"), F.col("state").alias("sa")
+    contested = (
+        v.groupBy(*group)
+        .agg(F.min(state).alias("_least"), F.max(state).alias("_greatest"))
+        .where(F.col("_least") != F.col("_greatest"))
+    )
+    edits = distinct_changes(v.join(contested.select(*group), group, "left_semi"))
+    spark = changes.sparkSession
+    edits = materialize(
+        spark, edits.select(*group, "change_id", state.alias("state")), new_run_folder(spark, "contested-edits")
+    )
+
+    def shares(n: Column) -> Column:
+        return F.ceil(n / F.lit(block_size)).cast("int")
+
+    def share_of(n: Column, *by: str) -> Column:
+        return F.pmod(F.xxhash64(*by), n).cast("int")
+
+    states = edits.groupBy(*group, "state").agg(shares(F.count("*")).alias("pieces"))
+    blocks = states.groupBy(*group).agg(shares(F.sum("pieces")).alias("blocks"))
+    pieces = (
+        states.select(*group, "state", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
+        .join(blocks, group)
+        .select(*group, F.col("state").alias("sb"), "piece", share_of(F.col("blocks"), "state", "piece").alias("block"))
+    )
+    a = edits.join(blocks, group).select(
+        *group,
+        F.col("change_id").alias("change_a"),
+        F.col("state").alias("sa"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
     )
-    others = a.join(states.withColumnRenamed("state", "sb"), group).where(
-        ~F.col("sa").eqNullSafe(F.col("sb"))
+    b = edits.join(states, [*group, "state"]).select(
+        *group,
+        F.col("change_id").alias("change_b"),
+        F.col("state").alias("sb"),
+        share_of(F.col("pieces"), "change_id").alias("piece"),
     )
-    b = a.select(*group, F.col("change_a").alias("change_b"), F.col("sa").alias("sb"))
     return (
-        others.join(b, [*group, "sb"])
+        a.join(pieces, [*group, "block"])
+        .where(F.col("sa") != F.col("sb"))
+        .join(b, [*group, "sb", "piece"])
         .where(F.col("change_a") < F.col("change_b"))
         .select("change_a", "change_b", "address_code", "changed_at", F.col("change_b").alias("winner"))
     )

@@ -14,19 +14,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekit.functions.geo import EARTH_RADIUS_KM, EARTH_RADIUS_M, haversine, is_finite
+from placekit.operators.joins import broadcast_if_small
 from placekit.operators.ordered import lower_medians
 
 
-def positions(coords: DataFrame, address: DataFrame) -> DataFrame:
-    """Distinct finite positions of buildings that exist."""
+def finite_positions(coords: DataFrame) -> DataFrame:
+    """Distinct finite positions, of buildings gone since included."""
     return (
         coords.where(is_finite(F.col("longitude")) & is_finite(F.col("latitude")))
         .select("address_code", "longitude", "latitude")
         .distinct()
-        .join(address.select("address_code"), "address_code", "left_semi")
     )
 
 
+def positions(coords: DataFrame, address: DataFrame) -> DataFrame:
+    """Distinct finite positions of buildings that exist."""
+    return finite_positions(coords).join(address.select("address_code"), "address_code", "left_semi")
+
+
 def compact_coordinates(coords: DataFrame, address: DataFrame) -> DataFrame:
     """Distinct coordinate rows of existing buildings (a building may keep two positions)."""
     return (
@@ -84,7 +89,7 @@ def town_positions(coords: DataFrame, address: DataFrame, streets: DataFrame, to
     s = streets.select("street_code", "town_code").join(
         towns.select("town_code"), "town_code", "left_semi"
     )
-    return positions(coords, address).join(a, "address_code").join(s, "street_code")
+    return finite_positions(coords).join(a, "address_code").join(s, "street_code")
 
 
 def town_centers(spark: SparkSession, p: DataFrame) -> DataFrame:
@@ -155,7 +160,7 @@ def estimate_missing_coordinates(coords: DataFrame, address: DataFrame) -> DataF
     Everything is a per-street aggregate (sums and counts), so a very long street is combined
     map-side and never gathered into one task.
     """
-    own = positions(coords, address).groupBy("address_code").agg(
+    own = finite_positions(coords).groupBy("address_code").agg(
         F.avg("longitude").alias("lon"), F.avg("latitude").alias("lat")
     )
     streets = (
@@ -196,13 +201,18 @@ def _cells_in_band(band_col: Column, band_deg: float, half_chord: float) -> Colu
     return F.greatest(F.lit(1), F.floor(F.lit(360.0) / width).cast("bigint"))
 
 
-def nearby_duplicate_buildings(coords: DataFrame, address: DataFrame, max_m: float = 10.0) -> DataFrame:
+def nearby_duplicate_buildings(
+    coords: DataFrame, address: DataFrame, max_m: float = 10.0, block_size: int = 1000
+) -> DataFrame:
     """Pairs of different buildings with positions at most ``max_m`` metres apart.
 
     A grid join: latitude bands slightly taller than ``max_m`` and, per band, longitude cells
     wide enough for that band's latitudes (cells wrap at the antimeridian). Each position is
     stored in its own cell and probes the up to nine cells around it, so the equi-join on the
     cell only pairs positions that can be close; the exact haversine test then decides.
+
+    A cell with more than ``block_size`` positions (say, a geocoder's fallback point) is split into
+    hashed blocks that its probes all visit, so that many tasks share its pairs.
     """
     band_deg, half_chord = _cell_geometry(max_m)
     shifts = (-1, 0, 1)
@@ -244,9 +254,21 @@ def nearby_duplicate_buildings(coords: DataFrame, address: DataFrame, max_m: flo
         F.col("latitude").alias("lat_a"),
         F.explode(probes).alias("k"),
     ).select("address_a", "lon_a", "lat_a", "k.band", "k.cell")
+    crowded = broadcast_if_small(
+        home.groupBy("band", "cell")
+        .agg(F.ceil(F.count("*") / F.lit(block_size)).cast("int").alias("blocks"))
+        .where("blocks > 1")
+    )
+    blocks = F.coalesce("blocks", F.lit(1))
+    home = home.join(crowded, ["band", "cell"], "left").withColumn(
+        "block", F.pmod(F.xxhash64("address_b", "lon_b", "lat_b"), blocks).cast("int")
+    )
+    probe = probe.join(crowded, ["band", "cell"], "left").withColumn(
+        "block", F.explode(F.sequence(F.lit(0), blocks - 1))
+    )
     d = haversine(F.col("lon_a"), F.col("lat_a"), F.col("lon_b"), F.col("lat_b"), EARTH_RADIUS_M)
     return (
-        probe.join(home, ["band", "cell"])
+        probe.drop("blocks").join(home.drop("blocks"), ["band", "cell", "block"])
         .where(F.col("address_a") < F.col("address_b"))
         .withColumn("distance_m", d)
         .where(F.col("distance_m") <= F.lit(max_m))

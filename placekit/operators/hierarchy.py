@@ -108,7 +108,12 @@ def strict_addresses(
     if scope is not None:
         # A scope selects a few districts: broadcast its streets when they are proven small,
         # so the address table is streamed once instead of shuffled.
-        scoped_streets = broadcast_if_small(scoped_streets)
+        scoped_streets = broadcast_if_small(
+            scoped_streets.select(
+                "street_code", "street_prefix", "street_name", "town_prefix", "town_name",
+                "area_region_code", "area_region_name", "country_region_name", "country_name",
+            )
+        )
     return reg.address.join(scoped_streets, "street_code")
 
 

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Rows a side may hold to be broadcast: about 100 MB for the narrow dimension rows used here.
-BROADCAST_MAX_ROWS = 1_000_000
+# Bytes a side may hold to be broadcast.
+BROADCAST_MAX_BYTES = 100_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its values take at most ``max_bytes``, else unchanged.
 
-    The count runs ``df``'s own (already filtered, hence small) plan once; it stops looking
-    after ``max_rows + 1`` rows, so a large side costs no full count. Spark's static estimates
-    do not shrink with filters, so a filtered dimension would otherwise be planned as a
-    sort-merge join that shuffles the large side.
+    Every value counts 8 bytes and a text its length besides. That runs ``df``'s own (already
+    filtered, hence small) plan once, and no further than the rows that must exceed the bound.
+    Spark's static estimates do not shrink with filters, so a filtered dimension would otherwise
+    be planned as a sort-merge join that shuffles the large side.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    fixed = 8 * len(df.columns)
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, T.StringType)]
+    row_bytes = sum(texts, F.lit(fixed).cast("long"))
+    size = df.select(row_bytes.alias("n")).limit(max_bytes // fixed + 1).agg(F.sum("n")).first()[0]
+    return F.broadcast(df) if (size or 0) <= max_bytes else df

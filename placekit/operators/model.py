@@ -26,8 +26,8 @@ LEVELS = ("street_code", "town_code", "area_region_code")
 
 def located_addresses(reg: Registry) -> DataFrame:
     """Every address with a living street and town, with its district (lenient walk)."""
-    return hierarchy.postal_hierarchy(reg).join(
-        reg.address.select("address_code", "post_index"), "address_code"
+    return hierarchy.lenient_addresses(reg).select(
+        "address_code", "street_code", "town_code", F.col("ar_code").alias("area_region_code"), "post_index"
     )
 
 
@@ -54,8 +54,8 @@ def train(known: DataFrame) -> dict[str, DataFrame]:
     return model
 
 
-def predict(model: dict[str, DataFrame], targets: DataFrame) -> DataFrame:
-    """The most specific available prediction for each target address."""
+def predict(model: dict[str, DataFrame], targets: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The most specific available prediction for each target address, with its columns ``keep``."""
     df = targets
     for level in LEVELS:
         m = model[level].select(
@@ -78,6 +78,7 @@ def predict(model: dict[str, DataFrame], targets: DataFrame) -> DataFrame:
             F.col("_p.level").alias("level"),
             F.col("_p.support").alias("support"),
             F.col("_p.confidence").alias("confidence"),
+            *keep,
         )
     )
 
@@ -98,9 +99,7 @@ def evaluate(reg: Registry, test_share: int = 20) -> DataFrame:
     bucket = F.pmod(F.xxhash64("address_code"), F.lit(100))
     train_rows = known.where(bucket >= test_share)
     test_rows = known.where(bucket < test_share)
-    predicted = predict(train(train_rows), test_rows.drop("post_index")).join(
-        test_rows.select("address_code", F.col("post_index").alias("actual")), "address_code"
-    )
+    predicted = predict(train(train_rows), test_rows.withColumnRenamed("post_index", "actual"), keep=("actual",))
     hit = (F.col("predicted_post_index") == F.col("actual")).cast("int")
     per_level = predicted.groupBy("level").agg(
         F.count("*").alias("predicted"), F.sum(hit).alias("correct")

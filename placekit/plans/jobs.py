@@ -377,7 +377,10 @@ def address_field_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.registry_load_report(load_registry(spark, data_dir))
+    """Check a newly loaded registry: every file's schema, then keys and references."""
+    reg = load_registry(spark, data_dir)
+    reg.check_files()
+    return quality.registry_load_report(reg)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from placekit.functions import stand_in
 from placekit.sources.schemas import ERROR, INVALID_KEY, NOT_FOUND, OK, FAILED_STATUSES
+from placekit.sources.versioned import materialize, new_run_folder
 
 GEOCODE_ANSWER = "query string, status string, longitude double, latitude double"
 POSTAL_ANSWER = "query string, status string, post_index string"
@@ -154,22 +155,30 @@ class CallableBackend:
         return self._run(texts, answer, POSTAL_ANSWER)
 
 
+def _stored(pending: DataFrame) -> DataFrame:
+    """The pending rows, computed once: their texts are asked and the answers joined to them."""
+    spark = pending.sparkSession
+    return materialize(spark, pending.select("address_code", "query"), new_run_folder(spark, "pending-lookups"))
+
+
 def distinct_texts(pending: DataFrame) -> DataFrame:
     return pending.select("query").distinct()
 
 
 def geocode_addresses(pending: DataFrame, backend) -> DataFrame:
     """Answer each pending (address_code, query) row, asking once per distinct text."""
+    pending = _stored(pending)
     answers = backend.geocode(distinct_texts(pending))
-    return pending.select("address_code", "query").join(answers, "query").select(
+    return pending.join(answers, "query").select(
         "address_code", "query", "status", "longitude", "latitude"
     )
 
 
 def lookup_postal_codes(pending: DataFrame, backend) -> DataFrame:
     """Answer each pending (address_code, query) row, asking once per distinct text."""
+    pending = _stored(pending)
     answers = backend.postal(distinct_texts(pending))
-    return pending.select("address_code", "query").join(answers, "query").select(
+    return pending.join(answers, "query").select(
         "address_code", "query", "status", "post_index"
     )
 

@@ -6,7 +6,9 @@ Tables are read lazily, so Catalyst prunes columns and pushes filters into each
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,10 @@ from placekit.sources.schemas import REGISTRY
 STARTS_EMPTY = ("postal_misses",)
 
 
+#: Files whose schemas are read at the same time when a whole dataset is checked.
+FOOTERS_AT_ONCE = 32
+
+
 class SchemaMismatch(ValueError):
     """Raised when a stored table does not carry its declared columns and types."""
 
@@ -41,14 +47,30 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
     """Read a parquet dataset, failing unless its footer schema equals ``schema``.
 
-    Only the footer is read to validate; the data is then scanned with the declared schema so
-    that no per-file inference happens at scale.
+    Only one footer is read to validate; the data is then scanned with the declared schema so
+    that no per-file inference happens at scale. :func:`check_every_file` checks a new load.
     """
     found = spark.read.parquet(path).schema
     check_schema(found, schema, what)
     return spark.read.schema(schema).parquet(path)
 
 
+def check_every_file(table: DataFrame, schema: T.StructType, what: str) -> None:
+    """Reject a stored table in which any file's own columns or types differ from ``schema``.
+
+    Merging the footers would hide a column that only some files lack, so each file is asked for
+    its schema by itself: a short Spark task a file, many at once.
+    """
+    spark = table.sparkSession
+
+    def check(file: str) -> None:
+        check_schema(spark.read.parquet(unquote(file)).schema, schema, f"{what} ({file})")
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for _ in pool.map(check, table.inputFiles()):
+            pass
+
+
 @dataclass
 class Registry:
     """The tables of one registry folder, read on first use with their declared schemas.
@@ -76,6 +98,11 @@ class Registry:
                 self._cache[name] = self.spark.createDataFrame([], REGISTRY[name])
         return self._cache[name]
 
+    def check_files(self) -> None:
+        """Fail if any file of any stored table has another schema than its table's."""
+        for name in REGISTRY:
+            check_every_file(self.table(name), REGISTRY[name], name)
+
     def with_tables(self, **tables: DataFrame) -> "Registry":
         """A registry that sees ``tables`` in place of the stored ones."""
         merged = dict(self.overrides)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placekit.functions.geo import EARTH_RADIUS_M
-from placekit.operators import coords, ordered
+from placekit.operators import changes, coords, ordered
 
 
 def test_lower_medians_with_a_hot_group(spark):
@@ -261,3 +261,58 @@ def test_a_long_chain_is_one_component_after_few_rounds(spark, monkeypatch):
     found = components.connected_components(spark, links)
     assert found.count() == 1001 and found.select("component").distinct().collect() == [(0,)]
     assert len(rounds) <= 20
+
+
+def test_buildings_stacked_on_one_position_all_pair(spark):
+    n = 1500
+    address = spark.range(n).select(F.col("id").alias("address_code"))
+    stacked = address.select("address_code", F.lit(44.0).alias("longitude"), F.lit(56.0).alias("latitude"))
+    pairs = coords.nearby_duplicate_buildings(stacked, address, block_size=100)
+    assert pairs.count() == n * (n - 1) // 2
+
+
+def test_edits_stamped_with_one_instant_all_pair(spark):
+    # Five states, dealt over many pieces and blocks; a pair needs two different states.
+    n = 1500
+    edits = spark.range(n).select(
+        F.col("id").alias("change_id"),
+        F.lit(1).cast("long").alias("address_code"),
+        F.lit("U").alias("op"),
+        F.lit(7).cast("long").alias("street_code"),
+        (F.col("id") % 5).cast("int").alias("house"),
+        F.lit(None).cast("string").alias("house_postfix"),
+        F.lit(None).cast("string").alias("post_index"),
+        F.lit("2026-03-01 12:00:00").cast("timestamp").alias("changed_at"),
+    )
+    pairs = changes.conflicting_simultaneous_edits(edits.unionByName(edits), block_size=10)
+    within = 5 * (n // 5) * (n // 5 - 1) // 2
+    assert pairs.count() == pairs.distinct().count() == n * (n - 1) // 2 - within
+
+
+@pytest.mark.parametrize("first_is_whole", [True, False])
+@pytest.mark.parametrize("other", ["address_code long, query int", "address_code long"])
+def test_load_rejects_any_file_with_another_schema(spark, tmp_path, first_is_whole, other):
+    from placekit.sources.registry import SchemaMismatch, check_every_file
+    from placekit.sources.schemas import POSTAL_MISSES
+
+    path = str(tmp_path / "postal misses.parquet")
+    whole = spark.createDataFrame([(1, "a")], POSTAL_MISSES).coalesce(1)
+    whole.write.parquet(path)
+    check_every_file(spark.read.schema(POSTAL_MISSES).parquet(path), POSTAL_MISSES, "postal_misses")
+    # File names decide the order in which a dataset's files are read.
+    odd = str(tmp_path / "odd")
+    spark.createDataFrame([(2, 3)[: other.count(",") + 1]], other).coalesce(1).write.parquet(odd)
+    (part,) = (tmp_path / "odd").glob("part-*.parquet")
+    part.rename(tmp_path / "postal misses.parquet" / ("z.parquet" if first_is_whole else "a.parquet"))
+    with pytest.raises(SchemaMismatch):
+        check_every_file(spark.read.schema(POSTAL_MISSES).parquet(path), POSTAL_MISSES, "postal_misses")
+
+
+def test_broadcast_is_bounded_by_bytes(spark):
+    from placekit.operators.joins import broadcast_if_small
+
+    texts = spark.range(10).select("id", F.repeat(F.lit("x"), 1000).alias("text"))
+    plan = lambda df: df._jdf.queryExecution().logical().toString()
+    assert "broadcast" in plan(broadcast_if_small(texts, 20_000))
+    assert "broadcast" not in plan(broadcast_if_small(texts, 5_000))
+    assert "broadcast" not in plan(broadcast_if_small(texts.select("id"), 79))

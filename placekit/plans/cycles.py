@@ -212,7 +212,7 @@ def geocode_step(
     ws.coords.append(incremental.append_new_coordinates(coords, ok), cycle_id)
     if remember_misses and cycle_id not in ws.geocode_ledger.committed_tags():
         misses = outcomes.where(F.col("status") == NOT_FOUND)
-        ws.geocode_ledger.write(incremental.upsert_miss_ledger(ledger, misses), cycle_id)
+        ws.geocode_ledger.write_changes(misses.select("address_code", "query"), cycle_id)
     ws.failures.append(
         lookup.failures(outcomes, "geocode").select(F.lit(cycle_id).alias("cycle_id"), "*"),
         f"{cycle_id}_geocode",
@@ -238,9 +238,10 @@ def postal_step(ws: Workspace, cycle_id: str, backend) -> DataFrame:
     ok = outcomes.where(F.col("status") == OK)
     misses = outcomes.where(F.col("status") == NOT_FOUND)
     if cycle_id not in ws.address.committed_tags():
-        ws.address.write(incremental.update_postal_codes(address, ok), cycle_id)
+        answered = address.join(ok.select("address_code"), "address_code", "left_semi")
+        ws.address.write_changes(incremental.update_postal_codes(answered, ok), cycle_id)
     if cycle_id not in ws.ledger.committed_tags():
-        ws.ledger.write(incremental.upsert_miss_ledger(ledger, misses), cycle_id)
+        ws.ledger.write_changes(misses.select("address_code", "query"), cycle_id)
     ws.failures.append(
         lookup.failures(outcomes, "postal").select(F.lit(cycle_id).alias("cycle_id"), "*"),
         f"{cycle_id}_postal",

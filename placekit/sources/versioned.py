@@ -4,6 +4,7 @@ Parquet has no UPDATE or MERGE, and overwriting a path that the same plan reads
 input before the write finishes. Every mutable table is therefore a folder of versions:
 
     <root>/<table>/v000001-<token>/part-*.parquet, _SUCCESS
+    <root>/<table>/c000002-<token>/part-*.parquet, _SUCCESS   (changed rows only)
     <root>/<table>/appends/<batch>-<token>/...          (append-only tables)
 
 A version counts only once Spark's committer has written ``_SUCCESS``, so a job that dies while
@@ -24,11 +25,15 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placekit.sources.registry import check_schema
 
-_VERSION = re.compile(r"^v(\d{6})-(?:([A-Za-z0-9_.]+)-)?[0-9a-f]+$")
+_VERSION = re.compile(r"^([vc])(\d{6})-(?:([A-Za-z0-9_.]+)-)?[0-9a-f]+$")
+
+#: Versions that hold only changed rows before the next one holds the whole table again.
+CHANGES_BETWEEN_WHOLE_VERSIONS = 24
 
 
 @functools.cache
@@ -93,6 +98,19 @@ class _FS:
         return [s.getPath().getName() for s in self.fs.listStatus(self.path(p)) if s.isDirectory()]
 
 
+@dataclass(frozen=True)
+class _Version:
+    number: int
+    path: str
+    tag: str | None
+    whole: bool
+    committed: bool
+
+
+def _changed_rows(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("_removed", T.BooleanType()), T.StructField("_version", T.IntegerType())])
+
+
 @dataclass
 class VersionedTable:
     """One mutable table: a base dataset plus committed versions under ``folder``."""
@@ -105,26 +123,33 @@ class VersionedTable:
     def _fs(self) -> _FS:
         return _FS(self.spark, self.folder)
 
-    def _versions(self) -> list[tuple[int, str, bool, str | None]]:
+    def _versions(self) -> list[_Version]:
         fs = self._fs()
         out = []
         for name in fs.children(self.folder):
             m = _VERSION.match(name)
             if m:
                 full = f"{self.folder}/{name}"
-                out.append((int(m.group(1)), full, fs.exists(f"{full}/_SUCCESS"), m.group(2)))
-        return sorted(out)
+                out.append(_Version(int(m.group(2)), full, m.group(3), m.group(1) == "v", fs.exists(f"{full}/_SUCCESS")))
+        return sorted(out, key=lambda v: (v.number, v.path))
 
     def committed_tags(self) -> set[str]:
         """Tags of the committed versions (a writer tags a version with its cycle id)."""
-        return {tag for _, _, ok, tag in self._versions() if ok and tag}
-
-    def latest_path(self, exclude_tag: str | None = None) -> str | None:
-        committed = [p for _, p, ok, tag in self._versions() if ok and (exclude_tag is None or tag != exclude_tag)]
-        return committed[-1] if committed else self.base
+        return {v.tag for v in self._versions() if v.committed and v.tag}
 
     def version_count(self) -> int:
-        return sum(1 for _, _, ok, _ in self._versions() if ok)
+        return sum(1 for v in self._versions() if v.committed)
+
+    def _current(self, exclude_tag: str | None = None) -> tuple[str | None, list[str]]:
+        """The newest whole version (or the base) and the versions of changed rows after it."""
+        whole, changed = self.base, []
+        for v in self._versions():
+            if v.committed and (exclude_tag is None or v.tag != exclude_tag):
+                if v.whole:
+                    whole, changed = v.path, []
+                else:
+                    changed.append(v.path)
+        return whole, changed
 
     def read(self, exclude_tag: str | None = None) -> DataFrame:
         """The newest committed version, the base dataset, or an empty table.
@@ -132,12 +157,49 @@ class VersionedTable:
         ``exclude_tag`` ignores versions with that tag: the table as it was before a writer
         with that tag ran.
         """
-        path = self.latest_path(exclude_tag)
+        path, changed = self._current(exclude_tag)
         if path is None:
-            return self.spark.createDataFrame([], self.schema)
-        found = self.spark.read.parquet(path).schema
-        check_schema(found, self.schema, path)
-        return self.spark.read.schema(self.schema).parquet(path)
+            table = self.spark.createDataFrame([], self.schema)
+        else:
+            check_schema(self.spark.read.parquet(path).schema, self.schema, path)
+            table = self.spark.read.schema(self.schema).parquet(path)
+        if not changed:
+            return table
+        key = self.schema.names[0]
+        rows = self.spark.read.schema(_changed_rows(self.schema)).parquet(*changed)
+        newest = rows.groupBy(key).agg(F.max("_version").alias("_version"))
+        rows = rows.join(newest, [key, "_version"], "left_semi").where(~F.col("_removed"))
+        return table.join(newest, key, "left_anti").unionByName(rows.select(*self.schema.names))
+
+    def write_changes(self, changed: DataFrame, tag: str, removed: DataFrame | None = None) -> str:
+        """Write a version that stores only what differs from the current one.
+
+        ``changed`` holds all rows, new ones included, of the keys (first column) it names;
+        ``removed`` holds the keys to drop. After some such versions the next one is whole again,
+        so that reads stay cheap and the rewriting is shared by many writes.
+        """
+        check_schema(changed.schema, self.schema, self.folder)
+        key = self.schema.names[0]
+        _, pending = self._current()
+        if len(pending) >= CHANGES_BETWEEN_WHOLE_VERSIONS:
+            table = self.read().join(changed.select(key), key, "left_anti")
+            if removed is not None:
+                table = table.join(removed.select(key), key, "left_anti")
+            return self.write(table.unionByName(changed), tag)
+        rows = changed.withColumn("_removed", F.lit(False))
+        if removed is not None:
+            rows = rows.unionByName(removed.select(key).withColumn("_removed", F.lit(True)), allowMissingColumns=True)
+        number, path = self._next("c", tag)
+        rows.withColumn("_version", F.lit(number)).write.mode("errorifexists").parquet(path)
+        return path
+
+    def _next(self, kind: str, tag: str | None) -> tuple[int, str]:
+        if tag is not None and not re.fullmatch(r"[A-Za-z0-9_.]+", tag):
+            raise ValueError(f"tag must be alphanumeric: {tag!r}")
+        versions = self._versions()
+        number = (versions[-1].number + 1) if versions else 1
+        middle = f"{tag}-" if tag else ""
+        return number, f"{self.folder}/{kind}{number:06d}-{middle}{uuid.uuid4().hex[:8]}"
 
     def write(self, df: DataFrame, tag: str | None = None) -> str:
         """Write ``df`` as the next version and return its folder.
@@ -146,12 +208,7 @@ class VersionedTable:
         ``tag`` (letters, digits, ``_`` and ``.``) marks the version, e.g. with a cycle id.
         """
         check_schema(df.schema, self.schema, self.folder)
-        if tag is not None and not re.fullmatch(r"[A-Za-z0-9_.]+", tag):
-            raise ValueError(f"tag must be alphanumeric: {tag!r}")
-        versions = self._versions()
-        number = (versions[-1][0] + 1) if versions else 1
-        middle = f"{tag}-" if tag else ""
-        path = f"{self.folder}/v{number:06d}-{middle}{uuid.uuid4().hex[:8]}"
+        _, path = self._next("v", tag)
         df.write.mode("errorifexists").parquet(path)
         return path
 

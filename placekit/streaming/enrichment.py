@@ -58,15 +58,10 @@ def merge_batch(ws: cycles.Workspace, batch: DataFrame, batch_id: str) -> None:
         .drop("_prior")
     )
     if f"{batch_id}m" not in ws.address.committed_tags():
-        ws.address.write(changes.merge_latest(ws.address.read(), newer), f"{batch_id}m")
+        standing = newer.where(F.col("op") != "D").select(*ws.address.schema.names)
+        ws.address.write_changes(standing, f"{batch_id}m", removed=newer.where(F.col("op") == "D"))
     if batch_id not in applied.committed_tags():
-        combined = (
-            previous.unionByName(newer)
-            .groupBy("address_code")
-            .agg(F.max(F.struct(*APPLIED_EDITS.names[1:])).alias("e"))
-            .select("address_code", "e.*")
-        )
-        applied.write(combined, batch_id)
+        applied.write_changes(newer, batch_id)
     # A replay that arrives in a later batch is in the quarantine already.
     rejected = changes.change_feed_quarantine(batch).join(
         ws.quarantine.read(exclude_batch=batch_id), "change_id", "left_anti"

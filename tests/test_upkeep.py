@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from placekit.operators.changes import version_diff
 from placekit.plans import cycles, lookup, upkeep
-from placekit.sources.schemas import ADDRESS, FAILED_STATUSES
+from placekit.sources import versioned
+from placekit.sources.schemas import ADDRESS, FAILED_STATUSES, POSTAL_MISSES
 
 
 def codes(df) -> set:
@@ -78,3 +79,21 @@ def test_map_layer_is_written_once(spark, sf0001, tmp_path):
     lines = spark.read.text(f"{tmp_path}/map_layer/m1/*")
     assert lines.count() == count
     assert lines.where(F.get_json_object("value", "$.geometry.type") == "Point").count() == count
+
+
+def test_changed_rows_read_like_whole_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "CHANGES_BETWEEN_WHOLE_VERSIONS", 2)
+    table = versioned.VersionedTable(spark, str(tmp_path / "ledger"), POSTAL_MISSES)
+    expected = {1: "a", 2: "b", 3: "c"}
+    table.write(spark.createDataFrame(list(expected.items()), POSTAL_MISSES), "t0")
+    for i, (changed, removed) in enumerate([({2: "B", 4: "d"}, [1]), ({1: "again"}, [4]), ({5: None}, [2]), ({3: "C"}, [])]):
+        before = dict(expected)
+        expected = {k: v for k, v in expected.items() if k not in removed} | changed
+        table.write_changes(
+            spark.createDataFrame(list(changed.items()), POSTAL_MISSES),
+            f"t{i + 1}",
+            removed=spark.createDataFrame([(k, "") for k in removed], POSTAL_MISSES),
+        )
+        assert dict(map(tuple, table.read().collect())) == expected
+        assert dict(map(tuple, table.read(exclude_tag=f"t{i + 1}").collect())) == before
+    assert any(p.name.startswith("v000004") for p in (tmp_path / "ledger").iterdir())

@@ -105,7 +105,8 @@ def judge_urls(
     """
     links = page_links(pages, url, html)
     if redirects is not None:
-        links = links.union(redirects.select(*(_address(F.col(c)) for c in redirects.columns[:2])).dropna())
+        known = zip(redirects.columns[:2], links.columns)
+        links = links.union(redirects.select(*(_address(F.col(c)).alias(name) for c, name in known)).dropna())
     aliases = class_verdicts(spark, links, rules)
     placed = pages.select(
         page_id, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"), _address(F.col(url)).alias("address")

@@ -159,22 +159,44 @@ def _shares(model: LanguageModel):
     return run
 
 
+def _even_part(sizes: list[int], limit: int) -> int:
+    """How much each group may keep so that all together keep about ``limit``; small groups stay whole."""
+    for done, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - done) > limit:
+            return max(1, limit // (len(sizes) - done))
+        limit -= size
+    return max(sizes, default=0)
+
+
+def _sampled(spark: SparkSession, labelled: DataFrame, max_documents: int) -> tuple[list[str], DataFrame]:
+    """All languages of the rows (lang, text, mark), and about ``max_documents`` of these rows.
+
+    Every language keeps the rows with its smallest marks, one at least.
+    """
+    found = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.min("mark").alias("first")).collect()
+    languages = sorted(row.lang for row in found)
+    if sum(row.n for row in found) > max_documents:
+        part = _even_part([row.n for row in found], max_documents)
+        last = [(row.lang, max(row.first, (min(part, row.n) << 64) // row.n - (1 << 63) - 1)) for row in found]
+        # No larger than the list of languages, which every task needs anyway.
+        last = F.broadcast(spark.createDataFrame(last, "lang string, last long"))
+        labelled = labelled.join(last, "lang").where("mark <= last")
+    return languages, labelled.select("lang", "text")
+
+
 def fit(
     spark: SparkSession, labelled: DataFrame, pieces: list[bytes], text: str = "text", lang: str = "lang",
     max_documents: int = 50_000, rounds: int = 2,
 ) -> LanguageModel:
     """Learn a model from labelled texts; rows without a text or label teach nothing.
 
-    From more than ``max_documents`` rows, about so many are taken, chosen by a hash of the whole
-    row. The model's size depends on the vocabulary and the number of languages alone.
+    From more than ``max_documents`` rows, about so many are taken, chosen within each language by a
+    hash of the whole row. A language with less than its part of them keeps all its rows, so none is
+    lost. The model's size depends on the vocabulary and the number of languages alone.
     """
-    labelled = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    count = labelled.select(lang).count()
-    if count > max_documents:
-        share = F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_000))
-        labelled = labelled.where(share < F.lit(1_000_000 * max_documents // count))
-    labelled = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
+    mark = F.xxhash64(*labelled.columns).alias("mark")
+    labelled = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), mark).dropna(subset=["lang", "text"])
+    languages, labelled = _sampled(spark, labelled, max_documents)
     model = LanguageModel(languages, pieces, np.full((len(pieces), len(languages)), 1 / len(pieces)))
     if not languages:
         return model

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from placekit.llm import host_quality, jobs, language
@@ -62,11 +64,25 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.predict(docs, untaught).collect()} == {"und"}
 
 
+def test_a_sample_keeps_rare_languages(spark):
+    rows = [(i, f"lorem ipsum {i}", "aa") for i in range(3000)] + [(i, f"schgk {i}", "bb") for i in range(3)]
+    rows += [(i, f"tzeu {i}", f"c{i}") for i in range(20)]  # invented languages
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    pieces = language.vocabulary_pieces([])
+    model = language.fit(spark, docs, pieces, max_documents=100)
+    assert model.languages == sorted({lang for *_, lang in rows})
+    whole = language.fit(spark, docs, pieces)
+    rare = model.languages.index("bb")
+    assert np.allclose(model.chances[:, rare], whole.chances[:, rare])
+    marked = docs.select("lang", "text", F.xxhash64("doc_id", "text").alias("mark"))
+    kept = Counter(row.lang for row in language._sampled(spark, marked, 100)[1].collect())
+    assert kept["bb"] == 3 and 40 < kept["aa"] < 120
+    assert len(language._sampled(spark, marked, 5)[1].select("lang").distinct().collect()) == 22
+
+
 def test_a_words_probability_sums_over_all_ways_to_build_it():
     pieces = language.vocabulary_pieces([b"ab", b"abc", b"bc"])
     chances = [[0.1 if p in (b" ", b"a", b"b", b"c", b"ab", b"abc", b"bc") else 0.0] for p in pieces]
-    import numpy as np
-
     lattice, padded = language.Lattice(pieces), np.vstack((np.array(chances), [[0.0]]))
     ((_, found),) = lattice.by_length(["abc"])
     ways = 0.1**4 + 2 * 0.1**3 + 0.1**2  # a b c; ab c and a bc; abc; each after a space

@@ -8,6 +8,7 @@ rule, unless a rule expressly allows one of them. Everything here is DataFrame o
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,10 @@ from placekit.operators.components import connected_components
 
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = (
-    r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\bcontent\s*=\s*["'][^"'>]*?\burl\s*=\s*([^"'\s>]+)"""
+    r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\bcontent\s*=\s*["'][^"'>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
 )
+BASE = r"""(?is)<base\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
+DOTS = r"/\.\.?(/|$)"
 
 
 def url_host(url: Column) -> Column:
@@ -36,24 +39,62 @@ def _address(url: Column) -> Column:
     """A URL without scheme and fragment, its host in lower case; null where it has no host."""
     rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)
     host = url_host(url)
-    return F.when(host != "", F.concat(host, F.when(rest == "", F.lit("/")).otherwise(rest)))
+    return F.when(host != "", F.concat(host, F.when(rest.startswith("/"), rest).otherwise(F.concat(F.lit("/"), rest))))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _without_dots(url: Column) -> Column:
+    """A URL whose path has its segments ``.`` and ``..`` carried out."""
+    path = url_path(url)
+
+    def step(kept: Column, segment: Column) -> Column:
+        up = F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", up).when(segment == ".", kept).otherwise(F.concat(kept, F.array(segment)))
+
+    # A dot segment at the end leaves its folder, which ends in a slash.
+    segments = F.split(F.regexp_replace(F.substr(path, F.lit(2)), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    clean = F.concat(F.lit("/"), F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/"))
+    before = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    after = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(.*)", 1)
+    return F.when(path.rlike(DOTS), F.concat(before, clean, after)).otherwise(url)
+
+
+def resolved(base: Column, target: Column) -> Column:
+    """The whole URL that ``target`` means on a page at ``base``; null where it is no web address."""
+    site = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0)
+    path = url_path(base)
+    folder = F.concat(site, F.when(path == "", F.lit("/")).otherwise(F.regexp_extract(path, r"(?s)^.*/", 0)))
+    whole = (
+        F.when(target.rlike(r"(?i)^[a-z][a-z0-9+.-]*://"), target)
+        .when(target.rlike(r"(?i)^[a-z][a-z0-9+.-]*:"), F.lit(None))
+        .when(target.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path, target))
+        .when(target.startswith("#"), base)
+        .otherwise(F.concat(folder, target))
+    )
+    return _once(whole, _without_dots)
 
 
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """(address, target) for every page whose markup redirects or names a canonical link.
 
-    Targets are whole URLs or start with a slash; others are left out.
+    Relative targets are resolved against the page's ``base`` element or else its URL. A URL with dot
+    segments is also linked to the one without them.
     """
-    targets = F.array(*(F.regexp_extract(html, p, 1) for p in (CANONICAL, REFRESH)))
-    scheme = F.regexp_extract(url, r"(?s)^(.*?):/", 1)
-    whole = (
-        F.when(F.col("target").startswith("//"), F.concat(scheme, F.lit(":"), "target"))
-        .when(F.col("target").startswith("/"), F.concat(scheme, F.lit("://"), url_host(F.col(url)), "target"))
-        .otherwise(F.col("target"))
+    own = F.when(url_path(F.col(url)).rlike(DOTS), F.col(url))
+    targets = F.array(own, *(F.regexp_extract(html, p, 1) for p in (CANONICAL, REFRESH)))
+    linked = pages.select(F.col(url).alias("url"), F.regexp_extract(html, BASE, 1).alias("base"), F.explode(targets).alias("target"))
+    linked = linked.where("target != ''").withColumns(
+        {name: F.replace(name, F.lit("&amp;"), F.lit("&")) for name in ("base", "target")}
     )
-    linked = pages.select(url, F.explode(targets).alias("target")).where("target != ''")
-    linked = linked.withColumn("target", F.replace("target", F.lit("&amp;"), F.lit("&")))
-    return linked.select(_address(F.col(url)).alias("address"), _address(whole).alias("target")).dropna()
+    base = F.when(F.col("base") == "", F.col("url")).otherwise(resolved(F.col("url"), F.col("base")))
+    whole = _once(F.coalesce(base, "url"), lambda base: resolved(base, F.col("target")))
+    return linked.select(_address(F.col("url")).alias("address"), _once(whole, _address).alias("target")).dropna()
 
 
 def best_rules(places: DataFrame, rules: DataFrame) -> DataFrame:

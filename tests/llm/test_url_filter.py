@@ -32,3 +32,33 @@ def test_rules_and_aliases(spark):
     known = spark.createDataFrame([("http://f.org/1", "http://b.net/x/9")], "a string, b string")
     page = spark.createDataFrame([(1, "http://f.org/1", None)], "page_id long, url string, html string")
     assert url_filter.judge_urls(spark, page, rules, known).first().verdict == "block"
+
+
+def test_relative_targets_reach_their_page(spark):
+    link, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0;url=\'{}\'">'
+    base = '<base href="{}"><link rel="canonical" href="{}">'
+    pages = [
+        ("http://a.org/d/e/1?q#f", link.format("next.html"), "a.org/d/e/next.html"),
+        ("http://a.org/d/e/1", link.format("../b/./c?x=../y"), "a.org/d/b/c?x=../y"),
+        ("http://a.org/d/e/1", link.format("../../../.."), "a.org/"),
+        ("http://a.org/d/e/1", link.format(".."), "a.org/d/"),
+        ("http://a.org/d/e/1?q", link.format("?page=2&amp;n=1"), "a.org/d/e/1?page=2&n=1"),
+        ("http://a.org/?q=/z/", link.format("next.html"), "a.org/next.html"),
+        ("http://a.org/", link.format("?page=2"), "a.org/?page=2"),
+        ("http://a.org/d/1?q", link.format("#top"), "a.org/d/1?q"),
+        ("http://a.org/d/1", link.format("in?to=http://b.org/"), "a.org/d/in?to=http://b.org/"),
+        ("http://a.org/d/1", link.format("/x/../y/"), "a.org/y/"),
+        ("http://a.org/d/1", link.format("mailto:a@b.org"), None),
+        ("http://a.org/d/1", refresh.format("http://b.org/2"), "b.org/2"),
+        ("http://a.org/d/1", refresh.format("2"), "a.org/d/2"),
+        ("http://a.org/d/1", base.format("//b.org/x/", "2"), "b.org/x/2"),
+        ("http://a.org/d/1", base.format("/x/", "2"), "a.org/x/2"),
+        ("http://a.org/d/../1", None, "a.org/1"),
+    ]  # invented pages
+    frame = spark.createDataFrame([(str(i), *p[:2]) for i, p in enumerate(pages)], "page_id string, url string, html string")
+    found = sorted((row.address, row.target) for row in url_filter.page_links(frame).collect())
+    assert found == sorted((page[7:].split("#")[0], target) for page, _, target in pages if target)
+    page = [(1, "http://b.net/y/1", link.format("../x/1"))]
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    judged = url_filter.judge_urls(spark, spark.createDataFrame(page, "page_id long, url string, html string"), rules)
+    assert judged.first().verdict == "block"

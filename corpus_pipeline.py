@@ -36,11 +36,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group; repeated rows count once."""
-    groups = simhash.near_duplicates(spark, docs, words_per_shingle=3, radius=3)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first"))
-    kept = docs.join(first.distinct(), F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
-    return kept.withColumn("_print", F.xxhash64("text")).dropDuplicates(["doc_id", "_print"]).drop("_print")
+    """The document with the smallest id of every near-duplicate group; repeated rows count once.
+
+    Ids may be null or shared by different texts, so a document is known by its id and its text.
+    """
+    docs = docs.withColumn("_print", F.xxhash64("text"))
+    # A null id comes last: it stands for a group only where there is no other.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("_print").alias("print"))
+    groups = simhash.near_duplicates(spark, docs.select(key.alias("key"), "text"), "key", words_per_shingle=3, radius=3)
+    first = groups.where(F.col("key") == F.col("component_id")).select("key.id", "key.print").distinct()
+    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("_print") == F.col("print")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_print"]).drop("_print")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,8 +10,11 @@ from placekit.llm import (
     host_quality,
     language,
     packing,
+    phrases,
     repeats,
+    secrets,
     simhash,
+    spelling,
     token_files,
     token_totals,
     url_filter,
@@ -117,3 +120,25 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes or more that repeat."""
     cleaned = repeats.remove_repeats(spark, _table(spark, folder, "documents"), length=200)
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every longer word of all documents with the frequent word that it may be a misspelling of."""
+    return spelling.group_variants(spark, spelling.count_words(_table(spark, folder, "documents")))
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, tokens and keys in every document, as counts and as positions in the text."""
+    ledger = secrets.SecretLedger(spark, new_run_folder(spark, "secret-ledger"))
+    found = ledger.scan("first_load", _table(spark, folder, "documents"))
+    kinds = [rule.kind for rule in (secrets.ASSIGNED, secrets.ACCESS_KEY, secrets.HEX_DIGITS)]
+    counts = [F.expr(f"CAST(size(filter(findings, f -> f.kind = '{kind}')) AS LONG) AS n_{kind}") for kind in kinds]
+    return found.select(
+        "doc_id", *counts, F.sha2(secrets.span_list("findings", kinds), 256).alias("base_sha256"),
+        secrets.span_list("findings").alias("spans"),
+    )
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return phrases.collocations(spark, _table(spark, folder, "documents"))

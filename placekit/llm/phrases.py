@@ -5,8 +5,10 @@ Tasks count whole stripes, which Spark merges element by element, so a beginning
 different words follow is spread over all tasks. One structure then tells how often a phrase and
 its beginning occur, and how often the most frequent longer phrase does.
 
-Phrases grow by one word at a time. A phrase can only be frequent if both phrases that lack its
-last or its first word are, and a bit filter of bounded size holds those to count at all.
+A phrase can only be frequent if all its pairs of neighbouring words are. Pairs are counted by their
+hashes first, which are short, and what lies outside of frequent pairs is left behind. In the rest
+phrases grow by one word at a time, from parts that are frequent. Tasks know frequent parts by a bit
+filter of bounded size, which may let others pass but loses none; all counts are exact.
 """
 
 from __future__ import annotations
@@ -23,13 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekit.llm.bit_filter import BitFilter, build_filter, mixed
-from placekit.llm.storage import SLICE_BYTES, as_bytes, slices, stored
+from placekit.llm.storage import as_bytes, slices, stored
 
 #: Characters that no phrase crosses; in UTF-8 the byte 0xFF never occurs and can stand for them.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _BREAK = b"\xff"
 _PLAIN = bytes(0xFF if b in BREAKS else 0x20 if b == 0x09 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _FACTOR = 0x9E3779B97F4A7C15
+#: Bytes of text that are counted at once.
+TEXT_BYTES = 8 << 20
 _STRIPE = "lang string, prefix string, stripe map<string, long>"
 
 
@@ -41,7 +45,7 @@ def _passages(texts: list[bytes]) -> Iterator[bytes]:
     joined = _BREAK.join(texts).translate(_PLAIN)
     start = 0
     while start < len(joined):
-        end = joined.find(_BREAK, start + SLICE_BYTES)
+        end = joined.find(_BREAK, start + TEXT_BYTES)
         end = len(joined) if end < 0 else end
         yield joined[start:end]
         start = end
@@ -68,18 +72,23 @@ class Passage:
                 found[:last] &= self.codes[i : last + i] > 0
         return found
 
-    def frequent(self, length: int, shorter: BitFilter) -> np.ndarray:
-        """Where phrases start whose two parts of one word less may both be frequent."""
-        hashes = np.array([xxhash.xxh3_64_intdigest(word, self._seed) for word in self.words], np.uint64)[self.codes]
-        part, held = length - 1, self.starts(length - 1)
-        places = np.flatnonzero(held)
+    def hashes(self, places: np.ndarray, length: int) -> np.ndarray:
+        """Hashes of the phrases of ``length`` words that start at ``places``."""
+        words = np.array([xxhash.xxh3_64_intdigest(word, self._seed) for word in self.words], np.uint64)[self.codes]
         sums = np.zeros(len(places), np.uint64)
-        for i in range(part):
-            sums = sums * np.uint64(_FACTOR) + hashes[places + i]
-        held[places] = shorter.may_hold(mixed(sums))
-        both = self.starts(length)
-        both[:-1] &= held[:-1] & held[1:]
-        return both
+        for i in range(length):
+            sums = sums * np.uint64(_FACTOR) + words[places + i]
+        return mixed(sums)
+
+    def frequent(self, length: int, parts: BitFilter, part: int) -> np.ndarray:
+        """Where phrases start whose parts of ``part`` words may all be frequent."""
+        held = self.starts(part)
+        places = np.flatnonzero(held)
+        held[places] = parts.may_hold(self.hashes(places, part))
+        found = self.starts(length)
+        for i in range(length - part + 1):
+            found[: len(found) - i] &= held[i:]
+        return found
 
     def stripes(self, length: int, starts: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """Beginnings of the phrases at ``starts`` and, for each, its counter of last words."""
@@ -121,7 +130,7 @@ def _filter_of(spark: SparkSession, counts: DataFrame) -> BitFilter:
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Passage]]:
     """The passages of (lang, text) rows, texts of one language together."""
     for batch in batches:
-        for part in slices(batch, 1):
+        for part in slices(batch, 1, TEXT_BYTES):
             texts = defaultdict(list)
             for lang, text in zip(part.column(0).to_pylist(), as_bytes(part.column(1))):
                 texts[lang].append(text)
@@ -130,7 +139,9 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Passa
                     yield lang, Passage(passage, lang)
 
 
-def _count(spark: SparkSession, texts: DataFrame, length: int, least: int, shorter: BitFilter | None) -> DataFrame:
+def _count(
+    spark: SparkSession, texts: DataFrame, length: int, least: int, parts: BitFilter | None = None, part: int = 0
+) -> DataFrame:
     """(lang, phrase, prefix, n) of the phrases of ``length`` words that occur ``least`` times.
 
     Single words also come with their total, as the count of the empty phrase.
@@ -138,7 +149,7 @@ def _count(spark: SparkSession, texts: DataFrame, length: int, least: int, short
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, passage in _by_language(batches):
-            starts = np.flatnonzero(passage.frequent(length, shorter) if shorter else passage.starts(length))
+            starts = np.flatnonzero(passage.frequent(length, parts, part) if parts else passage.starts(length))
             if len(starts):
                 prefixes, stripes = passage.stripes(length, starts)
                 langs = pa.array([lang] * len(prefixes), pa.string())
@@ -153,38 +164,47 @@ def _count(spark: SparkSession, texts: DataFrame, length: int, least: int, short
     return stored(spark, merged.select("lang", phrase.alias("phrase"), "prefix", "n"), f"phrases-{length}")
 
 
+def _frequent_pairs(spark: SparkSession, texts: DataFrame, least: int) -> BitFilter:
+    """A filter of the pairs of words whose hash occurs ``least`` times or more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, passage in _by_language(batches):
+            found, times = np.unique(passage.hashes(np.flatnonzero(passage.starts(2)), 2), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times, pa.int64())], ["hash", "n"])
+
+    pairs = texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    return build_filter(spark, stored(spark, pairs.where(F.col("n") >= least).select("hash"), "frequent-pairs"))
+
+
 def _stretches(texts: DataFrame, pairs: BitFilter) -> DataFrame:
-    """The texts without what can't belong to a frequent phrase of three words or more."""
+    """What is left of the texts within frequent pairs of words, with a break wherever words are missing."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, passage in _by_language(batches):
-            starts = passage.frequent(3, pairs)
-            held = starts.copy()
-            held[1:] |= starts[:-1]
-            held[2:] |= starts[:-2]
-            # Where no phrase leads on from the two words before, a new stretch starts.
+            held = passage.frequent(2, pairs, 2)
+            held[1:] |= held[:-1].copy()
             fresh = held.copy()
             fresh[1:] &= ~held[:-1]
             places = np.flatnonzero(held)
             kept = b" ".join([b"\n" + passage.tokens[i] if new else passage.tokens[i] for i, new in zip(places, fresh[places])])
             if kept:
-                yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([kept.decode("utf-8", "replace")])], ["lang", "text"])
+                yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([kept]).view(pa.string())], ["lang", "text"])
 
     return texts.mapInArrow(run, "lang string, text string")
 
 
 def frequent_phrases(spark: SparkSession, texts: DataFrame, longest: int, least: int) -> list[DataFrame]:
     """Counts by number of words, as ``_count`` gives them, from texts (lang, text)."""
-    levels = [_count(spark, texts, 1, least, None)]
+    levels = [_count(spark, texts, 1, least)]
+    parts, part = _frequent_pairs(spark, texts, least), 2
+    texts = stored(spark, _stretches(texts, parts), "phrase-stretches")
     for length in range(2, longest + 1):
-        shorter = _filter_of(spark, levels[-1].where("phrase != ''"))
-        if length == 3:
-            texts = stored(spark, _stretches(texts, shorter), "phrase-stretches")
-        levels.append(_count(spark, texts, length, least, shorter))
+        levels.append(_count(spark, texts, length, least, parts, part))
+        parts, part = _filter_of(spark, levels[-1]), length
     return levels
 
 
-def _weakest_cuts(phrases: DataFrame, counts: DataFrame) -> DataFrame:
+def _weakest_cuts(phrases: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
     """Each phrase with the cut into two parts that explains it best, as (score, k, l, r)."""
     words = F.split("phrase", " ")
     cuts = phrases.withColumn("words", words).withColumn("k", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
@@ -195,7 +215,6 @@ def _weakest_cuts(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     )
     for part, name in (("first", "l"), ("rest", "r")):
         cuts = cuts.join(counts.select("lang", F.col("phrase").alias(part), F.col("n").alias(name)), ["lang", part])
-    totals = counts.where("phrase = ''").select("lang", F.col("n").alias("total"))
     score = F.expr(
         "(1000 * CAST(n AS DECIMAL(20)) * CAST(total AS DECIMAL(20))) DIV (CAST(l AS DECIMAL(20)) * CAST(r AS DECIMAL(20)))"
     )
@@ -221,13 +240,15 @@ def collocations(
     counts = levels[0]
     for level in levels[1:]:
         counts = counts.unionByName(level)
+    # Stored, the short list of totals has a known size, so that it can be sent to the phrases.
+    totals = stored(spark, levels[0].where("phrase = ''").select("lang", F.col("n").alias("total")), "language-totals")
     phrases = counts.where(F.col("phrase").contains(" "))
     longer = phrases.select(
         "lang", "n", F.explode(F.array("prefix", F.expr("substring(phrase, length(substring_index(phrase, ' ', 1)) + 2)"))).alias("phrase")
     )
     longer = longer.groupBy("lang", "phrase").agg(F.max("n").alias("most"))
     whole = phrases.join(longer, ["lang", "phrase"], "left").where("most IS NULL OR most < n").select("lang", "phrase", "n")
-    scored = _weakest_cuts(whole, counts).select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    scored = _weakest_cuts(whole, counts, totals).select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
     # The best of each of many parts first, so that no task ranks a whole language.
     order = "ORDER BY score DESC, a DESC, phrase"
     parts = scored.withColumn("rank", F.expr(f"row_number() OVER (PARTITION BY lang, pmod(xxhash64(phrase), 64) {order})"))

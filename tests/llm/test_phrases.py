@@ -62,7 +62,7 @@ def test_phrases_match_counting_all_runs(spark):
 
 
 def test_long_texts_are_cut_at_breaks_only(monkeypatch):
-    monkeypatch.setattr(phrases, "SLICE_BYTES", 20)
+    monkeypatch.setattr(phrases, "TEXT_BYTES", 20)
     text = b"one two three, four five six seven eight nine ten eleven; twelve"
     parts = list(phrases._passages([text, b"more"]))
     assert len(parts) > 1 and b"".join(parts) == phrases._BREAK.join([text, b"more"]).translate(phrases._PLAIN)

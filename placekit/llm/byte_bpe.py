@@ -10,10 +10,12 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from array import array
 from pathlib import Path
 
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How a byte-level tokenizer splits text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -35,6 +37,9 @@ def byte_characters() -> dict[str, int]:
     others = [byte for byte in range(256) if byte not in printable]
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
+#: tiktoken fails on about a million white-space characters in a row; this many are left to ``tokenizers``.
+LONG_SPACE = 100_000
+
 
 class ByteBpe:
     """Encodes texts to ids; the strings of the file's added tokens get those tokens' ids."""
@@ -53,6 +58,7 @@ class ByteBpe:
         self._added = tuple(added)
         # White space before a word goes to the word only as one space, which takes a look ahead.
         # Texts without adjacent white space do without it, and then splitting is faster.
+        self._content = content
         self._any = tiktoken.Encoding("any", pat_str=WORDS + r"|\s+(?!\S)|\s+", mergeable_ranks=ranks, special_tokens=added)
         self._plain = tiktoken.Encoding("plain", pat_str=WORDS + r"|\s", mergeable_ranks=ranks, special_tokens={})
 
@@ -60,8 +66,14 @@ class ByteBpe:
         """The bytes of every vocabulary entry."""
         return self._any.token_byte_values()
 
+    @functools.cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_str(self._content.decode())
+
     def ids(self, text: str) -> array:
         """The ids of a text as unsigned 32-bit integers."""
+        if len(text) >= LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+            return array("I", self._library.encode(text, add_special_tokens=False).ids)
         if any(token in text for token in self._added):
             return array("I", self._any.encode(text, allowed_special="all"))
         spaced_once = len(" ".join(text.split())) == len(text)

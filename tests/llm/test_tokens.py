@@ -33,6 +33,14 @@ def test_byte_bpe_gives_the_librarys_ids():
         assert list(own.ids(text)) == library.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\t", " \n"])
+def test_two_million_white_space_characters(space):
+    library, own = _library("byte_bpe_50k.json"), byte_bpe(tokenizer_file())
+    run = space * (2_000_000 // len(space))
+    for text in (run + "a b", "a  b" + run + "c <|endoftext|>", "a b" + run):
+        assert list(own.ids(text)) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_word_bpe_gives_the_librarys_ids_and_text():
     rnd = random.Random(1)
     texts = ODD + ["".join(rnd.choices("abcdeilmnorstthehe ", k=300)) for _ in range(300)]

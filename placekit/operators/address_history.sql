@@ -1,4 +1,4 @@
--- uses: valid_edits
+-- uses: applicable_edits
 -- One version per valid edit with its validity interval.
 SELECT address_code, change_id, changed_at AS valid_from,
        lead(changed_at) OVER (PARTITION BY address_code ORDER BY changed_at, change_id) AS valid_to,
@@ -7,4 +7,4 @@ SELECT address_code, change_id, changed_at AS valid_from,
        CASE WHEN op <> 'D' THEN house END AS house,
        CASE WHEN op <> 'D' THEN house_postfix END AS house_postfix,
        CASE WHEN op <> 'D' THEN post_index END AS post_index
-FROM valid_edits
+FROM applicable_edits

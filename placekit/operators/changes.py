@@ -1,8 +1,9 @@
 """The address edit feed: deduplication, validation, merging and history.
 
 Edits carry the whole new row of a building. Replays are exact copies of an edit (same
-``change_id``). An edit is valid when its operation, upper-cased, is I, U or D; the latest valid
-edit of a building by ``(changed_at, change_id)`` decides its state, whatever the arrival order.
+``change_id``). An edit is valid when its operation, upper-cased, is I, U or D. It can be applied
+when it also names a street or deletes the building; the latest such edit of a building by
+``(changed_at, change_id)`` decides its state, whatever the arrival order.
 
 "Latest per building" is a hash aggregation of ``max(struct(changed_at, change_id, ...))``:
 partial aggregation collapses a heavily edited building on the map side, where a window would
@@ -42,16 +43,20 @@ def valid_edits(changes: DataFrame) -> DataFrame:
     return changes.withColumn("op", op_upper()).where(F.col("op").isin(*VALID_OPS))
 
 
+def applicable_edits(changes: DataFrame) -> DataFrame:
+    """Valid edits that can be applied: an insert or update without a street is set aside."""
+    return valid_edits(changes).where((F.col("op") == "D") | F.col("street_code").isNotNull())
+
+
 def _micros_between(start: str, end: str) -> Column:
     return F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))
 
 
-def latest_edits(changes: DataFrame) -> DataFrame:
-    """The latest valid edit per address_code: (address_code, changed_at, change_id, op,
+def latest_edits(edits: DataFrame) -> DataFrame:
+    """The latest of ``edits`` per address_code: (address_code, changed_at, change_id, op,
     street_code, house, house_postfix, post_index)."""
-    v = valid_edits(changes)
     top = F.max(F.struct("changed_at", "change_id", "op", *ATTRIBUTES)).alias("e")
-    return v.groupBy("address_code").agg(top).select("address_code", "e.*")
+    return edits.groupBy("address_code").agg(top).select("address_code", "e.*")
 
 
 def merge_latest(address: DataFrame, latest: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ def merge_latest(address: DataFrame, latest: DataFrame) -> DataFrame:
 
 def apply_address_changes(address: DataFrame, changes: DataFrame) -> DataFrame:
     """The address table with the feed merged in: latest edit wins, deletes remove."""
-    return merge_latest(address, latest_edits(changes))
+    return merge_latest(address, latest_edits(applicable_edits(changes)))
 
 
 def version_diff(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -106,7 +111,7 @@ def version_diff(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def address_as_of(changes: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The state of every edited address at edit time ``as_of`` (deleted ones absent)."""
-    latest = latest_edits(changes.where(F.col("changed_at") <= F.lit(as_of)))
+    latest = latest_edits(applicable_edits(changes.where(F.col("changed_at") <= F.lit(as_of))))
     return latest.where(F.col("op") != "D").select("address_code", *ATTRIBUTES)
 
 
@@ -145,8 +150,8 @@ def late_change_report(changes: DataFrame) -> DataFrame:
 
 
 def address_history(changes: DataFrame) -> DataFrame:
-    """One version per valid edit, valid from its edit time until the next edit's."""
-    v = distinct_changes(valid_edits(changes))
+    """One version per applicable edit, valid from its edit time until the next edit's."""
+    v = distinct_changes(applicable_edits(changes))
     v = with_neighbour(v, "address_code", "changed_at", "change_id", "_next", "next")
     deleted = F.col("op") == "D"
     return v.select(
@@ -260,7 +265,7 @@ def first_seen_buildings(changes: DataFrame, address: DataFrame) -> DataFrame:
 
 
 def deleted_buildings(changes: DataFrame) -> DataFrame:
-    return latest_edits(changes).where(F.col("op") == "D").select("address_code")
+    return latest_edits(valid_edits(changes)).where(F.col("op") == "D").select("address_code")
 
 
 def delete_cascade_targets(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placekit.operators import changes, coords, hierarchy, incremental, linkage, model, quality, quota, reports
+from placekit.operators import changes, coords, hierarchy, incremental, linkage, model, nearest, quality, quota, reports
 from placekit.plans import cycles, lookup, upkeep
 from placekit.sources.registry import Registry, load_registry, read_declared
 from placekit.sources.schemas import ADDRESS_COORDS, LOOKUP_BACKLOG
@@ -432,3 +432,9 @@ def postal_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider calls the miss ledger saves per district."""
     return incremental.ledger_savings(load_registry(spark, data_dir))
+
+
+def nearest_geocoded_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the postal code of a geocoded building could be read from its neighbours."""
+    reg = load_registry(spark, data_dir)
+    return nearest.nearest_geocoded_buildings(reg.address_coords, reg.address)

@@ -2,7 +2,7 @@
 
 Each micro-batch of the edit feed is handled by ``foreachBatch``:
 
-1. the batch's latest valid edit per building is compared with the edit already applied to
+1. the batch's latest applicable edit per building is compared with the edit already applied to
    that building (kept in the ``applied_edits`` table); only newer edits are merged into the
    address table, so a late edit never overwrites a newer state and the final table equals
    the batch merge of the whole feed;
@@ -49,7 +49,7 @@ def merge_batch(ws: cycles.Workspace, batch: DataFrame, batch_id: str) -> None:
     """
     applied = applied_edits(ws)
     previous = applied.read(exclude_tag=batch_id)
-    incoming = changes.latest_edits(batch).select(*APPLIED_EDITS.names)
+    incoming = changes.latest_edits(changes.applicable_edits(batch)).select(*APPLIED_EDITS.names)
     stamp = F.struct("changed_at", "change_id")
     prior = previous.select("address_code", stamp.alias("_prior"))
     newer = (

@@ -11,10 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placekit.operators import changes, coords, hierarchy, incremental, linkage, model, nearest, quality, quota, reports
+from placekit.operators import (
+    activity,
+    changes,
+    coords,
+    hierarchy,
+    incremental,
+    linkage,
+    model,
+    nearest,
+    quality,
+    quota,
+    reports,
+    similar,
+)
 from placekit.plans import cycles, lookup, upkeep
 from placekit.sources.registry import Registry, load_registry, read_declared
-from placekit.sources.schemas import ADDRESS_COORDS, LOOKUP_BACKLOG
+from placekit.sources.schemas import ADDRESS_COORDS, GEOCODE_MISSES, LOOKUP_BACKLOG
 from placekit.sources.versioned import VersionedTable, new_run_folder
 from placekit.streaming import enrichment, feed
 
@@ -438,3 +451,26 @@ def nearest_geocoded_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the postal code of a geocoded building could be read from its neighbours."""
     reg = load_registry(spark, data_dir)
     return nearest.nearest_geocoded_buildings(reg.address_coords, reg.address)
+
+
+def misspelled_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streets that a town may have entered twice, once with a typo."""
+    return similar.misspelled_streets(load_registry(spark, data_dir).streets)
+
+
+def similar_address_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which known addresses the texts may mean that no provider could find."""
+    reg = load_registry(spark, data_dir)
+    misses = read_declared(spark, reg.path("geocode_misses"), GEOCODE_MISSES, "geocode_misses").select("query")
+    return similar.similar_address_texts(reg.postal_misses.select("query").unionByName(misses), hierarchy.address_catalog_texts(reg))
+
+
+def overlapping_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Editors who were at work on one street at the same time."""
+    return activity.overlapping_edit_sessions(_changes(spark, data_dir))
+
+
+def edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a town suddenly got far more edits than it usually does."""
+    reg = load_registry(spark, data_dir)
+    return activity.edit_bursts(reg.address_changes, reg.streets)

@@ -10,6 +10,15 @@ from placekit.operators import hierarchy
 from placekit.sources.registry import Registry
 
 
+LEVELS = ("country_code", "country_region_code", "area_region_code")
+
+
+def with_subtotals(per_district: DataFrame) -> DataFrame:
+    """Counts per district with those of provinces and countries and a grand total."""
+    counts = ("addresses", "geocoded", "with_postal")
+    return per_district.rollup(*LEVELS).agg(*(F.sum(c).cast("bigint").alias(c) for c in counts))
+
+
 def district_enrichment_status(reg: Registry) -> DataFrame:
     """Addresses, geocoded and with a known code per country, province and district, with
     subtotals and a grand total.
@@ -19,17 +28,12 @@ def district_enrichment_status(reg: Registry) -> DataFrame:
     """
     geocoded = reg.address_coords.select("address_code").distinct().withColumn("_geo", F.lit(1))
     df = hierarchy.strict_addresses(reg).join(geocoded, "address_code", "left")
-    levels = ["country_code", "country_region_code", "area_region_code"]
-    per_district = df.groupBy(*levels).agg(
+    per_district = df.groupBy(*LEVELS).agg(
         F.count("*").alias("addresses"),
         F.count("_geo").alias("geocoded"),
         F.count("post_index").alias("with_postal"),
     )
-    return per_district.rollup(*levels).agg(
-        F.sum("addresses").cast("bigint").alias("addresses"),
-        F.sum("geocoded").cast("bigint").alias("geocoded"),
-        F.sum("with_postal").cast("bigint").alias("with_postal"),
-    )
+    return with_subtotals(per_district)
 
 
 def top_towns_missing_postal(reg: Registry, k: int = 20) -> DataFrame:

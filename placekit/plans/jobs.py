@@ -29,7 +29,7 @@ from placekit.plans import cycles, lookup, upkeep
 from placekit.sources.registry import Registry, load_registry, read_declared
 from placekit.sources.schemas import ADDRESS_COORDS, GEOCODE_MISSES, LOOKUP_BACKLOG
 from placekit.sources.versioned import VersionedTable, new_run_folder
-from placekit.streaming import enrichment, feed
+from placekit.streaming import enrichment, feed, status
 
 
 def scope_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,3 +474,11 @@ def edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a town suddenly got far more edits than it usually does."""
     reg = load_registry(spark, data_dir)
     return activity.edit_bursts(reg.address_changes, reg.streets)
+
+
+def live_district_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed: the enrichment report of every district, kept current with each batch of edits."""
+    stream, folder = _feed_stream(spark, data_dir, "live_district_status")
+    live = status.LiveStatus(spark, load_registry(spark, data_dir), f"{folder}/state")
+    status.run(live, stream, f"{folder}/checkpoint")
+    return live.report()

@@ -201,15 +201,17 @@ class VersionedTable:
         middle = f"{tag}-" if tag else ""
         return number, f"{self.folder}/{kind}{number:06d}-{middle}{uuid.uuid4().hex[:8]}"
 
-    def write(self, df: DataFrame, tag: str | None = None) -> str:
+    def write(self, df: DataFrame, tag: str | None = None, partition_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as the next version and return its folder.
 
+        ``partition_by`` names the last columns, by which the files are divided into folders.
+
         ``df`` may read the current version: the new folder is distinct from every input.
         ``tag`` (letters, digits, ``_`` and ``.``) marks the version, e.g. with a cycle id.
         """
         check_schema(df.schema, self.schema, self.folder)
         _, path = self._next("v", tag)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
 

@@ -146,3 +146,45 @@ def test_streamed_delay_quantiles_keep_exact_counts(spark, split_feed):
         assert out[day].edits == r.edits
         for q in ("p50", "p90", "p99"):
             assert out[day][q] is not None
+
+
+def test_live_status_equals_a_fresh_count_after_each_batch(spark, split_feed, sf001):
+    """Batches come out of order, one of them twice, and one is repeated after a stop between two writes."""
+    from placekit.operators import reports
+    from placekit.streaming.status import LiveStatus
+
+    reg, parts = split_feed
+    live = LiveStatus(spark, reg, tempfile.mkdtemp(prefix="placekit-live-"))
+    live.start()
+    live.start()
+    assert rows_of(live.report()) == rows_of(reports.district_enrichment_status(reg))
+    seen = []
+    for number in (4, 1, 4, 0):
+        seen.append(parts[number])
+        batch = spark.read.parquet(parts[number])
+        write, live._edited.write_changes = live._edited.write_changes, None
+        with pytest.raises(TypeError):  # stops before the edits are written
+            live.merge(batch, f"b{len(seen)}")
+        live._edited.write_changes = write
+        for _ in range(2):
+            live.merge(batch, f"b{len(seen)}")
+        after = changes.apply_address_changes(reg.address, spark.read.parquet(*seen))
+        fresh = reports.district_enrichment_status(reg.with_tables(address=after))
+        assert rows_of(live.report()) == rows_of(fresh)
+
+
+def test_live_status_without_addresses_left(spark):
+    from placekit.sources import schemas
+    from placekit.sources.registry import Registry
+    from placekit.streaming.status import LiveStatus
+
+    rows = {"countries": [(1, "A")], "country_regions": [(1, 1, "B")], "area_regions": [(1, 1, "C")],
+            "towns": [(1, 1, 1, 1, None, "D")], "streets": [(1, 1, None, "E")], "address": [(1, 1, 1, None, "012345")]}
+    tables = {n: spark.createDataFrame(rows.get(n, []), schema) for n, schema in schemas.REGISTRY.items()}
+    live = LiveStatus(spark, Registry(spark, "unused").with_tables(**tables), tempfile.mkdtemp(prefix="placekit-live-"))
+    live.start()
+    assert sorted(tuple(r)[3:] for r in live.report().collect()) == [(1, 0, 1)] * 4
+    gone = spark.sql("SELECT 1L AS change_id, 1L AS address_code, 'd' AS op, NULL AS street_code, NULL AS house, "
+                     "NULL AS house_postfix, NULL AS post_index, TIMESTAMP '2026-01-01' AS changed_at")
+    live.merge(gone, "b1")
+    assert live.report().count() == 0

@@ -66,12 +66,18 @@ def pack_documents(spark: SparkSession, docs: DataFrame, capacity: int = 1024) -
 
 
 def token_totals_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, kept as committed changes."""
+    """Documents and tokens by source, language and tokenizer version, kept as committed changes.
+
+    Estimates from the texts' lengths are committed at once, so that totals exist while the texts are
+    still being encoded. The exact counts then replace them.
+    """
     content = tokenizer_file()
     version = token_totals.tokenizer_version("byte_bpe_50k", content)
     totals = token_totals.TokenTotals(spark, new_run_folder(spark, "token-totals"))
-    counts = token_totals.token_counts(_table(spark, folder, "documents"), content, version)
-    totals.commit("first_load", inserted=counts)
+    docs = _table(spark, folder, "documents")
+    estimates = token_totals.estimated_counts(docs)
+    totals.commit("estimates", inserted=estimates)
+    totals.commit("exact", inserted=token_totals.token_counts(docs, content, version), deleted=estimates)
     return totals.totals()
 
 

@@ -315,15 +315,29 @@ def _cut(text: bytes, spans: list[dict] | None) -> tuple[int, int, bytes]:
     return removed, count, b"".join([*kept, text[done:]])
 
 
+def _widened(text: bytes, spans: list[dict] | None) -> list[dict]:
+    """The spans with the rest of the characters that they begin or end in."""
+    out = []
+    for span in spans or ():
+        start, end = span["start"], span["end"]
+        while 0 < start < len(text) and text[start] & 0xC0 == 0x80:
+            start -= 1
+        while end < len(text) and text[end] & 0xC0 == 0x80:
+            end += 1
+        out.append({"start": start, "end": end})
+    return out
+
+
 def remove_repeats(
     spark: SparkSession, docs: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text",
-    keep: tuple[str, ...] = (),
+    keep: tuple[str, ...] = (), whole_characters: bool = False,
 ) -> DataFrame:
     """Every document without the bytes of passages that occur more than once in the corpus.
 
     Returns the id, the columns ``keep``, n_bytes, n_removed, n_spans (maximal removed runs) and
     ``kept``, the remaining bytes. All occurrences go, and all are judged on the texts as given. A
-    null text is empty. Rows that share an id are told apart by their texts.
+    null text is empty. Rows that share an id are told apart by their texts. With ``whole_characters``
+    a character that is removed in part goes as a whole, so that what is left is text.
     """
     data = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     texts = docs.select(F.col(doc_id).alias("doc"), *(F.col(c).alias(f"_{c}") for c in keep), data.alias("text"))
@@ -342,7 +356,10 @@ def remove_repeats(
         for batch in batches:
             for part in slices(batch, len(names)):
                 texts = part.column(len(names)).to_pylist()
-                found = [_cut(text, spans) for text, spans in zip(texts, part.column(len(names) + 1).to_pylist())]
+                spans = part.column(len(names) + 1).to_pylist()
+                if whole_characters:
+                    spans = map(_widened, texts, spans)
+                found = list(map(_cut, texts, spans))
                 removed, count, kept = zip(*found)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[: len(names)], pa.array([len(t) for t in texts], pa.int64()), pa.array(removed, pa.int64()),

@@ -11,6 +11,7 @@ Files go through ``pyarrow.fs``, so the folder may lie in any store that it know
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -109,6 +110,20 @@ class TokenFile:
         return unpack_ids(data, self.bits, count)[start - first * BLOCK_IDS : end - first * BLOCK_IDS]
 
 
+def opened(path: str) -> tuple[fs.FileSystem, str]:
+    """The store that holds one of Spark's paths, and the path within it.
+
+    Spark's name for an S3 connector (s3a, s3n) becomes s3; credentials come from the environment, not from
+    Hadoop's settings. Other schemes that Arrow can't write to are rejected.
+    """
+    scheme, found, rest = path.partition("://")
+    if found and scheme in ("s3a", "s3n"):
+        path = f"s3://{rest}"
+    elif re.match(r"[a-z][a-z0-9+.-]*:", path) and path.partition(":")[0] not in ("file", "s3", "gs", "gcs", "hdfs", "viewfs", "abfs", "abfss"):
+        raise ValueError(f"token files can't be kept at {path!r}")
+    return fs.FileSystem.from_uri(path)
+
+
 def write_token_files(
     spark: SparkSession, docs: DataFrame, folder: str, tokenizer: bytes, end_id: int,
     doc_id: str = "doc_id", text: str = "text",
@@ -121,6 +136,7 @@ def write_token_files(
     and only listed files count.
     """
     folder = folder.rstrip("/")
+    opened(folder)  # fails before anything is encoded
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch = next(batches, None)
@@ -128,7 +144,7 @@ def write_token_files(
             return
         encoder = byte_bpe(tokenizer)
         part = TaskContext.get().partitionId()
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = opened(folder)
         store.create_dir(path, recursive=True)
         name = f"part-{part:06d}-{uuid.uuid4().hex}.tokens"
         writer, ids = TokenFileWriter(store.open_output_stream(f"{path}/{name}"), max(encoder.size, end_id + 1)), []
@@ -159,7 +175,7 @@ def read_documents(spark: SparkSession, files: DataFrame, doc_id_type: str = "lo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, before in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                store, local = fs.FileSystem.from_uri(path)
+                store, local = opened(path)
                 with store.open_input_file(local) as file:
                     yield from checked(TokenFile(file), before)
 

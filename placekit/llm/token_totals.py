@@ -51,6 +51,12 @@ def token_counts(docs: DataFrame, tokenizer: bytes, version: str, text: str = "t
     )
 
 
+def estimated_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Rows as ``token_counts`` gives them, with a token for every four bytes of text."""
+    tokens = F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / 4).alias("n_tokens")
+    return docs.select("source", "lang", F.lit("estimate").alias("tokenizer"), tokens)
+
+
 class TokenTotals:
     """Totals kept in ``folder``; a null source or language is a group of its own."""
 

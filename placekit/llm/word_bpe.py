@@ -7,7 +7,8 @@ The guesses of many words are therefore checked together, one array operation pe
 the words with a failing pair are merged exactly.
 
 Texts are normalised and split as the tokenizer's file states: NFC, lower case, white space dropped;
-contractions, runs of letters, single digits and runs of other characters are words.
+contractions, runs of letters, single digits and runs of other characters are words. Texts with characters
+that are too new for Python's tables are left to the ``tokenizers`` library.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from placekit.llm.byte_bpe import byte_characters
 from placekit.llm.storage import slices
@@ -58,6 +60,8 @@ class WordBpe:
         }
         self._characters = {byte: c for c, byte in byte_characters().items()}
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self._content = content
+        self._too_new: set[str] = set()  # stretches with characters that Python doesn't know
         self._tokens |= {i: token for token, i in self._added.items()}
         self._split_added = regex.compile("|".join(map(regex.escape, self._added)) or r"(?!)")
         self._prepare_checks()
@@ -226,7 +230,7 @@ class WordBpe:
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
         """(ids as little-endian unsigned 32-bit integers, decoded text) of each text."""
         parts = [self._parts(text) for text in texts]
-        for known in (self._chunks, self._words):
+        for known in (self._chunks, self._words, self._too_new):
             if len(known) > KNOWN:
                 known.clear()
         new = {part for found in parts for part in found if part not in self._chunks}
@@ -234,8 +238,17 @@ class WordBpe:
         self._learn(list(new - added))
         for i in added:
             self._chunks[i] = (array("I", [i]).tobytes(), self._tokens[i])
-        for found in parts:
-            yield self._joined([self._chunks[part] for part in found])
+        self._too_new.update(c for c in new - added if not c.isascii() and any(unicodedata.category(x) == "Cn" for x in c))
+        for text, found in zip(texts, parts):
+            if self._too_new and not self._too_new.isdisjoint(found):
+                ids = self._library.encode(text, add_special_tokens=False).ids
+                yield array("I", ids).tobytes(), self._library.decode(ids, skip_special_tokens=False)
+            else:
+                yield self._joined([self._chunks[part] for part in found])
+
+    @functools.cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_str(self._content.decode())
 
 
 @functools.lru_cache(maxsize=2)

@@ -142,3 +142,49 @@ def test_totals_follow_inserts_deletes_and_revisions(spark, tmp_path):
     assert [tuple(r) for r in totals.totals().collect()] == [("a", None, "v1", 2, 14)]
     assert totals.commit("three", deleted=rows(5, 9))
     assert totals.totals().count() == 0
+
+
+def test_estimates_give_way_to_exact_counts(spark, tmp_path):
+    from placekit.llm import jobs
+
+    rows = [("a", "x", "some words " * 5), ("a", "x", None), (None, "x", ""), ("a", None, "word"), ("a", None, "word")]
+    spark.createDataFrame(rows, "source string, lang string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    version = token_totals.tokenizer_version("byte_bpe_50k", tokenizer_file())
+    encode = byte_bpe(tokenizer_file()).ids
+    expected = {("a", "x", version, 2, len(encode(rows[0][2]))), (None, "x", version, 1, 0), ("a", None, version, 2, 2 * len(encode("word")))}
+    assert {tuple(r) for r in jobs.token_totals_by_source(spark, str(tmp_path)).collect()} == expected
+
+
+def test_word_bpe_knows_every_character():
+    library, own = _library("word_bpe_49k.json"), word_bpe(tokenizer_file("word_bpe_49k.json"))
+    for block in range(0, 0x110000, 1 << 14):
+        characters = [chr(c) for c in range(block, block + (1 << 14)) if not 0xD800 <= c < 0xE000]
+        texts = [f"a{c}B {c}" for c in characters]
+        for text, (ids, decoded), found in zip(texts, own.encode(texts), library.encode_batch(texts, add_special_tokens=False)):
+            assert ids == array("I", found.ids).tobytes(), ascii(text)
+            assert decoded == library.decode(found.ids, skip_special_tokens=False), ascii(text)
+
+
+def test_where_token_files_can_be_kept():
+    assert token_files.opened("file:///tmp/a")[1] == token_files.opened("/tmp/a")[1] == "/tmp/a"
+    store, path = token_files.opened("s3a://bucket/a?region=eu-west-1")
+    assert (store.type_name, path) == ("s3", "bucket/a")
+    with pytest.raises(ValueError, match="dbfs:/a"):
+        token_files.opened("dbfs:/a")
+
+
+def test_documents_encoded_with_word_bpe(spark):
+    from hashlib import sha256
+
+    from placekit.llm.word_bpe import encoded_documents
+
+    texts = [None, "", "Some words", "Some words", "x" * 300_000, "\u1c89 new"]
+    docs = spark.createDataFrame([(i % 5, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_tokens string")
+    library, expected = _library("word_bpe_49k.json"), []
+    for i, text in enumerate(texts):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        expected.append((i % 5, len(ids), sha256(array("I", ids).tobytes()).hexdigest(), sha256(decoded.encode()).hexdigest()))
+    content = tokenizer_file("word_bpe_49k.json")
+    assert sorted(map(tuple, encoded_documents(docs, content).collect())) == sorted(expected)
+    assert encoded_documents(docs.limit(0), content).count() == 0

@@ -3,6 +3,10 @@
 Five stages, each reading what the one before it has written: documents in no known language go,
 then those of low quality, then all but one of each group of near-duplicates; passages that repeat
 are cut out of the texts, and what is left is packed into sequences of tokens.
+
+Any column but ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars`` is passed on as it is, whatever its name. A null
+or empty text has no language, so its document goes in the first stage. An empty table passes all
+stages and gives no sequences.
 """
 
 from __future__ import annotations
@@ -40,24 +44,24 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Ids may be null or shared by different texts, so a document is known by its id and its text.
     """
-    docs = docs.withColumn("_print", F.xxhash64("text"))
+    docs = docs.select(F.xxhash64("text").alias("print"), F.struct("*").alias("document"))
+    doc_id = F.col("document.doc_id")
     # A null id comes last: it stands for a group only where there is no other.
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("_print").alias("print"))
-    groups = simhash.near_duplicates(spark, docs.select(key.alias("key"), "text"), "key", words_per_shingle=3, radius=3)
-    first = groups.where(F.col("key") == F.col("component_id")).select("key.id", "key.print").distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("_print") == F.col("print")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_print"]).drop("_print")
+    key = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), "print").alias("key")
+    texts = docs.select(key, F.col("document.text").alias("text"))
+    groups = simhash.near_duplicates(spark, texts, "key", words_per_shingle=3, radius=3)
+    first = groups.where(F.col("key") == F.col("component_id")).select("key.id", F.col("key.print").alias("of")).distinct()
+    kept = docs.join(first, doc_id.eqNullSafe(F.col("id")) & (F.col("print") == F.col("of")), "left_semi")
+    return kept.withColumn("id", doc_id).dropDuplicates(["id", "print"]).select("document.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that occur elsewhere too; those with no text left go."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
     cleaned = repeats.remove_repeats(
-        spark, docs.select("doc_id", "text", F.struct(*others).alias("others")), length=200, keep=("others",)
+        spark, docs.select("doc_id", "text", F.struct(*others).alias("others")), length=200, keep=("others",), whole_characters=True
     )
-    # A cut inside a character leaves bytes that are no text.
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cleaned = cleaned.select("doc_id", "others.*", F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(text).alias("text"))
+    cleaned = cleaned.select("doc_id", "others.*", F.col("kept").cast("string").alias("text"))
     return cleaned.where(F.trim("text") != "").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -29,7 +29,7 @@ from placekit.plans import cycles, lookup, upkeep
 from placekit.sources.registry import Registry, load_registry, read_declared
 from placekit.sources.schemas import ADDRESS_COORDS, GEOCODE_MISSES, LOOKUP_BACKLOG
 from placekit.sources.versioned import VersionedTable, new_run_folder
-from placekit.streaming import enrichment, feed, status
+from placekit.streaming import deletes, enrichment, feed, status
 
 
 def scope_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -482,3 +482,13 @@ def live_district_status(spark: SparkSession, data_dir: str) -> DataFrame:
     live = status.LiveStatus(spark, load_registry(spark, data_dir), f"{folder}/state")
     status.run(live, stream, f"{folder}/checkpoint")
     return live.report()
+
+
+def unrevived_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed: buildings that were deleted and not entered again within a day."""
+    reg = load_registry(spark, data_dir)
+    reg.address_changes  # validates the stored schema before streaming starts
+    report = deletes.DeleteReport(spark, reg.path("address_changes"), new_run_folder(spark, "unrevived_deletes"))
+    report.run()
+    report.close()
+    return report.reported()

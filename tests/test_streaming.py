@@ -188,3 +188,25 @@ def test_live_status_without_addresses_left(spark):
                      "NULL AS house_postfix, NULL AS post_index, TIMESTAMP '2026-01-01' AS changed_at")
     live.merge(gone, "b1")
     assert live.report().count() == 0
+
+
+def test_each_unrevived_delete_is_reported_once(spark, split_feed):
+    """The feed comes in five batches with a restart between them; nothing is reported before it is settled."""
+    from placekit.streaming.deletes import DeleteReport, unrevived_deletes
+
+    reg, parts = split_feed
+    source, folder = _stream_folder(spark, parts, 3), tempfile.mkdtemp(prefix="placekit-deletes-")
+    expected = rows_of(unrevived_deletes(reg.address_changes))
+    DeleteReport(spark, source, folder).run(files_per_trigger=1)
+    early = rows_of(DeleteReport(spark, source, folder).reported())
+    assert early and early <= expected
+    for p in parts[3:]:
+        for name in os.listdir(p):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(p, name), os.path.join(source, f"{os.path.basename(p)}-{name}"))
+    report = DeleteReport(spark, source, folder)
+    report.run(files_per_trigger=1)
+    assert rows_of(report.reported()) <= expected
+    report.close()
+    report.close()
+    assert rows_of(report.reported()) == expected

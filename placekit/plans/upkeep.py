@@ -43,18 +43,13 @@ def _write_once(table: VersionedTable, df: DataFrame, run_id: str) -> None:
         table.write(df, run_id)
 
 
-def coords_versions(ws: Workspace) -> VersionedTable:
-    """Rewritten versions of the coordinate table, which the cycles only append to."""
-    return VersionedTable(ws.spark, f"{ws.state_dir}/address_coords_versions", ADDRESS_COORDS)
-
-
 def merge_duplicates(ws: Workspace, run_id: str) -> DataFrame:
     """Merge each group of duplicate addresses into its smallest code, in every table.
 
     Returns the remaining addresses with the number of addresses merged into each.
     """
     address = ws.address.read(exclude_tag=run_id)
-    coords = ws.coords.read()
+    coords = ws.coords.read(exclude_batch=run_id)
     groups = linkage.address_duplicate_groups(ws.spark, address, coords)
     removed = _stored(
         ws,
@@ -65,7 +60,7 @@ def merge_duplicates(ws: Workspace, run_id: str) -> DataFrame:
     )
     merged = linkage.merge_into_survivors(address, removed)
     _write_once(ws.address, merged.drop("merged"), run_id)
-    _write_once(coords_versions(ws), linkage.point_at_survivors(coords, removed), run_id)
+    ws.coords.replace(linkage.point_at_survivors(coords, removed), run_id)
     _write_once(ws.export, linkage.point_at_survivors(ws.export.read(exclude_tag=run_id), removed), run_id)
     for ledger in (ws.ledger, ws.geocode_ledger):
         _write_once(ledger, ledger.read(exclude_tag=run_id).join(removed, "address_code", "left_anti"), run_id)
@@ -79,8 +74,8 @@ def refresh_moved_positions(ws: Workspace, run_id: str, backend, scope: Scope =
     A new position replaces all rows of its building. Buildings asked without success keep theirs
     and are listed in the workspace's ``unrefreshed_positions``.
     """
-    reg = ws.registry()
-    coords = reg.address_coords
+    coords = ws.coords.read(exclude_batch=run_id)
+    reg = ws.registry().with_tables(address_coords=coords)
     # Only an edited building can have another text, and only a stored position can be outdated.
     edited = reg.address.join(reg.address_changes.select("address_code"), "address_code", "left_semi").join(
         coords.select("address_code"), "address_code", "left_semi"
@@ -98,9 +93,7 @@ def refresh_moved_positions(ws: Workspace, run_id: str, backend, scope: Scope =
         ws, "refreshed_positions", GEOCODE_OUTCOMES, lookup.geocode_addresses(moved, backend), run_id
     )
     found = answers.where(F.col("status") == OK).select("address_code", "longitude", "latitude")
-    _write_once(
-        coords_versions(ws), coords.join(found, "address_code", "left_anti").unionByName(found), run_id
-    )
+    ws.coords.replace(coords.join(found, "address_code", "left_anti").unionByName(found), run_id)
     _stored(
         ws,
         "unrefreshed_positions",
@@ -108,7 +101,7 @@ def refresh_moved_positions(ws: Workspace, run_id: str, backend, scope: Scope =
         answers.where(F.col("status") != OK).select("address_code", "query", "status"),
         run_id,
     )
-    return coords_versions(ws).read()
+    return ws.coords.read()
 
 
 def geojson_features(points: DataFrame) -> DataFrame:

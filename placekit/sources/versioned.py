@@ -6,6 +6,7 @@ input before the write finishes. Every mutable table is therefore a folder of ve
     <root>/<table>/v000001-<token>/part-*.parquet, _SUCCESS
     <root>/<table>/c000002-<token>/part-*.parquet, _SUCCESS   (changed rows only)
     <root>/<table>/appends/<batch>-<token>/...          (append-only tables)
+    <root>/<table>/whole/000001-<batch>-<token>/...     (rewritten; later appends go to appends000001)
 
 A version counts only once Spark's committer has written ``_SUCCESS``, so a job that dies while
 writing leaves the previous version readable; the next attempt writes a new folder and nothing is
@@ -217,10 +218,11 @@ class VersionedTable:
 
 @dataclass
 class AppendOnlyTable:
-    """An append-only table: a base dataset plus committed append batches.
+    """A table that grows by appended batches: a base dataset plus the committed ones.
 
     Each batch has a caller-chosen id. A batch id that is already committed is not written
-    again, which makes replaying a batch a no-op.
+    again, which makes replaying a batch a no-op. Once in a while a batch may rewrite the table as a
+    whole; what was appended before then no longer counts, and later batches are added to it.
     """
 
     spark: SparkSession
@@ -228,44 +230,56 @@ class AppendOnlyTable:
     schema: T.StructType
     base: str | None = None
 
-    def _batches(self) -> list[tuple[str, str]]:
+    def _committed(self, root: str) -> list[tuple[str, str]]:
         fs = _FS(self.spark, self.folder)
-        root = f"{self.folder}/appends"
-        out = []
-        for name in fs.children(root):
-            full = f"{root}/{name}"
-            if fs.exists(f"{full}/_SUCCESS"):
-                out.append((name.rsplit("-", 1)[0], full))
-        return sorted(out)
+        names = sorted(fs.children(f"{self.folder}/{root}"))
+        return [(n.rsplit("-", 1)[0], f"{self.folder}/{root}/{n}") for n in names if fs.exists(f"{self.folder}/{root}/{n}/_SUCCESS")]
+
+    def _wholes(self) -> list[tuple[str, str, str]]:
+        """(number, batch, folder) of the times that the table was rewritten."""
+        return [(*name.split("-", 1), path) for name, path in self._committed("whole")]
+
+    def _appended(self) -> dict[str, list[tuple[str, str]]]:
+        """Appended batches by the number of the whole version that they extend; '' for the base."""
+        return {n: self._committed(f"appends{n}") for n in ("", *(n for n, _, _ in self._wholes()))}
 
     def committed_batches(self) -> list[str]:
-        return [b for b, _ in self._batches()]
+        return sorted([b for batches in self._appended().values() for b, _ in batches] + [b for _, b, _ in self._wholes()])
 
     def read(self, exclude_batch: str | None = None) -> DataFrame:
-        """Base rows plus every committed batch (except ``exclude_batch``: the table as it
+        """The table with every committed batch (except ``exclude_batch``: the table as it
         was before that batch was appended)."""
-        batches = [p for b, p in self._batches() if b != exclude_batch]
-        paths = ([self.base] if self.base else []) + batches
+        number, base = "", self.base
+        for n, batch, path in self._wholes():
+            if batch != exclude_batch:
+                number, base = n, path
+        paths = ([base] if base else []) + [p for b, p in self._committed(f"appends{number}") if b != exclude_batch]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        for p in paths[:1]:
-            check_schema(self.spark.read.parquet(p).schema, self.schema, p)
+        check_schema(self.spark.read.parquet(paths[0]).schema, self.schema, paths[0])
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read_batch(self, batch_id: str) -> DataFrame:
         """The rows of one committed batch."""
-        paths = [p for b, p in self._batches() if b == batch_id]
+        paths = [p for batches in self._appended().values() for b, p in batches if b == batch_id]
         if not paths:
             raise KeyError(f"no committed batch {batch_id!r} in {self.folder}")
         return self.spark.read.schema(self.schema).parquet(paths[-1])
 
     def append(self, df: DataFrame, batch_id: str) -> str | None:
         """Append ``df`` as batch ``batch_id``; returns its folder, or None if already there."""
+        return self._write(df, batch_id, f"appends{max((n for n, _, _ in self._wholes()), default='')}/")
+
+    def replace(self, df: DataFrame, batch_id: str) -> str | None:
+        """Make ``df``, which may read the table, all that the table holds, unless the batch is committed."""
+        return self._write(df, batch_id, f"whole/{len(self._wholes()) + 1:06d}-")
+
+    def _write(self, df: DataFrame, batch_id: str, place: str) -> str | None:
         if not re.fullmatch(r"[A-Za-z0-9_.]+", batch_id):
             raise ValueError(f"batch id must be alphanumeric: {batch_id!r}")
         if batch_id in self.committed_batches():
             return None
         check_schema(df.schema, self.schema, self.folder)
-        path = f"{self.folder}/appends/{batch_id}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.folder}/{place}{batch_id}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         return path

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from placekit.operators.changes import version_diff
@@ -35,7 +36,7 @@ def test_merge_leaves_no_removed_address_and_a_rerun_changes_nothing(spark, sf00
     assert merged.count() + merged.agg(F.sum("merged")).first()[0] == before
     removed = codes(spark.read.parquet(f"{tmp_path}/removed_addresses/appends/*"))
     assert removed
-    for table in (ws.address, ws.export, ws.ledger, ws.geocode_ledger, upkeep.coords_versions(ws)):
+    for table in (ws.address, ws.export, ws.ledger, ws.geocode_ledger, ws.coords):
         assert not removed & codes(table.read())
     assert ws.export.read().count() == exported
     upkeep.merge_duplicates(ws, "m1")
@@ -43,6 +44,29 @@ def test_merge_leaves_no_removed_address_and_a_rerun_changes_nothing(spark, sf00
     assert upkeep.merge_duplicates(ws, "m2").agg(F.sum("merged")).first()[0] == 0
 
 
+@pytest.mark.parametrize("order", ["mrc", "cmr", "rcm", "rmc"])
+def test_upkeep_and_cycles_share_their_coordinates(spark, sf0001, tmp_path, order):
+    """No step names an address that was merged away or brings back a position that was replaced."""
+    ws, backend = cycles.Workspace(spark, sf0001, str(tmp_path)), lookup.StandInBackend()
+    steps = {
+        "m": lambda: upkeep.merge_duplicates(ws, "m1"),
+        "r": lambda: upkeep.refresh_moved_positions(ws, "r1", backend),
+        "c": lambda: cycles.geocode_step(ws, "c1", backend),
+    }
+    before = ws.coords.read().distinct()
+    for step in order + order[::-1]:  # again: steps that are done change nothing
+        steps[step]()
+    removed = codes(spark.read.parquet(f"{tmp_path}/removed_addresses/appends/*"))
+    after = ws.coords.read()
+    assert removed and not removed & codes(after)
+    answers = spark.read.parquet(f"{tmp_path}/refreshed_positions/appends/*").where("status = 'ok'")
+    survivors = spark.read.parquet(f"{tmp_path}/removed_addresses/appends/*")
+    moved = answers.join(survivors.select("address_code"), "address_code", "left_anti").join(survivors.selectExpr("survivor AS address_code"), "address_code", "left_anti")
+    old = before.join(moved.select("address_code"), "address_code", "left_semi").join(moved, ["address_code", "longitude", "latitude"], "left_anti")
+    assert moved.count() and not after.join(old, ["address_code", "longitude", "latitude"], "left_semi").count()
+    assert codes(ws.geocode_outcomes.read().where("status = 'ok'")) - removed <= codes(after)
+
+
 def test_version_diff_compares_exactly(spark):
     before = spark.createDataFrame(
         [(1, 5, 7, None, "1"), (2, 5, 8, "", None), (3, None, None, None, None), (4, 5, 1, "a", "2")], ADDRESS

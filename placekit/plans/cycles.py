@@ -35,12 +35,14 @@ from placekit.sources.schemas import (
     GEOCODE_COUNTERS,
     GEOCODE_MISSES,
     GEOCODE_OUTCOMES,
+    LOOKUP_BACKLOG,
     LOOKUP_FAILURES,
     NOT_FOUND,
     OK,
     POSTAL_COUNTERS,
     POSTAL_MISSES,
     POSTAL_OUTCOMES,
+    STREETS,
 )
 from placekit.sources.versioned import AppendOnlyTable, VersionedTable, _FS
 
@@ -90,6 +92,10 @@ class Workspace:
     def address(self) -> VersionedTable:
         return self._versioned("address", ADDRESS)
 
+    @property
+    def streets(self) -> VersionedTable:
+        return self._versioned("streets", STREETS)
+
     @property
     def ledger(self) -> VersionedTable:
         return self._versioned("postal_misses", POSTAL_MISSES)
@@ -99,6 +105,11 @@ class Workspace:
         """The geocoding texts that found nothing, for cycles that remember them."""
         return self._versioned("geocode_misses", GEOCODE_MISSES)
 
+    @property
+    def backlog(self) -> VersionedTable:
+        """Since when addresses wait for a lookup."""
+        return self._versioned("lookup_backlog", LOOKUP_BACKLOG)
+
     @property
     def export(self) -> VersionedTable:
         return self._versioned("address_export", ADDRESS_EXPORT)
@@ -136,6 +147,7 @@ class Workspace:
         """The registry as it stands: current versions of the mutable tables."""
         return Registry(self.spark, self.data_dir).with_tables(
             address=self.address.read(),
+            streets=self.streets.read(),
             address_coords=self.coords.read(),
             postal_misses=self.ledger.read(),
             address_export=self.export.read(),

@@ -8,6 +8,8 @@ written result read back from storage.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,13 @@ from placekit.operators import (
     linkage,
     model,
     nearest,
+    outlines,
     quality,
     quota,
     reports,
     similar,
 )
-from placekit.plans import cycles, lookup, upkeep
+from placekit.plans import cycles, lookup, map_layout, upkeep
 from placekit.sources.registry import Registry, load_registry, read_declared
 from placekit.sources.schemas import ADDRESS_COORDS, GEOCODE_MISSES, LOOKUP_BACKLOG
 from placekit.sources.versioned import VersionedTable, new_run_folder
@@ -492,3 +495,35 @@ def unrevived_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     report.run()
     report.close()
     return report.reported()
+
+
+def coords_by_map_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out the coordinates for maps and fetch those of one town from there."""
+    layout = map_layout.MapLayout(spark, new_run_folder(spark, "coords_by_map_window"))
+    layout.write(load_registry(spark, data_dir).address_coords)
+    return layout.window(west=44.1, south=56.1, east=44.2, north=56.15)
+
+
+def district_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corners of every district's outline on a map."""
+    return outlines.district_outlines(load_registry(spark, data_dir))
+
+
+def update_lookup_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write down since when each lookup of the cycle that starts in 2027 has been waiting."""
+    ws = _workspace(spark, data_dir, "update_lookup_backlog")
+    log, start = ws.backlog, datetime(2027, 1, 1, tzinfo=timezone.utc)
+    waiting = upkeep.update_lookup_backlog(_pending_calls(ws.registry()), log.read(), start)
+    log.write(waiting.select(*LOOKUP_BACKLOG.names), "start")
+    return log.read().select("step", "address_code", "pending_since")
+
+
+def undo_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take back the bulk import of June 2026."""
+    june, july = (datetime(2026, month, 1, tzinfo=timezone.utc) for month in (6, 7))
+    return upkeep.undo_edits(_workspace(spark, data_dir, "undo_import"), "undo", "bulk_import", june, july)
+
+
+def merge_duplicate_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the buildings of streets with several codes to the code that stays."""
+    return upkeep.merge_streets(_workspace(spark, data_dir, "merge_duplicate_streets"), "merge")

@@ -7,22 +7,26 @@ reads its inputs as they were before that run, so a rerun after a stop ends in t
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placekit.functions.text import geocode_query
-from placekit.operators import changes, hierarchy, linkage
+from placekit.operators import changes, hierarchy, linkage, reports
 from placekit.operators.hierarchy import DEFAULT_SCOPE, Scope
 from placekit.plans import lookup
 from placekit.plans.cycles import Workspace
-from placekit.sources.schemas import ADDRESS_COORDS, GEOCODE_OUTCOMES, OK
+from placekit.sources.schemas import ADDRESS, ADDRESS_CHANGES, ADDRESS_COORDS, GEOCODE_OUTCOMES, OK
 from placekit.sources.versioned import AppendOnlyTable, VersionedTable, _FS
 
 REMOVED_ADDRESSES = T.StructType(
     [T.StructField("address_code", T.LongType(), True), T.StructField("survivor", T.LongType(), True)]
 )
+REMOVED_STREETS = T.StructType(
+    [T.StructField("street_code", T.LongType(), True), T.StructField("survivor", T.LongType(), True)]
+)
 MAP_POINTS = T.StructType(
     [
         *ADDRESS_COORDS.fields,
@@ -104,6 +108,58 @@ def refresh_moved_positions(ws: Workspace, run_id: str, backend, scope: Scope =
     return ws.coords.read()
 
 
+def update_lookup_backlog(waiting: DataFrame, backlog: DataFrame, cycle_start: datetime) -> DataFrame:
+    """(step, address_code, pending_since) of all lookups in ``waiting`` (step, address_code).
+
+    A lookup keeps the earliest known start of its wait; one that is new to ``backlog`` starts now.
+    Lookups that no longer wait are gone, so that they start anew if they come back.
+    """
+    since = backlog.groupBy("step", "address_code").agg(F.min("pending_since").alias("pending_since"))
+    return waiting.select("step", "address_code").distinct().join(since, ["step", "address_code"], "left").select(
+        "step", "address_code", F.coalesce("pending_since", F.lit(cycle_start)).alias("pending_since")
+    )
+
+
+def undo_edits(ws: Workspace, run_id: str, editor: str, start: datetime, end: datetime) -> DataFrame:
+    """Take back what one editor did from ``start`` up to ``end``; return what that changes in the addresses.
+
+    The corrected addresses become a new version. The withdrawn edits are listed in the workspace's
+    ``withdrawn_edits``, for later merges of the feed to leave them out.
+    """
+    feed = ws.registry().address_changes
+    own = F.coalesce((F.col("editor") == editor) & (F.col("changed_at") >= start) & (F.col("changed_at") < end), F.lit(False))
+    withdrawn = _stored(ws, "withdrawn_edits", ADDRESS_CHANGES, changes.distinct_changes(feed.where(own)), run_id)
+    address = ws.address.read(exclude_tag=run_id)
+    _write_once(ws.address, changes.apply_address_changes(address, feed.where(~own)), run_id)
+    # Only buildings with withdrawn edits can differ.
+    touched = withdrawn.select("address_code").distinct()
+    address, feed = (df.join(touched, "address_code", "left_semi") for df in (address, feed))
+    return changes.version_diff(
+        changes.apply_address_changes(address, feed), changes.apply_address_changes(address, feed.where(~own))
+    )
+
+
+def merge_streets(ws: Workspace, run_id: str) -> DataFrame:
+    """Merge streets that a town holds under several codes; return the addresses with the surviving codes.
+
+    The street with the smallest code that is not retired survives. The removed ones and their
+    survivors are listed in the workspace's ``removed_streets``, for edits that still name them.
+    """
+    streets = ws.streets.read(exclude_tag=run_id)
+    prefix = F.coalesce(F.trim("street_prefix"), F.lit("")).alias("prefix")
+    same = ["town_code", "canonical_name", "prefix"]
+    names = reports.normalized_street_names(streets).join(streets.select("street_code", prefix), "street_code")
+    names = names.where("town_code IS NOT NULL AND canonical_name != ''")
+    first = F.min(F.struct("is_retired", "street_code")).alias("first")
+    survivors = names.groupBy(*same).agg(first, F.count("*").alias("n")).where("n > 1").select(*same, F.col("first.street_code").alias("survivor"))
+    removed = names.join(survivors, same).where("street_code != survivor").select("street_code", "survivor")
+    removed = _stored(ws, "removed_streets", REMOVED_STREETS, removed, run_id)
+    moved = ws.address.read(exclude_tag=run_id).join(removed, "street_code", "left")
+    _write_once(ws.address, moved.withColumn("street_code", F.coalesce("survivor", "street_code")).select(*ADDRESS.names), run_id)
+    _write_once(ws.streets, streets.join(removed, "street_code", "left_anti"), run_id)
+    return ws.address.read()
+
+
 def geojson_features(points: DataFrame) -> DataFrame:
     """One GeoJSON feature per point, as text in the column ``value``."""
     feature = F.struct(

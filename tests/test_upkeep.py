@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from placekit.operators.changes import version_diff
+from placekit.operators.changes import apply_address_changes, version_diff
 from placekit.plans import cycles, lookup, upkeep
 from placekit.sources import versioned
-from placekit.sources.schemas import ADDRESS, FAILED_STATUSES, POSTAL_MISSES
+from placekit.sources.schemas import ADDRESS, FAILED_STATUSES, LOOKUP_BACKLOG, POSTAL_MISSES
+from tests.sqlcheck import rows_of
 
 
 def codes(df) -> set:
@@ -121,3 +123,47 @@ def test_changed_rows_read_like_whole_versions(spark, tmp_path, monkeypatch):
         assert dict(map(tuple, table.read().collect())) == expected
         assert dict(map(tuple, table.read(exclude_tag=f"t{i + 1}").collect())) == before
     assert any(p.name.startswith("v000004") for p in (tmp_path / "ledger").iterdir())
+
+
+def test_merged_streets_are_gone_and_listed(spark, sf0001, tmp_path):
+    ws = cycles.Workspace(spark, sf0001, str(tmp_path))
+    before = ws.address.read().count(), ws.streets.read().count()
+    merged = upkeep.merge_streets(ws, "s1")
+    removed = spark.read.parquet(f"{tmp_path}/removed_streets/appends/*")
+    gone = {r.street_code for r in removed.collect()}
+    assert gone and merged.count() == before[0]
+    assert ws.streets.read().count() == before[1] - len(gone)
+    for table in (merged, ws.streets.read(), ws.registry().streets, removed.selectExpr("survivor AS street_code")):
+        assert not gone & {r.street_code for r in table.select("street_code").collect()}
+    upkeep.merge_streets(ws, "s1")
+    assert ws.address.version_count() == ws.streets.version_count() == 1
+    upkeep.merge_streets(ws, "s2")
+    assert ws.streets.read().count() == before[1] - len(gone)
+
+
+def test_undone_edits_leave_everyone_elses(spark, sf0001, tmp_path):
+    ws = cycles.Workspace(spark, sf0001, str(tmp_path))
+    address, feed = ws.address.read(), ws.registry().address_changes
+    start, end = datetime(2026, 6, 1, tzinfo=timezone.utc), datetime(2026, 7, 1, tzinfo=timezone.utc)
+    corrections = upkeep.undo_edits(ws, "u1", "bulk_import", start, end)
+    withdrawn = spark.read.parquet(f"{tmp_path}/withdrawn_edits/appends/*")
+    assert withdrawn.count() == withdrawn.select("change_id").distinct().count() > 0
+    before = apply_address_changes(address, feed)
+    after = apply_address_changes(address, feed.join(withdrawn, "change_id", "left_anti"))
+    corrected = before.join(corrections, "address_code", "left_anti").unionByName(
+        corrections.where("change != 'delete'").select(*before.columns)
+    )
+    assert rows_of(corrected) == rows_of(after) == rows_of(ws.address.read())
+
+
+def test_backlog_starts_empty_and_keeps_what_it_knows(spark):
+    day = lambda n: datetime(2026, 1, n, tzinfo=timezone.utc)
+    waiting = spark.createDataFrame([("a", 1), ("b", 1), ("a", 2), ("a", 2)], "step string, address_code long")
+    none = spark.createDataFrame([], LOOKUP_BACKLOG)
+    first = upkeep.update_lookup_backlog(waiting, none, day(5))
+    assert {r.pending_since.astimezone(timezone.utc) for r in first.collect()} == {day(5)} and first.count() == 3
+    known = spark.createDataFrame([(1, "a", day(3)), (1, "a", day(2)), (1, "a", None), (1, "b", None), (9, "a", day(1))], LOOKUP_BACKLOG)
+    second = upkeep.update_lookup_backlog(waiting, known, day(5))
+    found = {(r.step, r.address_code): r.pending_since.astimezone(timezone.utc).day for r in second.collect()}
+    assert found == {("a", 1): 2, ("b", 1): 5, ("a", 2): 5}
+    assert rows_of(upkeep.update_lookup_backlog(waiting, second.select(*LOOKUP_BACKLOG.names), day(9))) == rows_of(second)

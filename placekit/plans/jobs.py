@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from placekit.operators import (
     activity,
     changes,
+    clusters,
     coords,
     hierarchy,
     incremental,
@@ -527,3 +528,9 @@ def undo_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_duplicate_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the buildings of streets with several codes to the code that stays."""
     return upkeep.merge_streets(_workspace(spark, data_dir, "merge_duplicate_streets"), "merge")
+
+
+def building_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Built-up areas with at least five buildings around each of their cores."""
+    reg = load_registry(spark, data_dir)
+    return clusters.building_clusters(spark, reg.address_coords, reg.address)

@@ -269,11 +269,11 @@ def postal_step(ws: Workspace, cycle_id: str, backend) -> DataFrame:
 
 
 def backfill_step(ws: Workspace, cycle_id: str) -> None:
-    """Fill empty export codes from the addresses as the postal step left them."""
+    """Fill empty export codes from the addresses as the postal step left them; store only the rows that are filled."""
     if cycle_id not in ws.export.committed_tags():
-        ws.export.write(
-            incremental.backfill_export(ws.export.read(), ws.address.read()), cycle_id
-        )
+        empty = ws.export.read().where("post_index IS NULL")
+        filled = incremental.backfill_export(empty, ws.address.read()).where("post_index IS NOT NULL")
+        ws.export.write_changes(filled, cycle_id)
 
 
 def enrichment_cycle(

@@ -10,7 +10,7 @@ language in which its words are most probable.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,40 +21,47 @@ from pyspark.sql import functions as F
 
 from placekit.llm.storage import slices, stored
 
-LONGEST_PIECE = 5
-#: Bytes of a word that are scored as one; longer ones fall into several such stretches.
-STRETCH = 24
+#: Bytes of a stretch without a place to cut it; only unbroken runs of letters get this long.
+LONGEST_STRETCH = 4096
+#: Places of words that are worked on at once, times languages.
+CELLS = 1 << 20
 #: Words that a worker remembers with their scores.
 KNOWN = 400_000
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
+#: Follows a word's last byte.
+END = 256
 
 
 def vocabulary_pieces(tokens: list[bytes]) -> list[bytes]:
-    """The pieces to build words from: the vocabulary's short entries and every single byte."""
-    return sorted({t for t in tokens if 0 < len(t) <= LONGEST_PIECE} | {bytes([b]) for b in range(256)})
+    """The pieces to build words from: every single byte and every entry that can occur in a word.
+
+    Words are lower-cased and begin with their only space.
+    """
+    words = (t for t in tokens if t and b" " not in t[1:] and t == t.lower())
+    return sorted({*words, *(bytes([b]) for b in range(256))})
 
 
 def words_of(text: str) -> list[str]:
     return text.lower().split()
 
 
-class PieceTable:
-    """The numbers of many pieces at once, from their bytes as one integer with the size on top.
+class KeyTable:
+    """The places of many integers in a list of distinct ones.
 
-    Pieces lie in a hash table. Those displaced by another one lie in a second table with another
+    They lie in a hash table. Those displaced by another one lie in a second table with another
     multiplier, and so on; usually two or three hold them all.
     """
 
     BITS = 20
 
-    def __init__(self, pieces: list[bytes]):
-        self._keys = np.array([int.from_bytes(p, "little") | len(p) << 56 for p in pieces] + [0], np.uint64)
+    def __init__(self, keys: list[int]):
+        self._keys = np.array([*keys, (1 << 64) - 1], np.uint64)
         self._tables: list[tuple[np.uint64, np.ndarray]] = []
-        left, multipliers = np.arange(len(pieces)), np.random.default_rng(1)
+        left, multipliers = np.arange(len(keys)), np.random.default_rng(1)
         while len(left):
             multiplier = np.uint64(int(multipliers.integers(1 << 62, 1 << 63)) | 1)
-            table = np.full(1 << self.BITS, len(pieces), np.int32)
+            table = np.full(1 << self.BITS, len(keys), np.int32)
             places = self._places(self._keys[left], multiplier)
             table[places] = left
             self._tables.append((multiplier, table))
@@ -64,59 +71,99 @@ class PieceTable:
         return (keys * multiplier) >> np.uint64(64 - self.BITS)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's piece, or the number of pieces where there is none."""
+        """Each key's place, or the number of keys where there is none."""
         found = np.full(keys.shape, len(self._keys) - 1, np.int32)
         for multiplier, table in self._tables:
-            piece = table[self._places(keys, multiplier)]
-            np.copyto(found, piece, where=self._keys[piece] == keys)
+            place = table[self._places(keys, multiplier)]
+            np.copyto(found, place, where=self._keys[place] == keys)
         return found
 
 
+class Cutter:
+    """Cuts words wherever no piece holds both of the bytes that meet there.
+
+    No way to build a word crosses such a place, so the sums of the stretches multiply to the word's.
+    """
+
+    def __init__(self, pieces: list[bytes]):
+        self._joined = np.zeros((256, 256), bool)
+        for piece in pieces:
+            data = np.frombuffer(piece, np.uint8)
+            self._joined[data[:-1], data[1:]] = True
+
+    def cut(self, words: list[str]) -> tuple[np.ndarray, list[bytes]]:
+        """All words' stretches in order, and the number of each word's first one."""
+        encoded = [b" " + word.encode("utf-8", "replace") for word in words]
+        data = b"".join(encoded)
+        text = np.frombuffer(data, np.uint8)
+        begins = np.cumsum([0, *map(len, encoded)])
+        apart = np.ones(len(text) + 1, bool)
+        apart[1:-1] = ~self._joined[text[:-1], text[1:]]
+        apart[begins] = True
+        cuts = np.flatnonzero(apart)
+        for long in np.flatnonzero(np.diff(cuts) > LONGEST_STRETCH):
+            apart[cuts[long] : cuts[long + 1] : LONGEST_STRETCH] = True
+        cuts = np.flatnonzero(apart)
+        places = cuts.tolist()
+        return np.searchsorted(cuts, begins[:-1]), [data[a:b] for a, b in zip(places, places[1:])]
+
+
+@dataclass
+class Block:
+    """Stretches of similar length with the pieces found in them, as steps from place to place.
+
+    A step is (start, end, rows, pieces): in the stretches ``rows``, these pieces lie between two places.
+    """
+
+    numbers: np.ndarray
+    lengths: np.ndarray
+    steps: Iterator[tuple[int, int, np.ndarray, np.ndarray]]
+
+    def sums(self, log_chance: Callable[[np.ndarray, np.ndarray], np.ndarray], *shape: int) -> np.ndarray:
+        """Logarithms of the sums over all ways to reach each place, as [place, stretch, ...]."""
+        reached = np.full((self.lengths[0] + 1, len(self.lengths), *shape), -np.inf)
+        reached[0] = 0
+        for start, end, rows, pieces in self.steps:
+            reached[end, rows] = np.logaddexp(reached[end, rows], reached[start, rows] + log_chance(rows, pieces))
+        return reached
+
+
 class Lattice:
-    """All ways to build words from pieces, for words of one length at a time."""
+    """Finds all pieces at all places of many stretches, by walking down a trie from each place."""
 
     def __init__(self, pieces: list[bytes]):
-        self._table, self._none = PieceTable(pieces), len(pieces)
-
-    def by_length(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(word numbers, pieces) with pieces[w, i, k] for the k + 1 bytes from i on."""
-        numbers, parts = defaultdict(list), defaultdict(list)
-        for number, word in enumerate(words):
-            data = b" " + word.encode("utf-8", "replace")
-            for start in range(0, len(data), STRETCH):
-                part = data[start : start + STRETCH]
-                numbers[len(part)].append(number)
-                parts[len(part)].append(part)
-        for length, members in parts.items():
-            text = np.frombuffer(b"".join(members), np.uint8).reshape(-1, length).astype(np.uint64)
-            found = np.full((len(members), length, LONGEST_PIECE), self._none, np.int32)
-            keys = np.zeros_like(text)
-            for size in range(1, min(LONGEST_PIECE, length) + 1):
-                keys = keys[:, : length + 1 - size] | text[:, size - 1 :] << np.uint64(8 * size - 8)
-                found[:, : length + 1 - size, size - 1] = self._table.find(keys | np.uint64(size << 56))
-            yield np.array(numbers[length]), found
-
-
-def forward(chances: np.ndarray) -> np.ndarray:
-    """Sums over the ways to reach each place, from chances[word, start, size - 1, ...]."""
-    length = chances.shape[1]
-    reached = np.zeros((chances.shape[0], length + 1, *chances.shape[3:]))
-    reached[:, 0] = 1
-    for end in range(1, length + 1):
-        for size in range(1, min(LONGEST_PIECE, end) + 1):
-            reached[:, end] += reached[:, end - size] * chances[:, end - size, size - 1]
-    return reached
-
-
-def backward(chances: np.ndarray) -> np.ndarray:
-    """Sums over the ways to go on from each place to the word's end."""
-    length = chances.shape[1]
-    rest = np.zeros((chances.shape[0], length + 1))
-    rest[:, length] = 1
-    for start in range(length - 1, -1, -1):
-        for size in range(1, min(LONGEST_PIECE, length - start) + 1):
-            rest[:, start] += rest[:, start + size] * chances[:, start, size - 1]
-    return rest
+        nodes = list(dict.fromkeys(piece[:size] for piece in pieces for size in range(1, len(piece) + 1)))
+        self._none, self._root = len(nodes), len(nodes) + 1
+        number = {b"": self._root} | {node: i for i, node in enumerate(nodes)}
+        self._next = KeyTable([number[node[:-1]] << 9 | node[-1] for node in nodes])
+        self._piece = np.full(len(nodes), -1, np.int32)
+        self._piece[[number[piece] for piece in pieces]] = np.arange(len(pieces))
+
+    def blocks(self, stretches: list[bytes], cells: int) -> Iterator[Block]:
+        """The stretches in blocks of at most ``cells`` places, or one stretch, the longest first."""
+        order = sorted(range(len(stretches)), key=lambda i: -len(stretches[i]))
+        while order:
+            longest = len(stretches[order[0]])
+            size = max(1, cells // longest)
+            part, order = order[:size], order[size:]
+            lengths = np.array([len(stretches[i]) for i in part])
+            text = np.full((len(part), longest), END, np.uint64)
+            text[np.arange(longest) < lengths[:, None]] = np.frombuffer(b"".join(stretches[i] for i in part), np.uint8)
+            yield Block(np.array(part), lengths, self._steps(np.ascontiguousarray(text.T), lengths))
+
+    def _steps(self, text: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        for start in range(len(text)):
+            rows = np.arange(np.count_nonzero(lengths > start))
+            nodes = np.full(len(rows), self._root)
+            for end in range(start + 1, len(text) + 1):
+                nodes = self._next.find(nodes.astype(np.uint64) << np.uint64(9) | text[end - 1, rows])
+                on = nodes != self._none
+                rows, nodes = rows[on], nodes[on]
+                if not len(rows):
+                    break
+                pieces = self._piece[nodes]
+                whole = pieces >= 0
+                yield start, end, rows[whole], pieces[whole]
 
 
 @dataclass
@@ -127,33 +174,34 @@ class LanguageModel:
     pieces: list[bytes]
     chances: np.ndarray
 
-    def padded(self) -> np.ndarray:
-        return np.vstack((self.chances, np.zeros((1, self.chances.shape[1]))))
+    def logs(self) -> np.ndarray:
+        with np.errstate(divide="ignore"):
+            return np.log(self.chances)
 
 
 def _shares(model: LanguageModel):
-    """One round's expected piece counts over rows (language number, word, n)."""
+    """One round's expected piece counts over rows (language number, stretch, n)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chances, lattice = model.padded(), Lattice(model.pieces)
-        total = np.zeros((len(model.languages), len(chances)))
+        logs, lattice = model.logs(), Lattice(model.pieces)
+        total = np.zeros(logs.shape)
         for batch in batches:
             languages, times = batch.column(0).to_numpy(), batch.column(2).to_numpy()
-            for numbers, found in lattice.by_length(batch.column(1).to_pylist()):
-                for start in range(0, len(numbers), 4096):
-                    part, of = found[start : start + 4096], numbers[start : start + 4096]
-                    own = languages[of]
-                    chance = chances[part, own[:, None, None]]
-                    reached, rest = forward(chance), backward(chance)
-                    share = chance * reached[:, :-1, None]
-                    for size in range(1, min(LONGEST_PIECE, part.shape[1]) + 1):
-                        share[:, : part.shape[1] + 1 - size, size - 1] *= rest[:, size:]
-                    share *= (times[of] / rest[:, 0])[:, None, None]
-                    place = own[:, None, None] * total.shape[1] + part
-                    total += np.bincount(place.ravel(), share.ravel(), total.size).reshape(total.shape)
-        language, piece = np.nonzero(total[:, :-1])
+            for block in lattice.blocks(batch.column(1).to_pylist(), CELLS):
+                own, n = languages[block.numbers], times[block.numbers]
+                block.steps = list(block.steps)
+                reached = block.sums(lambda rows, pieces: logs[pieces, own[rows]])
+                rest = np.full(reached.shape, -np.inf)
+                whole = reached[block.lengths, np.arange(len(own))]
+                rest[block.lengths, np.arange(len(own))] = 0
+                for start, end, rows, pieces in reversed(block.steps):
+                    onward = logs[pieces, own[rows]] + rest[end, rows]
+                    rest[start, rows] = np.logaddexp(rest[start, rows], onward)
+                    share = np.exp(reached[start, rows] + onward - whole[rows]) * n[rows]
+                    np.add.at(total.reshape(-1), pieces * np.int64(total.shape[1]) + own[rows], share)
+        piece, language = np.nonzero(total)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(language), pa.array(piece), pa.array(total[language, piece])], ["language", "piece", "n"]
+            [pa.array(language), pa.array(piece), pa.array(total[piece, language])], ["language", "piece", "n"]
         )
 
     return run
@@ -202,19 +250,23 @@ def fit(
         return model
     numbers = {name: i for i, name in enumerate(languages)}
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cutter = Cutter(pieces)
         for batch in batches:
             for part in slices(batch, 1):
-                counts = Counter()
-                for name, words in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    counts.update((numbers[name], word) for word in words_of(words))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k[0] for k in counts], pa.int64()), pa.array([k[1] for k in counts], pa.string()),
-                     pa.array(counts.values(), pa.int64())], ["language", "word", "n"],
-                )
-
-    words = labelled.mapInArrow(count_words, "language long, word string, n long")
-    words = stored(spark, words.groupBy("language", "word").agg(F.sum("n").alias("n")), "language-words")
+                words = defaultdict(Counter)
+                for name, of_text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    words[numbers[name]].update(words_of(of_text))
+                for language, counts in words.items():
+                    firsts, stretches = cutter.cut(list(counts))
+                    times = np.repeat(list(counts.values()), np.diff(firsts, append=len(stretches)))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(times), language)), pa.array(stretches, pa.binary()), pa.array(times, pa.int64())],
+                        ["language", "stretch", "n"],
+                    )
+
+    words = labelled.mapInArrow(count_stretches, "language long, stretch binary, n long")
+    words = stored(spark, words.groupBy("language", "stretch").agg(F.sum("n").alias("n")), "language-words")
     for _ in range(rounds):
         shares = words.mapInArrow(_shares(model), "language long, piece long, n double")
         found = shares.groupBy("language", "piece").agg(F.sum("n").alias("n")).toArrow()
@@ -228,18 +280,25 @@ class Scorer:
     """Predicts the language of texts; remembers the scores of words it has seen."""
 
     def __init__(self, model: LanguageModel):
-        self._model, self._lattice, self._chances = model, Lattice(model.pieces), model.padded()
+        self._model, self._logs = model, model.logs()
+        self._cutter, self._lattice = Cutter(model.pieces), Lattice(model.pieces)
         self._known: dict[str, int] = {}
         self._scores = np.zeros((0, len(model.languages)))
 
+    def log_chances(self, words: list[str]) -> np.ndarray:
+        """The logarithm of each word's probability in each language."""
+        firsts, stretches = self._cutter.cut(words)
+        distinct: dict[bytes, int] = {}
+        numbers = [distinct.setdefault(stretch, len(distinct)) for stretch in stretches]
+        scores = np.zeros((len(distinct), len(self._model.languages)))
+        for block in self._lattice.blocks(list(distinct), CELLS // max(1, scores.shape[1])):
+            reached = block.sums(lambda rows, pieces: self._logs[pieces], scores.shape[1])
+            scores[block.numbers] = reached[block.lengths, np.arange(len(block.lengths))]
+        return np.add.reduceat(scores[numbers], firsts) if words else scores
+
     def _learn(self, words: list[str]) -> None:
-        scores = np.zeros((len(words), len(self._model.languages)))
-        for numbers, found in self._lattice.by_length(words):
-            for start in range(0, len(numbers), 4096):
-                part = forward(self._chances[found[start : start + 4096]])[:, -1]
-                np.add.at(scores, numbers[start : start + 4096], np.log(part))
         self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
-        self._scores = np.concatenate((self._scores, scores))
+        self._scores = np.concatenate((self._scores, self.log_chances(words)))
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """(language, its share of the probability) of each text."""

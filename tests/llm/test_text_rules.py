@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import random
 from collections import Counter
 
@@ -80,10 +81,58 @@ def test_a_sample_keeps_rare_languages(spark):
     assert len(language._sampled(spark, marked, 5)[1].select("lang").distinct().collect()) == 22
 
 
+def _sum_of_ways(word: bytes, chances: dict[bytes, float]) -> float:
+    """The probability of a word, by trying every piece that it can begin with."""
+
+    @functools.cache
+    def ways(rest: bytes) -> float:
+        if not rest:
+            return 1.0
+        return sum(chances.get(rest[:size], 0.0) * ways(rest[size:]) for size in range(1, len(rest) + 1))
+
+    return ways(word)
+
+
 def test_a_words_probability_sums_over_all_ways_to_build_it():
-    pieces = language.vocabulary_pieces([b"ab", b"abc", b"bc"])
-    chances = [[0.1 if p in (b" ", b"a", b"b", b"c", b"ab", b"abc", b"bc") else 0.0] for p in pieces]
-    lattice, padded = language.Lattice(pieces), np.vstack((np.array(chances), [[0.0]]))
-    ((_, found),) = lattice.by_length(["abc"])
-    ways = 0.1**4 + 2 * 0.1**3 + 0.1**2  # a b c; ab c and a bc; abc; each after a space
-    assert np.isclose(language.forward(padded[found])[0, -1, 0], ways)
+    entries = [b"ab", b"abc", b"bc", b" abca", b"abcabcabcabc", "\u4e2d\u6587".encode(), "\u0434\u043e\u043c".encode(), b"--------"]
+    pieces = language.vocabulary_pieces(entries)
+    rnd = np.random.default_rng(4)
+    model = language.LanguageModel(["aa", "bb"], pieces, rnd.dirichlet(np.ones(len(pieces)), 2).T)
+    words = ["abc", "a", "abc" * 9 + "x", "-" * 37, "a.b-c,ab", "\u4e2d\u6587" * 6, "\u0434\u043e\u043c" * 5 + "abc", "\x00ab"]
+    found = language.Scorer(model).log_chances(words)
+    for number in range(2):
+        chances = dict(zip(pieces, model.chances[:, number]))
+        assert np.allclose(found[:, number], [np.log(_sum_of_ways(b" " + w.encode(), chances)) for w in words])
+
+
+def test_long_unbroken_words_have_a_finite_score():
+    pieces = language.vocabulary_pieces([b"aa", b"aaaa"])
+    model = language.LanguageModel(["aa"], pieces, np.full((len(pieces), 1), 1 / len(pieces)))
+    short, long = language.Scorer(model).log_chances(["a" * 4000, "a" * 100_000])[:, 0]
+    assert np.isclose(long, 25 * short, rtol=0.01)
+    assert language.Scorer(model).predict([]) == []
+
+
+def test_languages_in_other_scripts(spark):
+    """Invented languages: each pair shares its characters and differs in the words made of them."""
+    rnd = random.Random(8)
+
+    def words(letters, size):
+        return ["".join(rnd.choices(letters, k=size)) for _ in range(60)]
+
+    cyrillic = [chr(c) for c in range(0x430, 0x450)]
+    chinese = [chr(c) for c in range(0x4E00, 0x4E80)]
+    known = {"ca": (" ", words(cyrillic, 4)), "cb": (" ", words(cyrillic, 4)), "ha": ("", words(chinese, 2)), "hb": ("", words(chinese, 2))}
+    rows = [(i, between.join(rnd.choices(vocabulary, k=25)), lang)
+            for i, (lang, (between, vocabulary)) in enumerate([*known.items()] * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = jobs.fitted_languages(spark, docs.where("doc_id % 5 != 0"))
+    found = {r.doc_id: r.lang_pred for r in language.predict(docs.where("doc_id % 5 = 0"), model).collect()}
+    right = Counter(lang for i, _, lang in rows if found.get(i) == lang)
+    assert all(right[lang] >= 18 for lang in known), right
+
+
+def test_no_documents_have_no_languages(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    model = jobs.fitted_languages(spark, docs)
+    assert model.languages == [] and language.predict(docs, model).count() == 0

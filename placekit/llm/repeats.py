@@ -34,6 +34,9 @@ SEGMENT = 1 << 19
 PLACE_BITS = 21
 #: Different runs of one anchor that a task compares at once.
 GROUP_RUNS = 20_000
+#: Runs of one kind that one task may join, and the tasks that share those of a more frequent kind.
+FREQUENT = 2_000
+PARTS = 64
 BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -258,6 +261,20 @@ def _divided(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame | None]
         ).drop("half")
 
 
+def _of_repeated_kinds(spark: SparkSession, runs: DataFrame, kinds: DataFrame, same: list[str]) -> DataFrame:
+    """The runs whose kind was counted more than once.
+
+    The runs of a frequent kind are dealt to many tasks. There is at most one such kind for every
+    ``FREQUENT`` runs, so its copies, one a task, stay few beside the runs.
+    """
+    part = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    frequent = stored(spark, kinds.where(F.col("n") > FREQUENT).select(*same, part), "frequent-kinds")
+    dealt = runs.withColumn("part", F.pmod(F.xxhash64("doc", "print", "start"), F.lit(PARTS)).cast("int"))
+    others = dealt.join(frequent, [*same, "part"], "left_anti")
+    others = others.join(kinds.where(F.col("n").between(2, FREQUENT)), same, "left_semi")
+    return dealt.join(frequent, [*same, "part"], "left_semi").unionByName(others)
+
+
 def repeated_spans(spark: SparkSession, texts: DataFrame, length: int = 200) -> DataFrame:
     """(doc, print, start, end): spans that cover exactly the bytes of repeated stretches.
 
@@ -276,7 +293,7 @@ def repeated_spans(spark: SparkSession, texts: DataFrame, length: int = 200) ->
     kinds = met.groupBy(*same).agg(F.count("*").alias("n"), F.min(F.struct("doc", "print", "start")).alias("at"))
     kinds = stored(spark, kinds, "run-kinds")
     end = F.col("start") + F.col("high") - F.col("low") + length
-    whole = met.join(kinds.where("n > 1").select(*same), same).select("doc", "print", "start", end.alias("end"))
+    whole = _of_repeated_kinds(spark, met, kinds, same).select("doc", "print", "start", end.alias("end"))
     open_grams = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
     edges = kinds.join(open_grams.where("kinds > 1 AND least = 1").select("gram"), "gram")
     wanted = edges.groupBy("at.doc", "at.print").agg(F.collect_list(F.struct("at.start", *same, "n")).alias("runs"))

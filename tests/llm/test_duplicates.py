@@ -103,6 +103,7 @@ def _without_repeats(texts: list[bytes], length: int) -> list[tuple]:
 def test_repeated_passages_match_all_stretches(spark, monkeypatch, group, segment):
     monkeypatch.setattr(repeats, "GROUP_RUNS", group)
     monkeypatch.setattr(repeats, "SEGMENT", segment)
+    monkeypatch.setattr(repeats, "FREQUENT", group)
     rnd = random.Random(6)
     base = "".join(rnd.choice("ab") for _ in range(900))
     texts = ["", None, "a" * 100, "ab" * 60, "é" * 40, "é" * 40]

@@ -6,12 +6,17 @@ Tables are read lazily, so Catalyst prunes columns and pushes filters into each
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.fs as pa_fs
+import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placekit.sources.schemas import REGISTRY
@@ -21,8 +26,11 @@ from placekit.sources.schemas import REGISTRY
 STARTS_EMPTY = ("postal_misses",)
 
 
-#: Files whose schemas are read at the same time when a whole dataset is checked.
-FOOTERS_AT_ONCE = 32
+#: Files whose footers one task reads when a whole dataset is checked.
+FOOTERS_PER_TASK = 100
+
+#: Where Spark keeps a file's schema in its footer.
+SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
 
 
 class SchemaMismatch(ValueError):
@@ -55,21 +63,36 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: st
     return spark.read.schema(schema).parquet(path)
 
 
+def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file with the columns that its footer declares, or with its own name where Arrow can't open it."""
+    for batch in batches:
+        found = []
+        for file in batch.column(0).to_pylist():
+            try:
+                system, path = pa_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file))
+                footer = pq.read_metadata(path, filesystem=system)
+                columns = footer.schema.to_arrow_schema().remove_metadata().to_string()
+                found.append(columns + str((footer.metadata or {}).get(SPARK_SCHEMA)))
+            except (OSError, pa.ArrowException):
+                found.append(file)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], ["file", "columns"])
+
+
 def check_every_file(table: DataFrame, schema: T.StructType, what: str) -> None:
     """Reject a stored table in which any file's own columns or types differ from ``schema``.
 
-    Merging the footers would hide a column that only some files lack, so each file is asked for
-    its schema by itself: a short Spark task a file, many at once.
+    Merging the footers would hide a column that only some files lack. One job therefore sorts the
+    files by what their footers declare, and Spark reads the schema of one file of each sort.
     """
-    spark = table.sparkSession
-
-    def check(file: str) -> None:
+    spark, files = table.sparkSession, table.inputFiles()
+    if len(files) > 1:
+        listed = spark.createDataFrame([(file,) for file in files], "file string")
+        listed = listed.repartition(-(-len(files) // FOOTERS_PER_TASK))
+        sorts = listed.mapInArrow(_footers, "file string, columns string").groupBy("columns").agg(F.min("file"))
+        files = [file for _, file in sorts.collect()]
+    for file in files:
         check_schema(spark.read.parquet(unquote(file)).schema, schema, f"{what} ({file})")
 
-    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-        for _ in pool.map(check, table.inputFiles()):
-            pass
-
 
 @dataclass
 class Registry:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekit.operators.reports import normalized_street_names
+from placekit.sources.versioned import materialize, new_run_folder
 
 
 def _segments(name: str, length: str, shifts: dict[int, tuple[int, ...]]) -> list[Column]:
@@ -67,39 +68,63 @@ def words(text: str) -> Column:
 
 def _common_words(texts: DataFrame) -> DataFrame:
     """(word, n) of the words that more than one in 1000 texts has: at most 1000 for each word of an average text."""
-    counts = texts.select(F.explode(words("query")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    counts = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     return counts.where(1000 * F.col("n") > texts.agg(F.count("*")).scalar())
 
 
-def _word_pairs(texts: DataFrame, common: DataFrame, min_similarity: float) -> DataFrame:
-    """(query, key): each text with hashed pairs of its rarest words, of which similar texts share one."""
-    split = texts.select("query", F.explode(words("query")).alias("word")).join(F.broadcast(common), "word", "left")
-    ranked = split.groupBy("query").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word"))).alias("ranked"))
+def _word_pairs(texts: DataFrame, name: str, common: DataFrame, min_similarity: float) -> DataFrame:
+    """(name, key): each text with hashed pairs of its rarest words, of which similar texts share one."""
+    split = texts.select(name, F.explode("words").alias("word")).join(F.broadcast(common), "word", "left")
+    ranked = split.groupBy(name).agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word"))).alias("ranked"))
     # Two texts that share s words share the two rarest of these among all but s - 2 words of each.
     must_share = F.ceil(F.lit(min_similarity) * F.size("ranked") - 1e-9)
-    ranked = ranked.withColumn("rare", F.slice("ranked.word", F.lit(1), (F.size("ranked") - must_share + 2).cast("int")))
-    pairs = F.expr(
-        "flatten(transform(rare, (a, i) -> transform(slice(rare, i + 2, size(rare)), b -> xxhash64(a, b))))"
+    rare = F.slice("ranked.word", F.lit(1), (F.size("ranked") - must_share + 2).cast("int"))
+    pairs = F.expr("flatten(transform(rare, (a, i) -> transform(slice(rare, i + 2, size(rare)), b -> xxhash64(a, b))))")
+    return ranked.select(name, rare.alias("rare")).select(name, F.explode(pairs).alias("key"))
+
+
+def _word_sets(texts: DataFrame, name: str, min_similarity: float, whole: str, less: str) -> DataFrame:
+    """(name, key): each text with its hashed words, and with these less one word where that is still similar enough.
+
+    Of two texts that differ by a single word, the longer one's key ``less`` is the other's key ``whole``.
+    """
+    n = F.size("words")
+    without_one = F.transform("words", lambda word: F.xxhash64(F.lit(less), F.array_remove("words", word)))
+    keys = F.concat(
+        F.array(F.xxhash64(F.lit("same"), "words")),
+        F.when(n / (n + 1) >= min_similarity, F.array(F.xxhash64(F.lit(whole), "words"))).otherwise(F.array()),
+        F.when((n - 1) / n >= min_similarity, without_one).otherwise(F.array()),
     )
-    return ranked.select("query", F.explode(F.when(F.size("rare") == 1, F.array(F.xxhash64(F.col("rare")[0]))).otherwise(pairs)).alias("key"))
+    return texts.select(name, F.explode(keys).alias("key"))
 
 
 def similar_address_texts(missed: DataFrame, catalog: DataFrame, min_similarity: float = 0.9) -> DataFrame:
     """(query, catalog_query, address_code, similarity) of missed texts and catalogue texts that share most words.
 
     ``missed`` holds (query), ``catalog`` (query, address_code). The similarity of two texts is the
-    share of their words that both have; it must be above a half, so that only texts of one word can
-    match by a single one.
+    share of their words that both have; it must be above a half.
+
+    Short texts can differ by one word at most, so they meet by all their words, however common each
+    of these is. Only texts long enough to differ by more are sought by their rarest words.
     """
     if not 0.5 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0.5 and at most 1")
-    catalog = catalog.where("query IS NOT NULL").groupBy("query").agg(F.min("address_code").alias("address_code"))
-    common = _common_words(catalog)
-    ours = _word_pairs(missed.select("query").distinct(), common, min_similarity)
-    theirs = _word_pairs(catalog, common, min_similarity).withColumnRenamed("query", "catalog_query")
-    pairs = ours.join(theirs, "key").select("query", "catalog_query").distinct()
-    pairs = pairs.withColumn("a", words("query")).withColumn("b", words("catalog_query"))
-    pairs = pairs.withColumn("similarity", F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b")))
-    found = pairs.where(F.col("similarity") >= min_similarity).select("query", "catalog_query", "similarity")
-    codes = catalog.select(F.col("query").alias("catalog_query"), "address_code")
-    return found.join(codes, "catalog_query").select("query", "catalog_query", "address_code", "similarity")
+    spark = catalog.sparkSession
+    catalog = catalog.where("query IS NOT NULL").groupBy(F.col("query").alias("catalog_query")).agg(F.min("address_code").alias("address_code"))
+    catalog = catalog.withColumn("words", F.array_sort(words("catalog_query"))).where("size(words) > 0")
+    # Keys are many, so they go with a number in place of the text.
+    catalog = materialize(spark, catalog.withColumn("id", F.monotonically_increasing_id()), f"{new_run_folder(spark, 'similar')}/catalog")
+    missed = missed.where("query IS NOT NULL").select("query").distinct()
+    missed = missed.withColumn("words", F.array_sort(words("query"))).where("size(words) > 0")
+
+    ours = _word_sets(missed, "query", min_similarity, "longer", "shorter")
+    theirs = _word_sets(catalog, "id", min_similarity, "shorter", "longer")
+    # Texts that share s words and differ by two or more have a similarity of at most s / (s + 2).
+    long = F.size("words") * (1 - min_similarity) + 1e-9 >= 2 * min_similarity
+    common = _common_words(catalog.where(long))
+    ours = ours.unionByName(_word_pairs(missed.where(long), "query", common, min_similarity))
+    theirs = theirs.unionByName(_word_pairs(catalog.where(long), "id", common, min_similarity))
+
+    pairs = ours.join(theirs, "key").select("query", "id").distinct().join(catalog, "id").withColumn("ours", words("query"))
+    similarity = F.size(F.array_intersect("ours", "words")) / F.size(F.array_union("ours", "words"))
+    return pairs.select("query", "catalog_query", "address_code", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)

@@ -94,3 +94,13 @@ def test_similar_texts_equal_all_pairs(spark, least):
     assert _found(df.drop("similarity")) == expected
     with pytest.raises(ValueError):
         similar.similar_address_texts(df, df, 0.5)
+
+
+def test_short_texts_meet_only_if_they_match(spark):
+    """Two words that all texts of a street share don't make its houses candidates for each other."""
+    texts = spark.range(300).selectExpr("id", "concat('Dale, Mill lane, ', id) AS query").withColumn("words", similar.words("query"))
+    ours = similar._word_sets(texts, "query", 0.9, "longer", "shorter")
+    theirs = similar._word_sets(texts, "id", 0.9, "shorter", "longer")
+    assert ours.join(theirs, "key").count() == 300
+    found = similar.similar_address_texts(texts.select("query"), texts.selectExpr("id AS address_code", "query"))
+    assert found.where("query = catalog_query AND similarity = 1").count() == found.count() == 300

@@ -210,3 +210,17 @@ def test_each_unrevived_delete_is_reported_once(spark, split_feed):
     report.close()
     report.close()
     assert rows_of(report.reported()) == expected
+
+
+def test_counts_hold_no_state_in_memory_and_survive_a_restart(spark, split_feed):
+    reg, parts = split_feed
+    run = tempfile.mkdtemp(prefix="placekit-run-")
+    source = _stream_folder(spark, parts, 3)
+    feed.sliding_hourly_edits(spark, feed.read_change_stream(spark, source, files_per_trigger=1), run)
+    for p in parts[3:]:
+        for name in os.listdir(p):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(p, name), os.path.join(source, f"{os.path.basename(p)}-{name}"))
+    out = feed.sliding_hourly_edits(spark, feed.read_change_stream(spark, source, files_per_trigger=1), run)
+    assert rows_of(out) == rows_of(changes.sliding_hourly_edits(reg.address_changes))
+    assert not os.path.exists(os.path.join(run, "checkpoint", "state"))

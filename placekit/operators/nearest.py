@@ -64,8 +64,26 @@ def _between(farthest: bool) -> Column:
     return total
 
 
+def _from_cube(level: int) -> Column:
+    """Square of the straight distance from a position to the cube ``a`` of ``level``."""
+    width, total = 2.0 / (1 << 2 * level), F.lit(0.0)
+    for shift, axis in zip((40, 20, 0), AXES):
+        low = F.shiftright("a", shift).bitwiseAND((1 << 20) - 1) * width - 1
+        apart = F.greatest(low - F.col(axis), F.col(axis) - low - width, F.lit(0.0))
+        total = total + apart * apart
+    return total
+
+
+def _first(pairs: DataFrame, seeker: list[str], k: int) -> DataFrame:
+    """The ``k`` nearest neighbours of each seeker among ``pairs``, by the smallest distance of any of their positions."""
+    closest = pairs.groupBy(*seeker, "neighbour_code").agg(F.min("distance_m").alias("distance_m"))
+    # Equal distances may differ in their last bits, as those to points that share a pole.
+    nearest_first = Window.partitionBy(*seeker).orderBy(F.round("distance_m", 6), "neighbour_code")
+    return closest.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+
+
 def _near_cubes(spark: SparkSession, seekers: DataFrame, found: DataFrame, k: int) -> list[tuple[int, DataFrame]]:
-    """(level, pairs of cubes a and b) that together hold all of the ``k`` nearest."""
+    """(level, pairs of cubes a and b) that together hold all of the ``k`` nearest, none of them farther than ``reach``."""
     folder, out = new_run_folder(spark, "near-cubes"), []
     pairs = spark.range(1).select(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"), F.lit(13.0).alias("reach"))
     for level in range(1, LEVELS + 1):
@@ -73,7 +91,7 @@ def _near_cubes(spark: SparkSession, seekers: DataFrame, found: DataFrame, k: in
         both = both.join(_cubes(found, level, "b"), F.col("b") == F.col("b_parent")).select(
             "a_cube", "b_cube", "reach", "b_weight", (F.col("a_n") * F.col("b_n")).alias("n"),
             _between(False).alias("least"), _between(True).alias("most"),
-        )
+        ).where(F.col("least") <= F.col("reach") + ROUNDING)
         ascending = Window.partitionBy("a_cube").orderBy("most", "b_cube").rowsBetween(Window.unboundedPreceding, 0)
         both = both.withColumn("enough", F.when(F.sum("b_weight").over(ascending) >= k, F.col("most")))
         reach = F.least("reach", F.min("enough").over(Window.partitionBy("a_cube")))
@@ -82,7 +100,7 @@ def _near_cubes(spark: SparkSession, seekers: DataFrame, found: DataFrame, k: in
         both = materialize(
             spark, both.select(F.col("a_cube").alias("a"), F.col("b_cube").alias("b"), "reach", whole.alias("whole")), f"{folder}/{level}"
         )
-        out.append((level, both.where("whole").select("a", "b")))
+        out.append((level, both.where("whole").drop("whole")))
         pairs = both.where("NOT whole").drop("whole")
         if pairs.isEmpty():
             break
@@ -108,24 +126,18 @@ def nearest(spark: SparkSession, seekers: DataFrame, found: DataFrame, k: int) -
     folder = new_run_folder(spark, "nearest")
     found = materialize(spark, _on_sphere(found), f"{folder}/found")
     spots = materialize(spark, _on_sphere(seekers.select(*place).distinct().withColumn("weight", F.lit(0))), f"{folder}/spots")
+    distance = haversine(F.col("lon"), F.col("lat"), F.col("longitude"), F.col("latitude"), EARTH_RADIUS_M)
     candidates = []
     for level, pairs in _near_cubes(spark, spots, found, k):
         ours = spots.select(_cube(level).alias("a"), F.col("longitude").alias("lon"), F.col("latitude").alias("lat"))
-        theirs = found.select(_cube(level).alias("b"), *place, "codes")
-        candidates.append(pairs.join(ours, "a").join(theirs, "b").drop("a", "b"))
-    distance = haversine(F.col("lon"), F.col("lat"), F.col("longitude"), F.col("latitude"), EARTH_RADIUS_M)
-    closest = (
-        reduce(DataFrame.unionByName, candidates)
-        .select("lon", "lat", distance.alias("distance_m"), F.explode("codes").alias("neighbour_code"))
-        .groupBy("lon", "lat", "neighbour_code").agg(F.min("distance_m").alias("distance_m"))
-    )
-    # Equal distances may differ in their last bits, as those to points that share a pole.
-    by_distance = [F.round("distance_m", 6), F.col("neighbour_code")]
-    closest = closest.withColumn("rank", F.row_number().over(Window.partitionBy("lon", "lat").orderBy(*by_distance))).where(F.col("rank") <= k)
+        theirs = found.select(_cube(level).alias("b"), *place, "codes", *AXES)
+        # Each cube of seekers gets what is near it, and sends on only the nearest of each seeker.
+        around = pairs.join(theirs, "b").where(_from_cube(level) <= F.col("reach") + ROUNDING).select("a", *place, "codes")
+        compared = around.join(ours, "a").select("a", "lon", "lat", distance.alias("distance_m"), F.explode("codes").alias("neighbour_code"))
+        candidates.append(_first(compared, ["a", "lon", "lat"], k).drop("a", "rank"))
+    closest = _first(reduce(DataFrame.unionByName, candidates), ["lon", "lat"], k)
     closest = closest.select(F.col("lon").alias("longitude"), F.col("lat").alias("latitude"), "distance_m", "neighbour_code")
-    found = seekers.join(closest, place).groupBy("address_code", "neighbour_code").agg(F.min("distance_m").alias("distance_m"))
-    rank = F.row_number().over(Window.partitionBy("address_code").orderBy(*by_distance))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("address_code", "rank", "neighbour_code", "distance_m")
+    return _first(seekers.join(closest, place), ["address_code"], k).select("address_code", "rank", "neighbour_code", "distance_m")
 
 
 def nearest_geocoded_buildings(coords: DataFrame, address: DataFrame, k: int = 5) -> DataFrame:

@@ -68,3 +68,15 @@ def test_nobody_to_find(spark):
     some = spark.createDataFrame([(1, 1.0, 1.0)], none.schema)
     assert nearest.nearest(spark, some, none, 5).count() == 0
     assert nearest.nearest(spark, none, some, 5).count() == 0
+
+
+def test_distance_from_a_cube_is_never_too_long(spark):
+    """Only what lies beyond a cube's reach may be left out of its comparisons."""
+    places = [(i, lon, lat) for i, lon, lat in _layout("across the 180th meridian and at the poles")[1]]
+    points = nearest._on_sphere(spark.createDataFrame(places, "id long, longitude double, latitude double"))
+    for level in (1, 4, 10):
+        cubes = points.select(nearest._cube(level).alias("a"), *[points[axis].alias(f"in_{axis}") for axis in nearest.AXES])
+        apart = " + ".join(f"pow({axis} - in_{axis}, 2)" for axis in nearest.AXES)
+        both = cubes.crossJoin(points).withColumn("least", nearest._from_cube(level))
+        assert both.where(f"least > {apart} + 1e-13").count() == 0
+        assert both.where("least > 0").count() > 0

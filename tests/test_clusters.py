@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from placekit.operators import clusters
 from placekit.operators.clusters import building_clusters
 from placekit.operators.coords import nearby_duplicate_buildings
 from placekit.plans import jobs
@@ -60,3 +61,31 @@ def test_clusters_of_a_registry(spark, folder):
     reg = load_registry(spark, folder)
     found = {tuple(r) for r in jobs.building_clusters(spark, folder).collect()}
     assert found == _expected(_pairs(reg.address_coords, reg.address))
+
+
+def test_dense_clusters_compare_few_positions(spark, monkeypatch):
+    """Of buildings that stand close together, pairs are neither listed nor needed."""
+    rnd, met = random.Random(3), []
+    near = clusters._near
+    monkeypatch.setattr(clusters, "_near", lambda *a: met.append(near(*a).count()) or near(*a))
+    # Two dense fields beside the antimeridian and in the far north, each with a building just outside.
+    rows = [(i, 179.9998 + rnd.random() * 0.0004, rnd.random() * 0.0004) for i in range(1000)] + [(1000, -179.9990, 0.0002)]
+    rows = [(c, lon - 360 if lon > 180 else lon, lat) for c, lon, lat in rows]
+    rows += [(2000 + i, rnd.random() * 0.02, 89.0 + rnd.random() * 0.0004) for i in range(1000)] + [(3000, 0.0, 89.001)]
+    coords = spark.createDataFrame(rows, ADDRESS_COORDS)
+    address = spark.createDataFrame([(r[0], None, None, None, None) for r in rows], ADDRESS)
+    found = {tuple(r) for r in building_clusters(spark, coords, address).collect()}
+    assert sum(met) < 20 * len(rows)
+    assert found == _expected(_pairs(coords, address)) and {r[1] for r in found} == {0, 2000}
+
+
+def test_cells_are_linked_by_inner_positions(spark):
+    """Two fields whose outermost positions are too far apart, but not those in between."""
+    step = 0.0001  # about 11 metres
+    left = [(0, 0), (0, 4), (-1, 0), (-1, 4), (1, 2)]
+    for gap in (9, 10, 11, 12):
+        rows = [(i, x * step, y * step) for i, (x, y) in enumerate(left)]
+        rows += [(10 + i, (1 + gap - x) * step, (y + 0.1) * step) for i, (x, y) in enumerate(left)]
+        coords = spark.createDataFrame(rows, ADDRESS_COORDS)
+        address = spark.createDataFrame([(r[0], None, None, None, None) for r in rows], ADDRESS)
+        assert {tuple(r) for r in building_clusters(spark, coords, address).collect()} == _expected(_pairs(coords, address))

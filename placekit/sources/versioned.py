@@ -167,11 +167,22 @@ class VersionedTable:
         if not changed:
             return table
         key = self.schema.names[0]
-        rows = self.spark.read.schema(_changed_rows(self.schema)).parquet(*changed)
+        rows = self.spark.read.schema(_changed_rows(self.schema)).parquet(*changed).where(F.col(key).isNotNull())
+        if len(changed) == 1:
+            standing = rows.where(~F.col("_removed")).select(*self.schema.names)
+            return table.join(rows.select(key), key, "left_anti").unionByName(standing)
         newest = rows.groupBy(key).agg(F.max("_version").alias("_version"))
         rows = rows.join(newest, [key, "_version"], "left_semi").where(~F.col("_removed"))
         return table.join(newest, key, "left_anti").unionByName(rows.select(*self.schema.names))
 
+    def read_changes(self, tag: str) -> DataFrame:
+        """The rows that the newest version, which has this tag, added or changed."""
+        version = [v for v in self._versions() if v.committed and v.tag == tag][-1]
+        if version.whole:
+            return self.read().exceptAll(self.read(exclude_tag=tag))
+        rows = self.spark.read.schema(_changed_rows(self.schema)).parquet(version.path)
+        return rows.where(~F.col("_removed")).select(*self.schema.names)
+
     def write_changes(self, changed: DataFrame, tag: str, removed: DataFrame | None = None) -> str:
         """Write a version that stores only what differs from the current one.
 
@@ -191,7 +202,7 @@ class VersionedTable:
         if removed is not None:
             rows = rows.unionByName(removed.select(key).withColumn("_removed", F.lit(True)), allowMissingColumns=True)
         number, path = self._next("c", tag)
-        rows.withColumn("_version", F.lit(number)).write.mode("errorifexists").parquet(path)
+        rows.withColumn("_version", F.lit(number)).write.option("compression", "zstd").mode("errorifexists").parquet(path)
         return path
 
     def _next(self, kind: str, tag: str | None) -> tuple[int, str]:
@@ -212,7 +223,7 @@ class VersionedTable:
         """
         check_schema(df.schema, self.schema, self.folder)
         _, path = self._next("v", tag)
-        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        df.write.option("compression", "zstd").mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
 
@@ -281,5 +292,5 @@ class AppendOnlyTable:
             return None
         check_schema(df.schema, self.schema, self.folder)
         path = f"{self.folder}/{place}{batch_id}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.option("compression", "zstd").mode("errorifexists").parquet(path)
         return path

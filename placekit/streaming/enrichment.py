@@ -44,24 +44,25 @@ def applied_edits(ws: cycles.Workspace) -> VersionedTable:
 def merge_batch(ws: cycles.Workspace, batch: DataFrame, batch_id: str) -> None:
     """Merge one batch of edits into the address table, newest edit per building winning.
 
-    Newer edits are judged against the applied edits as they stood before this batch, so a
-    rerun that finds part of the batch written computes the same merge.
+    Newer edits are judged against the applied edits as they stood before this batch. They are stored
+    there first and merged from there, so they are found once, and a rerun that finds part of the
+    batch written merges the same edits.
     """
     applied = applied_edits(ws)
-    previous = applied.read(exclude_tag=batch_id)
-    incoming = changes.latest_edits(changes.applicable_edits(batch)).select(*APPLIED_EDITS.names)
-    stamp = F.struct("changed_at", "change_id")
-    prior = previous.select("address_code", stamp.alias("_prior"))
-    newer = (
-        incoming.join(prior, "address_code", "left")
-        .where(F.col("_prior").isNull() | (stamp > F.col("_prior")))
-        .drop("_prior")
-    )
+    if batch_id not in applied.committed_tags():
+        incoming = changes.latest_edits(changes.applicable_edits(batch)).select(*APPLIED_EDITS.names)
+        stamp = F.struct("changed_at", "change_id")
+        prior = applied.read().select("address_code", stamp.alias("_prior"))
+        newer = (
+            incoming.join(prior, "address_code", "left")
+            .where(F.col("_prior").isNull() | (stamp > F.col("_prior")))
+            .drop("_prior")
+        )
+        applied.write_changes(newer, batch_id)
     if f"{batch_id}m" not in ws.address.committed_tags():
+        newer = applied.read_changes(batch_id)
         standing = newer.where(F.col("op") != "D").select(*ws.address.schema.names)
         ws.address.write_changes(standing, f"{batch_id}m", removed=newer.where(F.col("op") == "D"))
-    if batch_id not in applied.committed_tags():
-        applied.write_changes(newer, batch_id)
     # A replay that arrives in a later batch is in the quarantine already.
     rejected = changes.change_feed_quarantine(batch).join(
         ws.quarantine.read(exclude_batch=batch_id), "change_id", "left_anti"

@@ -10,7 +10,7 @@ import pytest
 
 from placekit.operators import changes
 from placekit.plans import cycles, jobs
-from placekit.sources import schemas
+from placekit.sources import schemas, versioned
 from placekit.streaming import enrichment, feed
 
 DAY = datetime(2026, 3, 1)
@@ -55,3 +55,17 @@ def test_streams(spark, registry):
     ws = cycles.Workspace(spark, registry, tempfile.mkdtemp(prefix="placekit-state-"))
     enrichment.merge_batch(ws, changes.distinct_changes(spark.read.parquet(source)), "b1")
     assert _state(ws.address.read()) == AFTER
+
+
+@pytest.mark.parametrize("between", [0, 24])
+def test_interrupted_merge_goes_on_from_stored_edits(spark, registry, monkeypatch, between):
+    """What a batch changes is found once: after a stop between two tables, its edits are not read again."""
+    monkeypatch.setattr(versioned, "CHANGES_BETWEEN_WHOLE_VERSIONS", between)
+    edits = changes.distinct_changes(spark.read.parquet(os.path.join(registry, "address_changes.parquet")))
+    ws = cycles.Workspace(spark, registry, tempfile.mkdtemp(prefix="placekit-state-"))
+    with monkeypatch.context() as stop:
+        stop.setattr(ws.address, "write_changes", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            enrichment.merge_batch(ws, edits, "b1")
+    enrichment.merge_batch(ws, edits.limit(0), "b1")
+    assert _state(ws.address.read()) == AFTER

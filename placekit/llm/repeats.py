@@ -3,8 +3,9 @@
 Every stretch of ``length`` bytes is looked up by an anchor: the short string in it with the
 smallest hash. Equal stretches have equal anchors at equal places, so a stretch that repeats can only do so
 where its anchor does. Neighbouring stretches mostly share one anchor and form a run, and a corpus
-has about one run for every half of ``length`` bytes. Runs are counted by anchor and by a hash of
-all their bytes:
+has about one run for every half of ``length`` bytes. Text that goes on repeating a few bytes has a
+new anchor each time, but then the runs are equal and follow each other, so they are kept as one with
+the number of ``times``. Runs are counted by anchor and by a hash of all their bytes:
 
 * an anchor found once ends the matter for its run;
 * a run found more than once repeats as a whole, however often;
@@ -38,6 +39,9 @@ GROUP_RUNS = 20_000
 FREQUENT = 2_000
 PARTS = 64
 BASE = 0x9E3779B97F4A7C15 | 1
+#: What equal runs have in common, and all that is known of a run besides its place.
+KIND = ["gram", "context", "high", "low"]
+RUN = [*KIND, "times"]
 
 
 def _powers(base: int) -> np.ndarray:
@@ -60,14 +64,17 @@ class RunFinder:
         self._powers, self._inverse = _powers(BASE), _powers(pow(BASE, -1, 1 << 64))
 
     def runs(self, segments: list[bytes]) -> dict[str, np.ndarray]:
-        """Segment, start, the anchor's distance from the first and last stretch, and two hashes."""
+        """Segment, start, the anchor's distance from the first and last stretch, two hashes, and times.
+
+        A run that follows itself without a gap is given once, with how many times it comes.
+        """
         length, anchor = self.length, self.anchor
         sizes = np.fromiter(map(len, segments), np.int64, len(segments))
         ends = np.cumsum(sizes)
         text = np.frombuffer(b"".join(segments), np.uint8)
         n = len(text)
         if n < length:
-            return {name: np.zeros(0, np.int64) for name in ("segment", "start", "high", "low", "gram", "context")}
+            return {name: np.zeros(0, np.int64) for name in ("segment", "start", *RUN)}
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum((text.astype(np.uint64) + np.uint64(1)) * self._powers[:n], out=sums[1:])
         grams = _mixed((sums[anchor:] - sums[:-anchor]) * self._inverse[: n + 1 - anchor])
@@ -86,7 +93,7 @@ class RunFinder:
         inside = start + length <= ends[segment]
         start, end, segment = start[inside], end[inside], segment[inside]
         place = chosen[start]
-        return {
+        found = {
             "segment": segment,
             "start": start - (ends - sizes)[segment],
             "high": place - start,
@@ -94,6 +101,12 @@ class RunFinder:
             "gram": grams[place].view(np.int64),
             "context": _mixed((sums[end - 1 + length] - sums[start]) * self._inverse[start]).view(np.int64),
         }
+        fresh = np.ones(len(start), bool)
+        fresh[1:] = start[1:] != end[:-1]
+        for name in ("segment", *KIND):
+            fresh[1:] |= found[name][1:] != found[name][:-1]
+        first = np.flatnonzero(fresh)
+        return {name: values[first] for name, values in found.items()} | {"times": np.diff(first, append=len(start))}
 
     @staticmethod
     def _minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -178,8 +191,8 @@ def _find_runs(length: int):
                     start = found["start"] + np.array(offsets, np.int64)[segment]
                     yield pa.RecordBatch.from_arrays(
                         [part.column(0).take(row), part.column(1).take(row), pa.array(start),
-                         *(pa.array(found[name]) for name in ("high", "low", "gram", "context"))],
-                        ["doc", "print", "start", "high", "low", "gram", "context"],
+                         *(pa.array(found[name]) for name in RUN)],
+                        ["doc", "print", "start", *RUN],
                     )
 
     return run
@@ -261,18 +274,18 @@ def _divided(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame | None]
         ).drop("half")
 
 
-def _of_repeated_kinds(spark: SparkSession, runs: DataFrame, kinds: DataFrame, same: list[str]) -> DataFrame:
+def _of_repeated_kinds(spark: SparkSession, runs: DataFrame, kinds: DataFrame) -> DataFrame:
     """The runs whose kind was counted more than once.
 
-    The runs of a frequent kind are dealt to many tasks. There is at most one such kind for every
-    ``FREQUENT`` runs, so its copies, one a task, stay few beside the runs.
+    The runs of a kind with many ``rows`` are dealt to many tasks. There is at most one such kind for
+    every ``FREQUENT`` runs, so its copies, one a task, stay few beside the runs.
     """
     part = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
-    frequent = stored(spark, kinds.where(F.col("n") > FREQUENT).select(*same, part), "frequent-kinds")
+    frequent = stored(spark, kinds.where(F.col("rows") > FREQUENT).select(*KIND, part), "frequent-kinds")
     dealt = runs.withColumn("part", F.pmod(F.xxhash64("doc", "print", "start"), F.lit(PARTS)).cast("int"))
-    others = dealt.join(frequent, [*same, "part"], "left_anti")
-    others = others.join(kinds.where(F.col("n").between(2, FREQUENT)), same, "left_semi")
-    return dealt.join(frequent, [*same, "part"], "left_semi").unionByName(others)
+    others = dealt.join(frequent, [*KIND, "part"], "left_anti")
+    others = others.join(kinds.where((F.col("n") > 1) & (F.col("rows") <= FREQUENT)), KIND, "left_semi")
+    return dealt.join(frequent, [*KIND, "part"], "left_semi").unionByName(others)
 
 
 def repeated_spans(spark: SparkSession, texts: DataFrame, length: int = 200) -> DataFrame:
@@ -282,21 +295,22 @@ def repeated_spans(spark: SparkSession, texts: DataFrame, length: int = 200) ->
     ``length`` bytes repeats if it starts anywhere else too, in the same text or another one.
     """
     schema = texts.select("doc", "print").schema
-    for name, kind in (("start", "long"), ("high", "long"), ("low", "long"), ("gram", "long"), ("context", "long")):
-        schema = schema.add(name, kind)
+    for name in ("start", *RUN):
+        schema = schema.add(name, "long")
     runs = stored(spark, texts.select("doc", "print", "text").mapInArrow(_find_runs(length), schema), "runs")
-    met = runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    met = runs.groupBy("gram").agg(F.sum("times").alias("n")).where("n > 1").select("gram")
     # Stored first, so that the join shuffles for itself and can split a frequent anchor.
     met = stored(spark, met, "met-anchors")
     met = stored(spark, runs.join(met, "gram"), "met-runs")
-    same = ["gram", "context", "high", "low"]
-    kinds = met.groupBy(*same).agg(F.count("*").alias("n"), F.min(F.struct("doc", "print", "start")).alias("at"))
+    kinds = met.groupBy(*KIND).agg(
+        F.sum("times").alias("n"), F.count("*").alias("rows"), F.min(F.struct("doc", "print", "start")).alias("at")
+    )
     kinds = stored(spark, kinds, "run-kinds")
-    end = F.col("start") + F.col("high") - F.col("low") + length
-    whole = _of_repeated_kinds(spark, met, kinds, same).select("doc", "print", "start", end.alias("end"))
+    end = F.col("start") + F.col("times") * (F.col("high") - F.col("low") + 1) - 1 + length
+    whole = _of_repeated_kinds(spark, met, kinds).select("doc", "print", "start", end.alias("end"))
     open_grams = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
     edges = kinds.join(open_grams.where("kinds > 1 AND least = 1").select("gram"), "gram")
-    wanted = edges.groupBy("at.doc", "at.print").agg(F.collect_list(F.struct("at.start", *same, "n")).alias("runs"))
+    wanted = edges.groupBy("at.doc", "at.print").agg(F.collect_list(F.struct("at.start", *KIND, "n")).alias("runs"))
     wanted = wanted.select(F.col("doc").alias("of"), F.col("print").alias("of_print"), "runs")
 
     def with_bytes(run: Column) -> Column:

@@ -117,5 +117,17 @@ def test_repeated_passages_match_all_stretches(spark, monkeypatch, group, segmen
     assert repeats.remove_repeats(spark, docs.limit(0)).count() == 0
 
 
+def test_text_that_goes_on_repeating_makes_few_runs(spark):
+    texts = [b"to and fro " * 3000, b"back " + b"to and fro " * 40 + b"again", b"fro and to " * 2 + b"x"]
+    found = repeats.RunFinder(200).runs(texts)
+    stretches = found["times"] * (found["high"] - found["low"] + 1)
+    assert stretches[found["segment"] == 0].sum() == len(texts[0]) - 199
+    assert (found["segment"] == 0).sum() <= 4
+    docs = spark.createDataFrame([(i, t.decode()) for i, t in enumerate(texts[1:])], "doc_id long, text string")
+    rows = repeats.remove_repeats(spark, docs, length=20).collect()
+    found = sorted((r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in rows)
+    assert found == sorted(_without_repeats(texts[1:], 20))
+
+
 def test_intervals_of_a_sorted_array():
     assert sorted(repeats.prefix_intervals([1, 3, 3, 0])) == [(0, 0, 4), (1, 0, 3), (3, 1, 3)]

@@ -5,14 +5,16 @@ Tasks count whole stripes, which Spark merges element by element, so a beginning
 different words follow is spread over all tasks. One structure then tells how often a phrase and
 its beginning occur, and how often the most frequent longer phrase does.
 
-A phrase can only be frequent if all its pairs of neighbouring words are. Pairs are counted by their
-hashes first, which are short, and what lies outside of frequent pairs is left behind. In the rest
-phrases grow by one word at a time, from parts that are frequent. Tasks know frequent parts by a bit
-filter of bounded size, which may let others pass but loses none; all counts are exact.
+A phrase can only be frequent if all its parts are. Phrases are counted by their hashes first, which
+are short: pairs in all texts, then, within frequent pairs, phrases that grow by one word at a time from
+parts that are frequent. Only phrases whose hash is frequent are then counted by their words, all lengths
+at once. Tasks know frequent hashes by bit filters of bounded size, which may let others pass but lose
+none; all counts are exact.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections import defaultdict
 from collections.abc import Iterator
@@ -60,7 +62,7 @@ class Passage:
         self.tokens = passage.replace(_BREAK, b" \xff ").split()
         self.codes = np.fromiter(map(places.__getitem__, self.tokens), np.int64, len(self.tokens))
         self.words = list(places)
-        self._seed = _seed(lang)
+        self._seed = xxhash.xxh3_64_intdigest(lang.encode())
 
     def starts(self, length: int) -> np.ndarray:
         """Whether a phrase of ``length`` words starts at each place."""
@@ -72,12 +74,15 @@ class Passage:
                 found[:last] &= self.codes[i : last + i] > 0
         return found
 
+    @functools.cached_property
+    def _hashes(self) -> np.ndarray:
+        return np.array([xxhash.xxh3_64_intdigest(word, self._seed) for word in self.words], np.uint64)[self.codes]
+
     def hashes(self, places: np.ndarray, length: int) -> np.ndarray:
         """Hashes of the phrases of ``length`` words that start at ``places``."""
-        words = np.array([xxhash.xxh3_64_intdigest(word, self._seed) for word in self.words], np.uint64)[self.codes]
         sums = np.zeros(len(places), np.uint64)
         for i in range(length):
-            sums = sums * np.uint64(_FACTOR) + words[places + i]
+            sums = sums * np.uint64(_FACTOR) + self._hashes[places + i]
         return mixed(sums)
 
     def frequent(self, length: int, parts: BitFilter, part: int) -> np.ndarray:
@@ -107,26 +112,6 @@ class Passage:
         return prefixes.view(pa.string()), pa.MapArray.from_arrays(ends, last.view(pa.string()), pa.array(times, pa.int64()))
 
 
-def _seed(lang: str) -> int:
-    return xxhash.xxh3_64_intdigest(lang.encode())
-
-
-def _phrase_hash(lang: str, phrase: str) -> int:
-    total, seed = 0, _seed(lang)
-    for word in phrase.encode().split(b" "):
-        total = (total * _FACTOR + xxhash.xxh3_64_intdigest(word, seed)) % (1 << 64)
-    return total
-
-
-def _filter_of(spark: SparkSession, counts: DataFrame) -> BitFilter:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = [_phrase_hash(*row) for row in zip(*(column.to_pylist() for column in batch.columns))]
-            yield pa.RecordBatch.from_arrays([pa.array(mixed(np.array(hashes, np.uint64)).view(np.int64))], ["hash"])
-
-    return build_filter(spark, counts.select("lang", "phrase").mapInArrow(run, "hash long"))
-
-
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Passage]]:
     """The passages of (lang, text) rows, texts of one language together."""
     for batch in batches:
@@ -139,41 +124,45 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Passa
                     yield lang, Passage(passage, lang)
 
 
-def _count(
-    spark: SparkSession, texts: DataFrame, length: int, least: int, parts: BitFilter | None = None, part: int = 0
-) -> DataFrame:
-    """(lang, phrase, prefix, n) of the phrases of ``length`` words that occur ``least`` times.
+def _count(spark: SparkSession, texts: DataFrame, least: int, held: dict[int, BitFilter | None], name: str) -> DataFrame:
+    """(lang, phrase, prefix, n) of the phrases that occur ``least`` times.
 
+    ``held`` gives the numbers of words and, for each, a filter of the phrases to count, if not all.
     Single words also come with their total, as the count of the empty phrase.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, passage in _by_language(batches):
-            starts = np.flatnonzero(passage.frequent(length, parts, part) if parts else passage.starts(length))
-            if len(starts):
-                prefixes, stripes = passage.stripes(length, starts)
-                langs = pa.array([lang] * len(prefixes), pa.string())
-                yield pa.RecordBatch.from_arrays([langs, prefixes, stripes], ["lang", "prefix", "stripe"])
-                if length == 1:
-                    total = pa.array([[("", len(starts))]], stripes.type)
-                    yield pa.RecordBatch.from_arrays([langs, prefixes, total], ["lang", "prefix", "stripe"])
+            for length, phrases in held.items():
+                starts = np.flatnonzero(passage.frequent(length, phrases, length) if phrases else passage.starts(length))
+                if len(starts):
+                    prefixes, stripes = passage.stripes(length, starts)
+                    langs = pa.array([lang] * len(prefixes), pa.string())
+                    yield pa.RecordBatch.from_arrays([langs, prefixes, stripes], ["lang", "prefix", "stripe"])
+                    if length == 1:
+                        total = pa.array([[("", len(starts))]], stripes.type)
+                        yield pa.RecordBatch.from_arrays([langs, prefixes, total], ["lang", "prefix", "stripe"])
 
     elements = texts.mapInArrow(run, _STRIPE).select("lang", "prefix", F.explode("stripe").alias("next", "n"))
     merged = elements.groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
-    return stored(spark, merged.select("lang", phrase.alias("phrase"), "prefix", "n"), f"phrases-{length}")
+    return stored(spark, merged.select("lang", phrase.alias("phrase"), "prefix", "n"), name)
+
 
+def _frequent(spark: SparkSession, texts: DataFrame, length: int, least: int, parts: BitFilter | None) -> BitFilter:
+    """A filter of the phrases of ``length`` words whose hash occurs ``least`` times or more.
 
-def _frequent_pairs(spark: SparkSession, texts: DataFrame, least: int) -> BitFilter:
-    """A filter of the pairs of words whose hash occurs ``least`` times or more."""
+    ``parts`` holds the frequent phrases that are one word shorter, if they are known.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, passage in _by_language(batches):
-            found, times = np.unique(passage.hashes(np.flatnonzero(passage.starts(2)), 2), return_counts=True)
+            starts = np.flatnonzero(passage.frequent(length, parts, length - 1) if parts else passage.starts(length))
+            found, times = np.unique(passage.hashes(starts, length), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times, pa.int64())], ["hash", "n"])
 
-    pairs = texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    return build_filter(spark, stored(spark, pairs.where(F.col("n") >= least).select("hash"), "frequent-pairs"))
+    hashes = texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    return build_filter(spark, stored(spark, hashes.where(F.col("n") >= least).select("hash"), f"frequent-{length}"))
 
 
 def _stretches(texts: DataFrame, pairs: BitFilter) -> DataFrame:
@@ -193,15 +182,15 @@ def _stretches(texts: DataFrame, pairs: BitFilter) -> DataFrame:
     return texts.mapInArrow(run, "lang string, text string")
 
 
-def frequent_phrases(spark: SparkSession, texts: DataFrame, longest: int, least: int) -> list[DataFrame]:
-    """Counts by number of words, as ``_count`` gives them, from texts (lang, text)."""
-    levels = [_count(spark, texts, 1, least)]
-    parts, part = _frequent_pairs(spark, texts, least), 2
-    texts = stored(spark, _stretches(texts, parts), "phrase-stretches")
+def frequent_phrases(spark: SparkSession, texts: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
+    """Counts of single words and of longer phrases, as ``_count`` gives them, from texts (lang, text)."""
+    words = _count(spark, texts, least, {1: None}, "words")
+    held, parts = {}, None
     for length in range(2, longest + 1):
-        levels.append(_count(spark, texts, length, least, parts, part))
-        parts, part = _filter_of(spark, levels[-1]), length
-    return levels
+        parts = held[length] = _frequent(spark, texts, length, least, parts)
+        if length == 2:
+            texts = stored(spark, _stretches(texts, parts), "phrase-stretches")
+    return words, _count(spark, texts, least, held, "phrases")
 
 
 def _weakest_cuts(phrases: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
@@ -236,13 +225,10 @@ def collocations(
     is empty, a null language is ``und``, repeated rows count each, no rows give no phrases.
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    levels = frequent_phrases(spark, texts, longest, least)
-    counts = levels[0]
-    for level in levels[1:]:
-        counts = counts.unionByName(level)
+    words, phrases = frequent_phrases(spark, texts, longest, least)
+    counts = words.unionByName(phrases)
     # Stored, the short list of totals has a known size, so that it can be sent to the phrases.
-    totals = stored(spark, levels[0].where("phrase = ''").select("lang", F.col("n").alias("total")), "language-totals")
-    phrases = counts.where(F.col("phrase").contains(" "))
+    totals = stored(spark, words.where("phrase = ''").select("lang", F.col("n").alias("total")), "language-totals")
     longer = phrases.select(
         "lang", "n", F.explode(F.array("prefix", F.expr("substring(phrase, length(substring_index(phrase, ' ', 1)) + 2)"))).alias("phrase")
     )

@@ -61,6 +61,16 @@ def test_phrases_match_counting_all_runs(spark):
     assert phrases.collocations(spark, rows.limit(0)).count() == 0
 
 
+def test_a_rare_phrase_of_frequent_pairs_is_left_out_by_its_hash(spark):
+    text = "a b, " * 9 + "b c, " * 9 + "a b c, " + "d e f, " * 9
+    docs = spark.createDataFrame([("aa", text)], "lang string, text string")
+    pairs = phrases._frequent(spark, docs, 2, 9, None)
+    triples = phrases._frequent(spark, docs, 3, 9, pairs)
+    passage = phrases.Passage(next(phrases._passages([text.encode()])), "aa")
+    assert passage.frequent(3, pairs, 2).sum() == 10
+    assert passage.frequent(3, triples, 3).sum() == 9
+
+
 def test_long_texts_are_cut_at_breaks_only(monkeypatch):
     monkeypatch.setattr(phrases, "TEXT_BYTES", 20)
     text = b"one two three, four five six seven eight nine ten eleven; twelve"

@@ -27,31 +27,36 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BitFilter:
-    """Two bits for each hash, within 2^``size`` bits that all tasks share."""
+    """``probes`` bits for each hash, within 2^``size`` bits that all tasks share."""
 
     bits: Broadcast
     size: int
+    probes: int
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         """False where a hash (uint64) is certainly not in the table."""
         bits = self.bits.value
-        found = np.ones(len(hashes), bool)
-        for skipped in (0, 64 - self.size):
-            place = (hashes >> np.uint64(skipped)) & np.uint64((1 << self.size) - 1)
-            found &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+        left = np.arange(len(hashes))
+        for i in range(self.probes):
+            some = hashes[left]
+            place = (some + np.uint64(i) * (some >> np.uint64(64 - self.size))) & np.uint64((1 << self.size) - 1)
+            left = left[(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0]
+        found = np.zeros(len(hashes), bool)
+        found[left] = True
         return found
 
 
-def build_filter(spark: SparkSession, hashes: DataFrame) -> BitFilter:
-    """A filter of the one column (long) of ``hashes``, with 16 bits a row as long as they fit.
+def build_filter(spark: SparkSession, hashes: DataFrame, room: int = 16, probes: int = 2) -> BitFilter:
+    """A filter of the one column (long) of ``hashes``, with ``room`` bits a row as long as they fit.
 
-    The hashes must be well mixed: their first and last bits are used as they are.
+    Of other hashes, about (``probes`` / ``room``) ^ ``probes`` pass at most while there is that room. The
+    hashes must be well mixed: their first and last bits are used as they are.
     """
-    size = min(max((16 * hashes.count()).bit_length(), LEAST), MOST)
+    size = min(max((room * hashes.count()).bit_length(), LEAST), MOST)
     (name,) = hashes.columns
-    places = F.array(*(
-        F.shiftrightunsigned(name, skipped).bitwiseAND(F.lit((1 << size) - 1)) for skipped in (0, 64 - size)
-    ))
+    mask = F.lit((1 << size) - 1)
+    low, step = F.col(name).bitwiseAND(mask), F.shiftrightunsigned(name, 64 - size)
+    places = F.array(*((low + F.lit(i) * step).bitwiseAND(mask) for i in range(probes)))
     pieces = (
         hashes.select(F.explode(places).alias("place"))
         .groupBy(F.shiftright("place", PIECE).alias("piece"))
@@ -61,4 +66,4 @@ def build_filter(spark: SparkSession, hashes: DataFrame) -> BitFilter:
     width = 1 << (PIECE - 3)
     for piece, content in pieces.toLocalIterator():
         bits[piece * width : (piece + 1) * width] = np.frombuffer(content, np.uint8)
-    return BitFilter(spark.sparkContext.broadcast(bits), size)
+    return BitFilter(spark.sparkContext.broadcast(bits), size, probes)

@@ -1,8 +1,8 @@
 """Mining phrases whose words occur together more often than chance would have it.
 
 Counts are kept in stripes: each beginning of a phrase keys a counter of the words that follow it.
-Tasks count whole stripes, which Spark merges element by element, so a beginning that many
-different words follow is spread over all tasks. One structure then tells how often a phrase and
+Tasks add up whole stripes over all that they read, and Spark merges those element by element, so a
+beginning that many different words follow is spread over all tasks. One structure then tells how often a phrase and
 its beginning occur, and how often the most frequent longer phrase does.
 
 A phrase can only be frequent if all its parts are. Phrases are counted by their hashes first, which
@@ -36,6 +36,8 @@ _PLAIN = bytes(0xFF if b in BREAKS else 0x20 if b == 0x09 else b + 32 if 65 <= b
 _FACTOR = 0x9E3779B97F4A7C15
 #: Bytes of text that are counted at once.
 TEXT_BYTES = 8 << 20
+#: Bytes of counts that a task adds up before it hands them on.
+COUNT_BYTES = 16 << 20
 _STRIPE = "lang string, prefix string, stripe map<string, long>"
 
 
@@ -95,21 +97,19 @@ class Passage:
             found[: len(found) - i] &= held[i:]
         return found
 
-    def stripes(self, length: int, starts: np.ndarray) -> tuple[pa.Array, pa.Array]:
-        """Beginnings of the phrases at ``starts`` and, for each, its counter of last words."""
+    def counts(self, length: int, starts: np.ndarray) -> pa.Table:
+        """(prefix, next, n) of the phrases at ``starts``: all but the last word, the last, and how often both occur."""
         n = len(self.words)
         prefix = np.zeros(len(starts), np.int64)
         for i in range(length - 1):
             prefix = np.unique(prefix * n + self.codes[starts + i], return_inverse=True)[1]
         found, first, times = np.unique(prefix * n + self.codes[starts + length - 1], return_index=True, return_counts=True)
-        heads = np.flatnonzero(np.diff(found // n, prepend=-1))
         words = pa.array(self.words, pa.binary())
-        parts = [words.take(pa.array(self.codes[starts[first[heads]] + i])) for i in range(length - 1)]
-        prefixes = pc.binary_join_element_wise(*parts, b" ") if parts else pa.array([b""] * len(heads), pa.binary())
-        ends = pa.array(np.append(heads, len(found)), pa.int32())
-        last = words.take(pa.array(found % n))
+        parts = [words.take(pa.array(self.codes[starts[first] + i])) for i in range(length - 1)]
+        prefixes = pc.binary_join_element_wise(*parts, b" ") if parts else pa.array([b""] * len(found), pa.binary())
         # Words are whole stretches between ASCII bytes of a text, so they are text themselves.
-        return prefixes.view(pa.string()), pa.MapArray.from_arrays(ends, last.view(pa.string()), pa.array(times, pa.int64()))
+        last = words.take(pa.array(found % n)).view(pa.string())
+        return pa.table({"prefix": prefixes.view(pa.string()), "next": last, "n": pa.array(times, pa.int64())})
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Passage]]:
@@ -124,6 +124,37 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Passa
                     yield lang, Passage(passage, lang)
 
 
+def _sums(counts: list[pa.Table]) -> pa.Table:
+    """(lang, prefix, next, n) with the counts of equal phrases added up."""
+    sums = pa.concat_tables(counts).group_by(["lang", "prefix", "next"], use_threads=False).aggregate([("n", "sum")])
+    return sums.rename_columns(["lang", "prefix", "next", "n"])
+
+
+def _added_up(counts: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """The sums of all ``counts``, in several tables if ``COUNT_BYTES`` can't hold them at once."""
+    held, size = [], 0
+    for some in counts:
+        held.append(some)
+        size += some.nbytes
+        if size >= COUNT_BYTES:
+            held = [_sums(held)]
+            size = held[0].nbytes
+            if size >= COUNT_BYTES // 2:
+                yield held.pop()
+                size = 0
+    if held:
+        yield _sums(held)
+
+
+def _stripes(counts: pa.Table) -> pa.RecordBatch:
+    """One row for each beginning of a phrase, with the counter of the words that follow it."""
+    rows = counts.group_by(["lang", "prefix"], use_threads=False).aggregate([("next", "list"), ("n", "list")])
+    (rows,) = rows.combine_chunks().to_batches()
+    following, times = rows.column("next_list"), rows.column("n_list")
+    stripes = pa.MapArray.from_arrays(following.offsets, following.values, times.values)
+    return pa.RecordBatch.from_arrays([rows.column("lang"), rows.column("prefix"), stripes], ["lang", "prefix", "stripe"])
+
+
 def _count(spark: SparkSession, texts: DataFrame, least: int, held: dict[int, BitFilter | None], name: str) -> DataFrame:
     """(lang, phrase, prefix, n) of the phrases that occur ``least`` times.
 
@@ -131,17 +162,19 @@ def _count(spark: SparkSession, texts: DataFrame, least: int, held: dict[int, Bi
     Single words also come with their total, as the count of the empty phrase.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for lang, passage in _by_language(batches):
             for length, phrases in held.items():
                 starts = np.flatnonzero(passage.frequent(length, phrases, length) if phrases else passage.starts(length))
                 if len(starts):
-                    prefixes, stripes = passage.stripes(length, starts)
-                    langs = pa.array([lang] * len(prefixes), pa.string())
-                    yield pa.RecordBatch.from_arrays([langs, prefixes, stripes], ["lang", "prefix", "stripe"])
+                    counts = passage.counts(length, starts)
                     if length == 1:
-                        total = pa.array([[("", len(starts))]], stripes.type)
-                        yield pa.RecordBatch.from_arrays([langs, prefixes, total], ["lang", "prefix", "stripe"])
+                        total = pa.table({"prefix": [""], "next": [""], "n": [len(starts)]})
+                        counts = pa.concat_tables([counts, total])
+                    yield counts.add_column(0, "lang", pa.array([lang] * len(counts), pa.string()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_stripes, _added_up(counted(batches)))
 
     elements = texts.mapInArrow(run, _STRIPE).select("lang", "prefix", F.explode("stripe").alias("next", "n"))
     merged = elements.groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -162,7 +195,9 @@ def _frequent(spark: SparkSession, texts: DataFrame, length: int, least: int, pa
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times, pa.int64())], ["hash", "n"])
 
     hashes = texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    return build_filter(spark, stored(spark, hashes.where(F.col("n") >= least).select("hash"), f"frequent-{length}"))
+    frequent = stored(spark, hashes.where(F.col("n") >= least).select("hash"), f"frequent-{length}")
+    # Rare phrases far outnumber frequent ones, so even a small share of them would be most of what is counted.
+    return build_filter(spark, frequent, room=32, probes=4)
 
 
 def _stretches(texts: DataFrame, pairs: BitFilter) -> DataFrame:

@@ -6,7 +6,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from placekit.llm import phrases
+from placekit.llm.bit_filter import mixed
 
 COLUMNS = "doc_id long, text string, lang string, phrase string, n string, k string"
 
@@ -71,6 +75,26 @@ def test_a_rare_phrase_of_frequent_pairs_is_left_out_by_its_hash(spark):
     assert passage.frequent(3, triples, 3).sum() == 9
 
 
+def test_few_rare_phrases_pass_for_frequent_ones(spark):
+    text = "".join(f"a{i} b{i}, " * 9 for i in range(2000))
+    pairs = phrases._frequent(spark, spark.createDataFrame([("aa", text)], "lang string, text string"), 2, 9, None)
+    passage = phrases.Passage(next(phrases._passages([text.encode()])), "aa")
+    assert passage.frequent(2, pairs, 2).sum() == 18_000
+    assert pairs.may_hold(mixed(np.arange(1, 100_001, dtype=np.uint64))).mean() < 0.001
+
+
+def test_a_task_hands_on_each_beginning_once(monkeypatch):
+    counts = pa.table({"lang": ["aa"] * 3, "prefix": ["a", "a", "b"], "next": ["b", "c", "c"], "n": [1, 2, 3]})
+    (sums,) = phrases._added_up(iter([counts] * 50))
+    assert phrases._stripes(sums).to_pylist() == [
+        {"lang": "aa", "prefix": "a", "stripe": [("b", 50), ("c", 100)]},
+        {"lang": "aa", "prefix": "b", "stripe": [("c", 150)]},
+    ]
+    monkeypatch.setattr(phrases, "COUNT_BYTES", counts.nbytes)
+    parts = list(phrases._added_up(iter([counts] * 50)))
+    assert len(parts) > 1 and phrases._sums(parts).equals(sums)
+
+
 def test_long_texts_are_cut_at_breaks_only(monkeypatch):
     monkeypatch.setattr(phrases, "TEXT_BYTES", 20)
     text = b"one two three, four five six seven eight nine ten eleven; twelve"

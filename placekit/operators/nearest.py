nearest_geocoded_buildings: rank compared pairs without grouping them first

Symptom: The task that compares buildings spills to disk once its pairs outgrow its memory.
Evidence: On 1.2 million addresses one task held 619 MB: all pairs went into a hash table by building and then into a sort. In a local session with 1 GB of heap and 6 cores, this stage spilled 657 MB.
Fix: Pairs farther apart than the known reach are dropped in the join. The rest are ranked per n-th position of a building, where no building comes twice, so the grouping before the ranking is gone.
Effect: at 1 GB of input CPU 1755 -> 1346 s, shuffle 11.86 -> 11.85 GB, spill 6.48 -> 0.04 GB, read 1.14 -> 1.14 GB, longest task 51 -> 15 s, peak JVM execution memory of a task 3610 -> 1174 MB; at 6 GB of input CPU 9414 -> 5849 s, shuffle 70.34 -> 70.41 GB, spill 56.27 -> 0.07 GB, read 6.83 -> 6.83 GB, longest task 63 -> 13 s, peak JVM execution memory of a task 4456 -> 1091 MB; with hot keys, at 1 GB of input CPU 1868 -> 1454 s, shuffle 11.86 -> 11.85 GB, spill 6.15 -> 0.05 GB, read 1.14 -> 1.14 GB, longest task 52 -> 16 s, peak JVM execution memory of a task 3617 -> 1174 MB.

@@ -74,12 +74,22 @@ def _from_cube(level: int) -> Column:
     return total
 
 
+def _on_ground(reach: str) -> Column:
+    """Metres along the ground between positions whose straight distance has the square ``reach``."""
+    return 2 * EARTH_RADIUS_M * F.asin(F.least(F.sqrt(F.col(reach) + ROUNDING) / 2, F.lit(1.0)))
+
+
+def _ranked(pairs: DataFrame, seeker: list[str], k: int) -> DataFrame:
+    """The ``k`` first of each seeker's ``pairs``, nearest first, and their rank."""
+    # Equal distances may differ in their last bits, as those to points that share a pole.
+    nearest_first = Window.partitionBy(*seeker).orderBy(F.round("distance_m", 6), "neighbour_code")
+    return pairs.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+
+
 def _first(pairs: DataFrame, seeker: list[str], k: int) -> DataFrame:
     """The ``k`` nearest neighbours of each seeker among ``pairs``, by the smallest distance of any of their positions."""
     closest = pairs.groupBy(*seeker, "neighbour_code").agg(F.min("distance_m").alias("distance_m"))
-    # Equal distances may differ in their last bits, as those to points that share a pole.
-    nearest_first = Window.partitionBy(*seeker).orderBy(F.round("distance_m", 6), "neighbour_code")
-    return closest.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+    return _ranked(closest, seeker, k)
 
 
 def _near_cubes(spark: SparkSession, seekers: DataFrame, found: DataFrame, k: int) -> list[tuple[int, DataFrame]]:
@@ -118,10 +128,10 @@ def nearest(spark: SparkSession, seekers: DataFrame, found: DataFrame, k: int) -
     # Of the buildings at one position only the k first can be among the k nearest of anyone.
     first = Window.partitionBy(*place).orderBy("address_code")
     found = found.select("address_code", *place).withColumn("at", F.row_number().over(first)).where(F.col("at") <= k)
-    # A building counts at one of its positions only, so that weights add up to buildings.
-    main = F.row_number().over(Window.partitionBy("address_code").orderBy(*place)) == 1
-    found = found.withColumn("main", main.cast("long")).groupBy(*place).agg(
-        F.sum("main").alias("weight"), F.collect_list("address_code").alias("codes")
+    # A building counts at its first position only, so that weights add up to buildings.
+    nth = F.row_number().over(Window.partitionBy("address_code").orderBy(*place))
+    found = found.withColumn("nth", nth).groupBy(*place, "nth").agg(
+        F.count_if(F.col("nth") == 1).alias("weight"), F.collect_list("address_code").alias("codes")
     )
     folder = new_run_folder(spark, "nearest")
     found = materialize(spark, _on_sphere(found), f"{folder}/found")
@@ -130,11 +140,14 @@ def nearest(spark: SparkSession, seekers: DataFrame, found: DataFrame, k: int) -
     candidates = []
     for level, pairs in _near_cubes(spark, spots, found, k):
         ours = spots.select(_cube(level).alias("a"), F.col("longitude").alias("lon"), F.col("latitude").alias("lat"))
-        theirs = found.select(_cube(level).alias("b"), *place, "codes", *AXES)
+        theirs = found.select(_cube(level).alias("b"), *place, "nth", "codes", *AXES)
         # Each cube of seekers gets what is near it, and sends on only the nearest of each seeker.
-        around = pairs.join(theirs, "b").where(_from_cube(level) <= F.col("reach") + ROUNDING).select("a", *place, "codes")
-        compared = around.join(ours, "a").select("a", "lon", "lat", distance.alias("distance_m"), F.explode("codes").alias("neighbour_code"))
-        candidates.append(_first(compared, ["a", "lon", "lat"], k).drop("a", "rank"))
+        around = pairs.join(theirs, "b").where(_from_cube(level) <= F.col("reach") + ROUNDING)
+        around = around.select("a", _on_ground("reach").alias("within"), *place, "nth", "codes")
+        compared = around.join(ours, "a").withColumn("distance_m", distance).where("distance_m <= within")
+        compared = compared.select("a", "lon", "lat", "nth", "distance_m", F.explode("codes").alias("neighbour_code"))
+        # A building has one n-th position, so the k first of these are k buildings and need no grouping.
+        candidates.append(_ranked(compared, ["a", "lon", "lat", "nth"], k).drop("a", "nth", "rank"))
     closest = _first(reduce(DataFrame.unionByName, candidates), ["lon", "lat"], k)
     closest = closest.select(F.col("lon").alias("longitude"), F.col("lat").alias("latitude"), "distance_m", "neighbour_code")
     return _first(seekers.join(closest, place), ["address_code"], k).select("address_code", "rank", "neighbour_code", "distance_m")

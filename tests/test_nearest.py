@@ -80,3 +80,22 @@ def test_distance_from_a_cube_is_never_too_long(spark):
         both = cubes.crossJoin(points).withColumn("least", nearest._from_cube(level))
         assert both.where(f"least > {apart} + 1e-13").count() == 0
         assert both.where("least > 0").count() > 0
+
+
+def test_pairs_are_ranked_as_they_come(spark):
+    """Grouping all compared pairs by building would keep every one of them in memory."""
+    seekers, found = (spark.createDataFrame(x, "address_code long, longitude double, latitude double") for x in _layout("scattered"))
+    plan = nearest.nearest(spark, seekers, found, 5)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    compared = [i for i, line in enumerate(plan) if "Generate explode(codes" in line]
+    assert compared
+    for i in compared:
+        above = next(line for line in reversed(plan[:i]) if "Window" in line or "Aggregate" in line)
+        assert "Window" in above
+
+
+def test_a_building_with_more_positions_than_are_asked_for(spark):
+    """Many positions of one building nearby, one of them stored twice, don't crowd out the others."""
+    found = [(1000, 5 + i / 1000, 5.0) for i in range(20)] + [(1000, 5.0, 5.0)] + [(1001 + i, 6.0 + i, 5.0) for i in range(4)]
+    schema = "address_code long, longitude double, latitude double"
+    rows = nearest.nearest(spark, spark.createDataFrame([(1, 5.0, 5.0)], schema), spark.createDataFrame(found, schema), 3).collect()
+    assert [r.neighbour_code for r in sorted(rows, key=lambda r: r["rank"])] == [1000, 1001, 1002]

overlapping_edit_sessions: look a session up only at widths that its street has

Symptom: The query shuffles 979 MB for 2 million edits, far more than it reads.
Evidence: One long session anywhere made 8 copies of every session, 13.7 million rows and 370 MB. The sessions themselves were worked out twice, once only to find the longest.
Fix: Sessions are worked out once and kept for the run. Sessions of like length meet directly; a shorter one is copied only to the widths of longer sessions on its own street.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1378 -> 701 s, shuffle 10.79 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 654 -> 604 MB; at 6 GB of input CPU 6453 -> 2650 s, shuffle 64.92 -> 19.97 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 43 -> 10 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1306 -> 713 s, shuffle 9.51 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 654 -> 570 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from placekit.operators.changes import distinct_changes
 from placekit.operators.ordered import carry_forward_max, range_blocks, with_neighbour
+from placekit.sources.versioned import materialize, new_run_folder
 
 HOUR = 3_600_000_000  # in microseconds
 
@@ -30,37 +31,50 @@ def _width(level: Column) -> Column:
     return F.call_function("shiftleft", F.lit(HOUR), (2 * level).cast("int"))
 
 
+def _in_buckets(sessions: DataFrame) -> DataFrame:
+    """A row for each time bucket of its ``level`` that a session touches."""
+    ends = [F.floor(F.unix_micros(end) / _width(F.col("level"))) for end in ("start", "end")]
+    return sessions.select("street_code", "level", F.explode(F.sequence(*ends)).alias("bucket"), "editor", "start", "end")
+
+
+def _below_longer_ones(sessions: DataFrame) -> DataFrame:
+    """Sessions with each ``level`` above their ``own`` that a session on the same street has."""
+    levels = sessions.where("own > 0").select("street_code", F.col("own").alias("level")).distinct()
+    return sessions.join(levels, "street_code").where("own < level")
+
+
+def _meetings(ones: DataFrame, others: DataFrame, editors: str) -> DataFrame:
+    """Sessions a and b whose ``editors`` are as asked for and that share at least an instant, each pair once."""
+    first = F.unix_micros(F.greatest("a.start", "b.start"))
+    ends = [F.struct(f"{side}.editor", f"{side}.start") for side in "ab"]
+    return ones.alias("a").join(others.alias("b"), ["street_code", "level", "bucket"]).where(editors).where(
+        (F.col("a.start") <= F.col("b.end")) & (F.col("b.start") <= F.col("a.end"))
+        & (F.floor(first / _width(F.col("level"))) == F.col("bucket"))  # in one of two common buckets
+    ).select(
+        "street_code", F.least(*ends).alias("one"), F.greatest(*ends).alias("two"),
+        F.greatest("a.start", "b.start").alias("overlap_start"), F.least("a.end", "b.end").alias("overlap_end"),
+    )
+
+
 def overlapping_edit_sessions(changes: DataFrame, gap: timedelta = timedelta(hours=4)) -> DataFrame:
     """Pairs of sessions of different editors on one street that share at least an instant.
 
     Time is divided into buckets of several widths. Of two sessions the longer one decides the width,
     such that it covers two buckets at most, and the shorter one is looked up there. So a session of
-    months and one of a minute meet in one bucket, and most sessions that share one overlap.
+    months and one of a minute meet in one bucket, and most sessions that share one overlap. A session
+    is looked up only at widths that longer ones on its own street have.
     """
-    sessions = street_sessions(changes, gap).withColumns({"from": F.unix_micros("start"), "to": F.unix_micros("end")})
+    spark = changes.sparkSession
+    sessions = materialize(spark, street_sessions(changes, gap), new_run_folder(spark, "sessions"))
     # 12 levels reach from an hour to centuries.
-    level = sum(((F.col("to") - F.col("from") > HOUR << (2 * i)).cast("int") for i in range(12)), F.lit(0))
-    sessions = sessions.withColumn("own", level)
-    highest = F.lit(sessions.agg(F.max("own")).first()[0] or 0)
-
-    def in_buckets(rows: DataFrame) -> DataFrame:
-        span = F.sequence(F.floor(F.col("from") / _width(F.col("level"))), F.floor(F.col("to") / _width(F.col("level"))))
-        return rows.withColumn("bucket", F.explode(span))
-
-    long = in_buckets(sessions.withColumn("level", F.col("own"))).alias("a")
-    short = in_buckets(sessions.withColumn("level", F.explode(F.sequence(F.col("own"), highest)))).alias("b")
-    first = F.greatest("a.from", "b.from")
-    pairs = long.join(short, ["street_code", "level", "bucket"]).where(
-        (F.col("a.editor") != F.col("b.editor"))
-        & ((F.col("b.own") < F.col("a.own")) | (F.col("a.editor") < F.col("b.editor")))
-        & (F.col("a.from") <= F.col("b.to")) & (F.col("b.from") <= F.col("a.to"))
-        & (F.floor(first / _width(F.col("level"))) == F.col("bucket"))  # in one of two common buckets
+    length = F.unix_micros("end") - F.unix_micros("start")
+    sessions = sessions.withColumn("own", sum(((length > HOUR << (2 * i)).cast("int") for i in range(12)), F.lit(0)))
+    at_own = _in_buckets(sessions.withColumn("level", F.col("own")))
+    shorter = _in_buckets(_below_longer_ones(sessions))
+    pairs = _meetings(at_own, at_own, "a.editor < b.editor").unionByName(
+        _meetings(at_own.where("level > 0"), shorter, "a.editor != b.editor")
     )
-    ends = [F.struct(f"{side}.editor", f"{side}.start") for side in "ab"]
     return pairs.select(
-        "street_code", F.least(*ends).alias("one"), F.greatest(*ends).alias("two"),
-        F.greatest("a.start", "b.start").alias("overlap_start"), F.least("a.end", "b.end").alias("overlap_end"),
-    ).select(
         "street_code", F.col("one.editor").alias("editor_a"), F.col("one.start").alias("start_a"),
         F.col("two.editor").alias("editor_b"), F.col("two.start").alias("start_b"), "overlap_start", "overlap_end",
     )

@@ -111,6 +111,13 @@ def test_invented_edits(spark):
     assert activity.overlapping_edit_sessions(none).count() == 0 and activity.edit_bursts(none, streets).count() == 0
 
 
+def test_a_long_session_concerns_only_its_own_street(spark):
+    """Sessions elsewhere are not copied to the widths of time that only a long session needs."""
+    sessions = spark.createDataFrame([(1, "a", 7), (1, "b", 0), (1, "c", 3), (2, "b", 0), (3, "c", 2), (None, "d", 0)], "street_code long, editor string, own int")
+    copies = activity._below_longer_ones(sessions).select("street_code", "editor", "level").collect()
+    assert sorted(map(tuple, copies)) == [(1, "b", 3), (1, "b", 7), (1, "c", 7)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_the_registrys_edits(spark, folder):
     folder = os.path.join(data_root(), folder)

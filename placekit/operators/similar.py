@@ -110,21 +110,26 @@ def similar_address_texts(missed: DataFrame, catalog: DataFrame, min_similarity:
     if not 0.5 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0.5 and at most 1")
     spark = catalog.sparkSession
+    folder = new_run_folder(spark, "similar")
     catalog = catalog.where("query IS NOT NULL").groupBy(F.col("query").alias("catalog_query")).agg(F.min("address_code").alias("address_code"))
     catalog = catalog.withColumn("words", F.array_sort(words("catalog_query"))).where("size(words) > 0")
     # Keys are many, so they go with a number in place of the text.
-    catalog = materialize(spark, catalog.withColumn("id", F.monotonically_increasing_id()), f"{new_run_folder(spark, 'similar')}/catalog")
+    catalog = materialize(spark, catalog.withColumn("id", F.monotonically_increasing_id()), f"{folder}/catalog")
     missed = missed.where("query IS NOT NULL").select("query").distinct()
     missed = missed.withColumn("words", F.array_sort(words("query"))).where("size(words) > 0")
+    missed = materialize(spark, missed.withColumn("missed_id", F.monotonically_increasing_id()), f"{folder}/missed")
 
-    ours = _word_sets(missed, "query", min_similarity, "longer", "shorter")
+    ours = _word_sets(missed, "missed_id", min_similarity, "longer", "shorter")
     theirs = _word_sets(catalog, "id", min_similarity, "shorter", "longer")
     # Texts that share s words and differ by two or more have a similarity of at most s / (s + 2).
     long = F.size("words") * (1 - min_similarity) + 1e-9 >= 2 * min_similarity
     common = _common_words(catalog.where(long))
-    ours = ours.unionByName(_word_pairs(missed.where(long), "query", common, min_similarity))
+    ours = ours.unionByName(_word_pairs(missed.where(long), "missed_id", common, min_similarity))
     theirs = theirs.unionByName(_word_pairs(catalog.where(long), "id", common, min_similarity))
 
-    pairs = ours.join(theirs, "key").select("query", "id").distinct().join(catalog, "id").withColumn("ours", words("query"))
-    similarity = F.size(F.array_intersect("ours", "words")) / F.size(F.array_union("ours", "words"))
+    pairs = ours.join(theirs, "key").select("missed_id", "id").distinct()
+    # Words are taken from the texts again, as they would double what is sent.
+    pairs = pairs.join(missed.select("missed_id", "query"), "missed_id").join(catalog.select("id", "catalog_query", "address_code"), "id")
+    pairs = pairs.withColumns({"ours": words("query"), "theirs": words("catalog_query")})
+    similarity = F.size(F.array_intersect("ours", "theirs")) / F.size(F.array_union("ours", "theirs"))
     return pairs.select("query", "catalog_query", "address_code", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)

@@ -104,3 +104,18 @@ def test_short_texts_meet_only_if_they_match(spark):
     assert ours.join(theirs, "key").count() == 300
     found = similar.similar_address_texts(texts.select("query"), texts.selectExpr("id AS address_code", "query"))
     assert found.where("query = catalog_query AND similarity = 1").count() == found.count() == 300
+
+
+def test_texts_stay_behind_while_keys_are_matched(spark):
+    """A text has many keys, so these go with a number only; words are never sent along."""
+    texts = spark.range(20).selectExpr("id AS address_code", "concat('Dale, Mill lane, ', id) AS query")
+    found = similar.similar_address_texts(texts.select("query"), texts)
+    plans, sides = [found._jdf.queryExecution().optimizedPlan()], []
+    while plans:
+        node = plans.pop()
+        below = [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Join":
+            sides += [{x.output().apply(i).name() for i in range(x.output().size())} for x in below]
+        plans += below
+    assert any("key" in side for side in sides)
+    assert not any("words" in side or {"key", "query"} <= side for side in sides)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import os
 import random
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -76,6 +77,17 @@ def test_neighbours_of_a_hot_key_at_one_instant(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_only_keys_at_the_ends_of_blocks_are_stitched(spark):
+    rows = [(i if i else None, _stamp(j), 3 * i + j) for i in range(1000) for j in range(3)]
+    blocks = ordered.range_blocks(spark.createDataFrame(rows, "k long, ts timestamp, id long"), "k", "ts", "id")
+    keyed = ordered._keyed(blocks, "k")
+    keys = {(r.k, r._block) for r in keyed.collect()}
+    stitched = {(r.k, r._block) for r in ordered._at_block_ends(keyed, "_block").collect()}
+    assert len(stitched) <= 2 * len({b for _, b in keys}) < len(keys)
+    several = {k for k, n in Counter(k for k, _ in keys).items() if n > 1}
+    assert {(k, b) for k, b in keys if k in several} <= stitched
+
+
 def test_carry_forward_max_across_blocks(spark):
     rng = random.Random(5)
     rows = [(1, _stamp(m), i, (m if rng.random() < 0.01 else None)) for i, m in enumerate(sorted(rng.sample(range(20000), 2000)))]
